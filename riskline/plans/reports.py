@@ -177,3 +177,158 @@ def join_column_conflict(spark: SparkSession, folder: str) -> DataFrame:
 def csv_ragged_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Per landed file: data lines, and those with fewer or more fields than the header."""
     return ragged_line_counts(raw(spark, folder, "feed_lines"))
+
+
+# DuckDB SQL stating what some of the reports return, over the raw tables
+# registered as views under their names. Used by the tests as oracles.
+
+_SPARK_TYPE = """CASE data_type
+    WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' WHEN 'DOUBLE' THEN 'double'
+    WHEN 'FLOAT' THEN 'float' WHEN 'SMALLINT' THEN 'smallint' WHEN 'TINYINT' THEN 'tinyint'
+    WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'DATE' THEN 'date'
+    WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp' WHEN 'TIMESTAMP' THEN 'timestamp_ntz'
+    ELSE lower(data_type) END"""
+
+_NUMERIC_TYPE = ("(data_type IN ('BIGINT', 'INTEGER', 'DOUBLE', 'FLOAT', 'SMALLINT', 'TINYINT')"
+                 " OR data_type LIKE 'DECIMAL%')")
+
+
+def _split_columns(facts: str, side: str) -> str:
+    return f"""
+        SELECT column_name, data_type, ordinal_position AS pos, 0 AS part
+        FROM information_schema.columns WHERE table_name = '{facts}'
+        UNION ALL
+        SELECT column_name, data_type, ordinal_position AS pos, 1 AS part
+        FROM information_schema.columns
+        WHERE table_name = '{side}' AND column_name <> 'transaction_id'"""
+
+
+NUMERIC_FEATURE_COLUMNS_SQL = f"""
+    WITH cols AS ({_split_columns('txn_train', 'ident_train')})
+    SELECT CAST(row_number() OVER (ORDER BY part, pos) - 1 AS INTEGER) AS position,
+           column_name, {_SPARK_TYPE} AS data_type
+    FROM cols
+    WHERE {_NUMERIC_TYPE} AND column_name NOT IN ('transaction_id', 'is_fraud')
+"""
+
+SCHEMA_DRIFT_SQL = f"""
+    WITH train AS ({_split_columns('txn_train', 'ident_train')}),
+    features AS (
+        SELECT CAST(row_number() OVER (ORDER BY part, pos) - 1 AS INTEGER) AS position,
+               column_name AS feature
+        FROM train
+        WHERE {_NUMERIC_TYPE} AND column_name NOT IN ('transaction_id', 'is_fraud')),
+    scoring AS (
+        SELECT column_name, {_SPARK_TYPE} AS scoring_type, part, pos
+        FROM ({_split_columns('txn_score', 'ident_score')})),
+    near AS (
+        SELECT lower(replace(column_name, '-', '_')) AS normal,
+               arg_min(column_name, part * 100000 + pos) AS similar_name
+        FROM scoring GROUP BY 1)
+    SELECT f.position, f.feature, s.scoring_type, s.column_name IS NULL AS defaulted,
+           CASE WHEN s.column_name IS NULL THEN m.similar_name END AS similar_name
+    FROM features f
+    LEFT JOIN scoring s ON s.column_name = f.feature
+    LEFT JOIN near m ON m.normal = lower(replace(f.feature, '-', '_'))
+"""
+
+SPLIT_TYPE_DRIFT_SQL = f"""
+    WITH cols AS (
+        SELECT table_name, column_name, {_SPARK_TYPE} AS spark_type
+        FROM information_schema.columns
+        WHERE table_name IN ('txn_train', 'txn_score', 'ident_train', 'ident_score'))
+    SELECT pair.table_pair, a.column_name, a.spark_type AS train_type, b.spark_type AS score_type
+    FROM (VALUES ('txn', 'txn_train', 'txn_score'),
+                 ('ident', 'ident_train', 'ident_score')) AS pair(table_pair, train, score)
+    JOIN cols a ON a.table_name = pair.train
+    JOIN cols b ON b.table_name = pair.score AND b.column_name = a.column_name
+    WHERE a.spark_type <> b.spark_type
+"""
+
+IDENTITY_KEY_REPEATS_SQL = """
+    SELECT split, transaction_id, count(*) AS copies
+    FROM (SELECT 'train' AS split, transaction_id FROM ident_train
+          UNION ALL
+          SELECT 'score' AS split, transaction_id FROM ident_score)
+    WHERE transaction_id IS NOT NULL
+    GROUP BY split, transaction_id
+    HAVING count(*) > 1
+"""
+
+TRANSACTION_KEY_REPEATS_SQL = """
+    WITH versions AS (
+        SELECT 'train' AS split, transaction_id, n
+        FROM (SELECT *, count(*) AS n FROM txn_train
+              WHERE transaction_id IS NOT NULL GROUP BY ALL)
+        UNION ALL
+        SELECT 'score' AS split, transaction_id, n
+        FROM (SELECT *, count(*) AS n FROM txn_score
+              WHERE transaction_id IS NOT NULL GROUP BY ALL))
+    SELECT split, transaction_id, CAST(sum(n) AS BIGINT) AS copies, count(*) AS versions
+    FROM versions
+    GROUP BY split, transaction_id
+    HAVING sum(n) > 1
+"""
+
+
+def _fanout_sql(split: str, facts: str, side: str) -> str:
+    return f"""
+        SELECT '{split}' AS split,
+               (SELECT count(*) FROM {facts}) AS fact_rows,
+               (SELECT count(*) FROM {side}) AS side_rows,
+               (SELECT count(*) FROM {facts} t
+                WHERE EXISTS (SELECT 1 FROM {side} i
+                              WHERE i.transaction_id = t.transaction_id)) AS matched_fact_rows,
+               (SELECT count(*) FROM {side} i
+                WHERE NOT EXISTS (SELECT 1 FROM {facts} t
+                                  WHERE t.transaction_id = i.transaction_id)) AS orphan_side_rows,
+               (SELECT count(*) FROM {facts} t LEFT JOIN {side} i
+                ON t.transaction_id = i.transaction_id) AS joined_rows"""
+
+
+JOIN_FANOUT_SQL = (_fanout_sql("train", "txn_train", "ident_train") + "\nUNION ALL\n"
+                   + _fanout_sql("score", "txn_score", "ident_score"))
+
+ORPHAN_IDENTITY_ROWS_SQL = """
+    SELECT i.* FROM ident_train i
+    WHERE i.transaction_id IS NULL
+       OR NOT EXISTS (SELECT 1 FROM txn_train t WHERE t.transaction_id = i.transaction_id)
+"""
+
+PUBLISHED_DUPLICATE_IDS_SQL = """
+    WITH joined AS (
+        SELECT coalesce(t.transaction_id, 0) AS transaction_id
+        FROM txn_score t LEFT JOIN ident_score i ON t.transaction_id = i.transaction_id),
+    side AS (
+        SELECT transaction_id, count(*) AS n FROM ident_score
+        WHERE transaction_id IS NOT NULL GROUP BY transaction_id)
+    SELECT j.transaction_id, count(*) AS copies, coalesce(max(s.n), 0) > 1 AS from_identity
+    FROM joined j LEFT JOIN side s ON s.transaction_id = j.transaction_id
+    GROUP BY j.transaction_id
+    HAVING count(*) > 1
+"""
+
+ENRICH_LEFT_JOIN_SQL = """
+    SELECT t.* REPLACE (timezone('UTC', t.received_at) AS received_at),
+           i.* EXCLUDE (transaction_id)
+    FROM txn_train t LEFT JOIN ident_train i ON t.transaction_id = i.transaction_id
+"""
+
+_QUOTED = "'\"[^\"]*(\"\"[^\"]*)*\"'"
+
+CSV_RAGGED_ROWS_SQL = f"""
+    WITH widths AS (
+        SELECT file_name, line_no, line,
+               length(regexp_replace(line, {_QUOTED}, '', 'g'))
+               - length(replace(regexp_replace(line, {_QUOTED}, '', 'g'), ',', '')) + 1
+               AS fields
+        FROM feed_lines),
+    headers AS (SELECT file_name, fields AS header_fields FROM widths WHERE line_no = 0)
+    SELECT h.file_name,
+           count(w.line) AS data_lines,
+           count(*) FILTER (WHERE w.fields < h.header_fields) AS short_lines,
+           count(*) FILTER (WHERE w.fields > h.header_fields) AS long_lines
+    FROM headers h
+    LEFT JOIN widths w ON w.file_name = h.file_name AND w.line_no > 0 AND w.line <> ''
+    GROUP BY h.file_name
+"""
