@@ -23,10 +23,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from riskline.functions.columns import ref
+from riskline.functions import sql
 
 SPREAD_COLUMN = "__riskline_null_key_spread"
 DEFAULT_NULL_KEY_SPREAD = 256
@@ -49,13 +48,10 @@ def shared_columns(facts: DataFrame, side: DataFrame, key: str) -> list[str]:
     return [c for c in facts.columns if c != key and c in side_names]
 
 
-def _spread(df: DataFrame, key: str, buckets: int) -> Column:
-    row_hash = F.xxhash64(*[ref(c) for c in df.columns])
-    return (
-        F.when(ref(key).isNull(), F.pmod(row_hash, F.lit(buckets)) + F.lit(1))
-        .otherwise(F.lit(0))
-        .cast("int")
-    )
+def _spread(df: DataFrame, key: str, buckets: int) -> str:
+    row_hash = "xxhash64(" + ", ".join(sql.ident(c) for c in df.columns) + ")"
+    return (f"CAST(CASE WHEN {sql.ident(key)} IS NULL THEN pmod({row_hash}, {buckets}) + 1 "
+            f"ELSE 0 END AS INT) AS {SPREAD_COLUMN}")
 
 
 def enrich(
@@ -79,10 +75,10 @@ def enrich(
     if null_key_spread <= 1:
         return facts.join(side, on=key, how="left")
 
-    left = facts.withColumn(SPREAD_COLUMN, _spread(facts, key, null_key_spread))
-    right = side.withColumn(SPREAD_COLUMN, _spread(side, key, null_key_spread))
+    left = facts.selectExpr("*", _spread(facts, key, null_key_spread))
+    right = side.selectExpr("*", _spread(side, key, null_key_spread))
     joined = left.join(right, on=[key, SPREAD_COLUMN], how="left")
-    return joined.select(
-        ref(key), *[ref(c) for c in facts.columns if c != key],
-        *[ref(c) for c in side.columns if c != key],
+    return joined.selectExpr(
+        sql.ident(key), *[sql.ident(c) for c in facts.columns if c != key],
+        *[sql.ident(c) for c in side.columns if c != key],
     )

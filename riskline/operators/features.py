@@ -6,8 +6,8 @@ list to every later step, so training and scoring see the same features in
 the same order.
 
 All functions here are single projections, or work on schemas alone, so
-they add no shuffle. Each feature is one expression of one ``select``; no
-``withColumn`` loop grows the plan.
+they add no shuffle. Each feature is one expression of one ``selectExpr``,
+passed to the JVM in one call; no ``withColumn`` loop grows the plan.
 """
 
 from __future__ import annotations
@@ -16,22 +16,16 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
-    DoubleType,
     IntegerType,
     StringType,
     StructField,
     StructType,
 )
 
-from riskline.functions.columns import (
-    is_numeric,
-    numeric_feature,
-    ref,
-    unreadable_number,
-)
+from riskline.functions import sql
+from riskline.functions.columns import is_numeric
 
 ID_COLUMN = "transaction_id"
 LABEL_COLUMN = "is_fraud"
@@ -93,10 +87,11 @@ def training_table(df: DataFrame, spec: FeatureSpec) -> DataFrame:
         raise ValueError(
             f"The training table must contain the label column '{spec.label_column}'.")
     types = {f.name: f.dataType for f in df.schema.fields}
-    return df.select(
-        ref(spec.id_column),
-        ref(spec.label_column),
-        *[numeric_feature(ref(c), types[c]).alias(c) for c in spec.features],
+    return df.selectExpr(
+        sql.ident(spec.id_column),
+        sql.ident(spec.label_column),
+        *[f"{sql.numeric_feature(sql.ident(c), types[c])} AS {sql.ident(c)}"
+          for c in spec.features],
     )
 
 
@@ -108,13 +103,11 @@ def align(df: DataFrame, spec: FeatureSpec) -> DataFrame:
     a label included, are dropped.
     """
     types = {f.name: f.dataType for f in df.schema.fields}
-    columns = [ref(spec.id_column)]
+    columns = [sql.ident(spec.id_column)]
     for name in spec.features:
-        if name in types:
-            columns.append(numeric_feature(ref(name), types[name]).alias(name))
-        else:
-            columns.append(F.lit(0.0).cast(DoubleType()).alias(name))
-    return df.select(*columns)
+        value = sql.numeric_feature(sql.ident(name), types[name]) if name in types else "0.0D"
+        columns.append(f"{value} AS {sql.ident(name)}")
+    return df.selectExpr(*columns)
 
 
 def _normalised(name: str) -> str:
@@ -162,23 +155,18 @@ def cast_failures(scoring: DataFrame, spec: FeatureSpec) -> DataFrame:
     """
     types = {f.name: f.dataType for f in scoring.schema.fields}
     present = [name for name in spec.features if name in types]
-    aggregates = []
-    for i, name in enumerate(present):
-        column = ref(name)
-        aggregates.append(F.count(column).alias(f"n{i}"))
-        aggregates.append(F.count_if(unreadable_number(column, types[name])).alias(f"u{i}"))
     if not present:
         return scoring.sparkSession.createDataFrame(
             [], "feature string, non_null bigint, unreadable bigint")
-    totals = scoring.agg(*aggregates)
-    return totals.select(F.inline(F.array(*[
-        F.struct(
-            F.lit(name).alias("feature"),
-            F.col(f"n{i}").alias("non_null"),
-            F.col(f"u{i}").alias("unreadable"),
-        )
-        for i, name in enumerate(present)
-    ])))
+    aggregates = []
+    for i, name in enumerate(present):
+        column = sql.ident(name)
+        aggregates.append(f"count({column}) AS n{i}")
+        aggregates.append(f"count_if({sql.unreadable_number(column, types[name])}) AS u{i}")
+    cells = ", ".join(
+        f"struct({sql.literal(name)} AS feature, n{i} AS non_null, u{i} AS unreadable)"
+        for i, name in enumerate(present))
+    return scoring.selectExpr(*aggregates).selectExpr(f"inline(array({cells}))")
 
 
 def non_finite_values(training_features: DataFrame, spec: FeatureSpec) -> DataFrame:
@@ -189,21 +177,19 @@ def non_finite_values(training_features: DataFrame, spec: FeatureSpec) -> DataFr
     to infinity only lets a row through to the exact per-cell check). The
     unpivot then runs over those rows alone. Columns: ``<id>, feature, value``.
     """
-    from riskline.functions.columns import is_non_finite, non_finite_text
-
+    key = sql.ident(spec.id_column)
     if not spec.features:
-        return training_features.select(
-            ref(spec.id_column), F.lit(None).cast("string").alias("feature"),
-            F.lit(None).cast("string").alias("value")).where(F.lit(False))
-    total = F.aggregate(
-        F.array(*[ref(name) for name in spec.features]), F.lit(0.0), lambda acc, x: acc + x)
-    cells = F.array(*[
-        F.struct(F.lit(name).alias("feature"), non_finite_text(ref(name)).alias("value"))
-        for name in spec.features
-    ])
+        return training_features.selectExpr(
+            key, "CAST(NULL AS STRING) AS feature", "CAST(NULL AS STRING) AS value"
+        ).where("false")
+    names = [sql.ident(name) for name in spec.features]
+    total = sql.balanced_sum(names)
+    cells = ", ".join(
+        f"struct({sql.literal(name)} AS feature, {sql.non_finite_text(column)} AS value)"
+        for name, column in zip(spec.features, names))
     return (
-        training_features.where(is_non_finite(total))
-        .select(ref(spec.id_column), F.inline(F.filter(cells, lambda c: c["value"].isNotNull())))
+        training_features.where(sql.non_finite(total))
+        .selectExpr(key, f"inline(filter(array({cells}), c -> c.value IS NOT NULL))")
     )
 
 

@@ -5,7 +5,8 @@ column, keeping column types and order; non-numeric columns pass through
 with their nulls. It touches the key and the label too unless they are
 excluded, so a null numeric id becomes 0 and a null label becomes 0.
 
-It is one projection, so it fuses with the scan or join below it.
+It is one projection, built as SQL expression text in a single call, so it
+fuses with the scan or join below it.
 """
 
 from __future__ import annotations
@@ -13,9 +14,9 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from riskline.functions.columns import is_floating, is_numeric, ref
+from riskline.functions import sql
+from riskline.functions.columns import is_floating, is_numeric
 
 
 def fill_numeric(df: DataFrame, value: float = 0, exclude: Iterable[str] = ()) -> DataFrame:
@@ -23,15 +24,12 @@ def fill_numeric(df: DataFrame, value: float = 0, exclude: Iterable[str] = ()) -
     skip = set(exclude)
     columns = []
     for field in df.schema.fields:
-        column = ref(field.name)
+        name = sql.ident(field.name)
         if field.name in skip or not is_numeric(field.dataType):
-            columns.append(column)
-            continue
-        if is_floating(field.dataType):
-            column = F.nanvl(column, F.lit(None).cast(field.dataType))
-        fill = F.lit(value).cast(field.dataType)
-        columns.append(F.coalesce(column, fill).alias(field.name))
-    return df.select(*columns)
+            columns.append(name)
+        else:
+            columns.append(f"{sql.filled(name, field.dataType, value)} AS {name}")
+    return df.selectExpr(*columns)
 
 
 def numeric_gap_counts(df: DataFrame) -> DataFrame:
@@ -42,32 +40,18 @@ def numeric_gap_counts(df: DataFrame) -> DataFrame:
     ``column_name, null_count, nan_count, filled_count, row_count``.
     """
     fields = [f for f in df.schema.fields if is_numeric(f.dataType)]
-    aggregates = [F.count(F.lit(1)).alias("row_count")]
+    if not fields:
+        return df.sparkSession.createDataFrame(
+            [], "column_name string, null_count bigint, nan_count bigint, "
+                "filled_count bigint, row_count bigint")
+    aggregates = ["count(1) AS row_count"]
     for i, field in enumerate(fields):
-        column = ref(field.name)
-        aggregates.append(F.count_if(column.isNull()).alias(f"n{i}"))
-        if is_floating(field.dataType):
-            aggregates.append(F.count_if(F.isnan(column)).alias(f"x{i}"))
-        else:
-            aggregates.append(F.lit(0).cast("bigint").alias(f"x{i}"))
-    totals = df.agg(*aggregates)
-    per_column = F.array(*[
-        F.struct(
-            F.lit(i).alias("position"),
-            F.lit(field.name).alias("column_name"),
-            F.col(f"n{i}").alias("null_count"),
-            F.col(f"x{i}").alias("nan_count"),
-        )
-        for i, field in enumerate(fields)
-    ]) if fields else F.array().cast(
-        "array<struct<position:int,column_name:string,null_count:bigint,nan_count:bigint>>")
-    return (
-        totals.select(F.col("row_count"), F.inline(per_column))
-        .select(
-            "column_name",
-            "null_count",
-            "nan_count",
-            (F.col("null_count") + F.col("nan_count")).alias("filled_count"),
-            "row_count",
-        )
-    )
+        name = sql.ident(field.name)
+        aggregates.append(f"count_if({name} IS NULL) AS n{i}")
+        nan = f"count_if(isnan({name}))" if is_floating(field.dataType) else "CAST(0 AS BIGINT)"
+        aggregates.append(f"{nan} AS x{i}")
+    cells = ", ".join(
+        f"struct({sql.literal(field.name)} AS column_name, n{i} AS null_count, "
+        f"x{i} AS nan_count, n{i} + x{i} AS filled_count, row_count)"
+        for i, field in enumerate(fields))
+    return df.selectExpr(*aggregates).selectExpr(f"inline(array({cells}))")

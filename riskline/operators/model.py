@@ -13,6 +13,11 @@ iterations, where 20 quasi-Newton steps can stop visibly short of it on a
 hundred unscaled features. The fitted probability is
 ``1 / (1 + exp(-(b + w.x)))``.
 
+Two inputs are not a binary Newton problem and go to MLlib's
+``LogisticRegression`` instead: a constant label (no fit is needed; every
+score is exactly 0.0 or 1.0) and labels beyond {0, 1} (a multinomial fit,
+whose P(class 1) is reported).
+
 Scoring is ``PipelineModel.transform`` followed by one projection, so it
 runs as JVM expressions inside the scan's code-generated stage.
 """
@@ -20,6 +25,7 @@ runs as JVM expressions inside the scan's code-generated stage.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import (
     GeneralizedLinearRegression,
@@ -74,23 +80,36 @@ def fit(
         raise ValueError("The feature list is empty; there is nothing to fit.")
     label = ref(spec.label_column)
     counts = training_features.agg(
-        F.count(F.lit(1)).alias("rows"), F.count_if(label.isNull()).alias("nulls")
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(label.isNull()).alias("nulls"),
+        F.min(label).alias("low"),
+        F.max(label).alias("high"),
     ).first()
     if counts["rows"] == 0:
         raise ValueError("The training table has no rows.")
     if counts["nulls"] > 0:
         raise ValueError(f"The training label has {counts['nulls']} null values.")
-    regression = GeneralizedLinearRegression(
-        family="binomial",
-        link="logit",
-        featuresCol=VECTOR_COLUMN,
-        labelCol=spec.label_column,
-        predictionCol=PROBABILITY_COLUMN,
-        fitIntercept=True,
-        regParam=0.0,
-        maxIter=max_iter,
-        tol=tol,
-    )
+    binary = counts["low"] >= 0 and counts["high"] <= 1
+    if counts["low"] == counts["high"] or not binary:
+        regression = LogisticRegression(
+            featuresCol=VECTOR_COLUMN,
+            labelCol=spec.label_column,
+            probabilityCol=PROBABILITY_COLUMN,
+            maxIter=max_iter,
+            family="auto" if binary else "multinomial",
+        )
+    else:
+        regression = GeneralizedLinearRegression(
+            family="binomial",
+            link="logit",
+            featuresCol=VECTOR_COLUMN,
+            labelCol=spec.label_column,
+            predictionCol=PROBABILITY_COLUMN,
+            fitIntercept=True,
+            regParam=0.0,
+            maxIter=max_iter,
+            tol=tol,
+        )
     return Pipeline(stages=[assembler(spec), regression]).fit(training_features)
 
 
@@ -103,15 +122,20 @@ def score(
 ) -> DataFrame:
     """One row per input row: the id under ``output_id`` and P(class 1)."""
     scored = model.transform(features)
+    probability = F.col(PROBABILITY_COLUMN)
+    if isinstance(regression_stage(model), LogisticRegressionModel):
+        probability = F.get(vector_to_array(probability), 1)
     return scored.select(
         ref(spec.id_column).alias(output_id),
-        F.col(PROBABILITY_COLUMN).cast("double").alias(output_probability),
+        probability.cast("double").alias(output_probability),
     )
 
 
-def regression_stage(model: PipelineModel) -> GeneralizedLinearRegressionModel:
+def regression_stage(
+    model: PipelineModel,
+) -> GeneralizedLinearRegressionModel | LogisticRegressionModel:
     for stage in model.stages:
-        if isinstance(stage, GeneralizedLinearRegressionModel):
+        if isinstance(stage, (GeneralizedLinearRegressionModel, LogisticRegressionModel)):
             return stage
     raise ValueError("The pipeline holds no logistic regression stage.")
 
@@ -126,6 +150,8 @@ COEFFICIENT_SCHEMA = StructType([
 def coefficients(spark: SparkSession, model: PipelineModel, spec: FeatureSpec) -> DataFrame:
     """Intercept (position -1) and one weight per feature, on the features' own scale."""
     stage = regression_stage(model)
+    if isinstance(stage, LogisticRegressionModel) and stage.numClasses > 2:
+        raise ValueError("Coefficients are reported for binary models only.")
     weights = stage.coefficients.toArray().tolist()
     rows = [(-1, "intercept", float(stage.intercept))]
     rows += [(i, name, float(w)) for i, (name, w) in enumerate(zip(spec.features, weights))]

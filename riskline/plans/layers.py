@@ -13,9 +13,9 @@ Layers, each runnable alone from the previous layer's stored output:
              published as the scored transactions table.
 
 Every layer replaces its outputs whole, so a rerun never appends. After a
-layer finishes it writes a progress record; :func:`resume` reads those
-records and restarts at the first layer without one, reading the stored
-layers below it instead of rebuilding them. A failing layer raises, so the
+layer finishes, the run's progress record is rewritten with the finished
+layers; :func:`resume` reads it and restarts at the first unfinished layer,
+reading the stored layers below it instead of rebuilding them. A failing layer raises, so the
 layers after it do not run.
 
 :func:`score_tables` is the same flow with no stored layer: one plan per
@@ -80,8 +80,9 @@ class Layout:
     def published(self) -> str:
         return self._at("final", "scored_transactions")
 
-    def progress(self, layer: str) -> str:
-        return self._at("_progress", layer)
+    @property
+    def progress(self) -> str:
+        return self._at("_progress")
 
 
 @dataclass(frozen=True)
@@ -93,29 +94,18 @@ class Options:
     max_iter: int = 20
 
 
-def _mark_done(spark: SparkSession, layout: Layout, layer: str) -> None:
-    spark.createDataFrame([(layer,)], "layer string").coalesce(1).write.mode(
-        "overwrite").json(layout.progress(layer))
+def _write_progress(spark: SparkSession, layout: Layout, done: list[str]) -> None:
+    spark.createDataFrame([(layer,) for layer in done], "layer string").coalesce(1).write.mode(
+        "overwrite").json(layout.progress)
 
 
 def completed_layers(spark: SparkSession, layout: Layout) -> list[str]:
-    """Layers whose progress record exists, in run order."""
-    done = []
-    for layer in LAYERS:
-        try:
-            if spark.read.schema("layer string").json(layout.progress(layer)).count() == 1:
-                done.append(layer)
-        except AnalysisException:
-            pass
-    return done
-
-
-def clear_progress_from(spark: SparkSession, layout: Layout, layer: str) -> None:
-    """Mark ``layer`` and every later layer as not done by replacing their records."""
-    start = LAYERS.index(layer)
-    for later in LAYERS[start:]:
-        spark.createDataFrame([], "layer string").coalesce(1).write.mode(
-            "overwrite").json(layout.progress(later))
+    """Layers recorded as finished, in run order; none when no record exists."""
+    try:
+        done = {r.layer for r in spark.read.schema("layer string").json(layout.progress).collect()}
+    except AnalysisException:
+        return []
+    return [layer for layer in LAYERS if layer in done]
 
 
 def ingest_layer(spark: SparkSession, raw: Mapping[str, DataFrame], layout: Layout) -> dict:
@@ -175,7 +165,8 @@ def run_layers(
     ``raw`` is needed only when the ingest layer runs.
     """
     first, last = LAYERS.index(start), LAYERS.index(stop)
-    clear_progress_from(spark, layout, start)
+    done = [layer for layer in completed_layers(spark, layout) if LAYERS.index(layer) < first]
+    _write_progress(spark, layout, done)
     for layer in LAYERS[first:last + 1]:
         if layer == "ingest":
             if raw is None:
@@ -189,7 +180,8 @@ def run_layers(
             scoring_layer(spark, layout, options)
         else:
             publish_layer(spark, layout)
-        _mark_done(spark, layout, layer)
+        done.append(layer)
+        _write_progress(spark, layout, done)
 
 
 def resume(spark: SparkSession, raw: Mapping[str, DataFrame] | None, layout: Layout,
