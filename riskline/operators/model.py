@@ -24,6 +24,7 @@ runs as JVM expressions inside the scan's code-generated stage.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
@@ -38,6 +39,7 @@ from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField,
 
 from riskline.functions.columns import quoted, ref
 from riskline.operators.features import FeatureSpec
+from riskline.sources.tables import spread
 
 VECTOR_COLUMN = "features"
 PROBABILITY_COLUMN = "probability"
@@ -73,8 +75,13 @@ def fit(
 
     Raises ``ValueError`` on a null label, an empty training table or an
     empty feature list before the fit starts; the row checks share one
-    aggregate. Callers that build the training table from a join should
-    persist or store it first, because every iteration reads it again.
+    aggregate.
+
+    Every iteration reads the training rows again, so they are persisted
+    (memory, spilling to disk) for the duration of the fit. An input with
+    fewer partitions than the session's default parallelism is spread over
+    that many first, so each pass uses every core; larger inputs keep their
+    partitioning and are not shuffled.
     """
     if not spec.features:
         raise ValueError("The feature list is empty; there is nothing to fit.")
@@ -110,7 +117,11 @@ def fit(
             maxIter=max_iter,
             tol=tol,
         )
-    return Pipeline(stages=[assembler(spec), regression]).fit(training_features)
+    rows = spread(training_features).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return Pipeline(stages=[assembler(spec), regression]).fit(rows)
+    finally:
+        rows.unpersist()
 
 
 def score(

@@ -19,7 +19,7 @@ reading the stored layers below it instead of rebuilding them. A failing layer r
 layers after it do not run.
 
 :func:`score_tables` is the same flow with no stored layer: one plan per
-split, with the training features persisted for the duration of the fit.
+split; the fit persists the training features while it reads them.
 """
 
 from __future__ import annotations
@@ -27,7 +27,6 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -140,10 +139,16 @@ def feature_layer(spark: SparkSession, layout: Layout, options: Options = Option
     return spec
 
 
-def scoring_layer(spark: SparkSession, layout: Layout, options: Options = Options()) -> int:
+def train_model(spark: SparkSession, layout: Layout, options: Options = Options()):
+    """Fit on the stored training features and store the model; returns model and manifest."""
     spec = load_manifest(spark, layout.manifest)
     model = fit(scan_table(spark, layout.gold("train")), spec, max_iter=options.max_iter)
     save_model(model, layout.model)
+    return model, spec
+
+
+def scoring_layer(spark: SparkSession, layout: Layout, options: Options = Options()) -> int:
+    model, spec = train_model(spark, layout, options)
     predictions = score(model, scan_table(spark, layout.gold("score")), spec)
     return replace_table(predictions, layout.predictions)
 
@@ -210,17 +215,11 @@ def score_tables(
     Both splits are joined and filled, features are derived from the
     training split and aligned on the scoring split, the model is fitted and
     the scoring rows are projected to ``(transaction_id, fraud_probability)``.
-    The training features are persisted (memory, spilling to disk) while the
-    fit reads them once per iteration, then released.
     """
     train = cleaned_split(txn_train, ident_train, options)
     scoring = cleaned_split(txn_score, ident_score, options)
     spec = FeatureSpec.infer(train, options.key, options.label)
-    features = training_table(train, spec).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        model = fit(features, spec, max_iter=options.max_iter)
-    finally:
-        features.unpersist()
+    model = fit(training_table(train, spec), spec, max_iter=options.max_iter)
     predictions = score(model, align(scoring, spec), spec)
     return output_projection(predictions, ID_COLUMN, PROBABILITY_COLUMN)
 
@@ -276,4 +275,5 @@ __all__ = [
     "score_with_stored_model",
     "scoring_layer",
     "shape_rows",
+    "train_model",
 ]

@@ -8,7 +8,6 @@ because the DataFrames they return read those stored tables.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
@@ -128,11 +127,7 @@ def logistic_fit_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     layout = new_layout(spark, "coefficients")
     train = enrich_and_fill_train(spark, folder)
     spec = FeatureSpec.infer(train)
-    features = training_table(train, spec).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        model = fit(features, spec)
-    finally:
-        features.unpersist()
+    model = fit(training_table(train, spec), spec)
     save_model(model, layout.model)
     return coefficients(spark, model, spec)
 

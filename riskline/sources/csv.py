@@ -9,7 +9,7 @@ padded with nulls, fields beyond the header are dropped and empty lines
 are skipped. Extra reader options pass through.
 
 Inference costs one pass over the file and the write a second; the row
-count is observed during the write, not counted separately. With a
+count is read from the written files' footers, not counted separately. With a
 declared schema there is a single pass.
 
 A declared-schema read uses RFC 4180 quoting (a doubled quote inside a

@@ -1,7 +1,7 @@
 """Parquet tables: scan, replace, and the per-run storage root.
 
 Layer tables are flat Parquet directories that a rerun replaces whole. A
-write reports its row count through ``DataFrame.observe``, so counting
+write reports its row count from the written files' footers, so counting
 costs no extra pass over the data.
 """
 
@@ -12,8 +12,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 
 def table_path(folder: str, name: str) -> str:
@@ -41,17 +40,35 @@ def read_folder_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return scan_table(spark, table_path(folder, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` over at least the session's default parallelism in partitions.
+
+    A small input read from a single file split arrives as one partition;
+    spreading it lets every core take part in a write or an iterative fit.
+    Inputs that already have enough partitions are returned unchanged, so
+    large tables are never shuffled for this.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
     """Write ``df`` over any table at ``path`` and return the rows written.
 
-    The count is an observed metric of the write job itself.
+    The count is read back from the written files' footers, which costs no
+    pass over the data. An unpartitioned write of an input with too few
+    partitions to use every core is spread first (see :func:`spread`); a
+    partitioned layout is written as it comes, to keep one file per task
+    and partition value.
     """
-    observation = Observation(f"rows_{uuid.uuid4().hex}")
-    writer = df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = df.write.mode("overwrite").partitionBy(*partition_by)
+    else:
+        writer = spread(df).write.mode("overwrite")
     writer.parquet(path)
-    return int(observation.get["rows"])
+    return df.sparkSession.read.parquet(path).count()
 
 
 def storage_root(spark: SparkSession, purpose: str) -> str:

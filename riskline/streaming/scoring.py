@@ -32,7 +32,13 @@ from riskline.operators.contracts import (
 )
 from riskline.operators.features import FeatureSpec, align
 from riskline.operators.model import score
-from riskline.plans.layers import Layout, cleaned_split, model_and_manifest, run_layers
+from riskline.plans.layers import (
+    Layout,
+    cleaned_split,
+    model_and_manifest,
+    run_layers,
+    train_model,
+)
 from riskline.sources.tables import scan_table
 
 BATCH_COLUMN = "batch_id"
@@ -99,15 +105,18 @@ def stream_score_transactions(spark: SparkSession, folder: str,
                               max_files_per_trigger: int = 1) -> DataFrame:
     """Fit and store a model from the folder's tables, then stream ``txn_score`` through it.
 
-    The scoring transactions are read as a file stream; identity rows, the
-    model and the manifest are at rest. Returns the published rows after
-    the stream has caught up.
+    The stored layers are built through the feature layer and the model is
+    fitted and stored; the stream then uses only the stored model and
+    manifest. The scoring transactions are read as a file stream; identity
+    rows, the model and the manifest are at rest. Returns the published
+    rows after the stream has caught up.
     """
     from riskline.plans.runs import new_layout, raw_tables
 
     layout: Layout = new_layout(spark, "stream-scoring")
     tables = raw_tables(spark, folder)
-    run_layers(spark, tables, layout, stop="scoring")
+    run_layers(spark, tables, layout, stop="features")
+    train_model(spark, layout)
     model, spec = model_and_manifest(spark, layout)
     arrivals = (
         spark.readStream.schema(tables["txn_score"].schema)
