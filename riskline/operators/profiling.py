@@ -38,20 +38,18 @@ def repeated_keys_with_versions(df: DataFrame, key: str) -> DataFrame:
     """Repeated non-null keys with their number of distinct rows: ``key, copies, versions``.
 
     Rows are compared on every column, a null equal to a null and NaN equal
-    to NaN. The first aggregation groups on the whole row, so identical
-    re-deliveries of one key collapse map-side before any shuffle; the
-    second counts those versions per key.
+    to NaN. Repeated keys are found first from the key column alone (a
+    pruned scan and a narrow count); only rows of those keys are then
+    grouped on the whole row, so identical re-deliveries collapse map-side
+    and the wide grouping never sees the unrepeated bulk of the table.
     """
-    columns = [ref(c) for c in df.columns]
-    per_version = (
-        df.where(ref(key).isNotNull())
-        .groupBy(*columns)
-        .agg(F.count(F.lit(1)).alias("__copies"))
-    )
+    repeated = repeated_keys(df, key).select(ref(key).alias(key))
+    candidates = df.join(repeated, on=key, how="left_semi")
+    per_version = candidates.groupBy(*[ref(c) for c in df.columns]).agg(
+        F.count(F.lit(1)).alias("__copies"))
     return (
         per_version.groupBy(ref(key).alias(key))
         .agg(F.sum("__copies").alias("copies"), F.count(F.lit(1)).alias("versions"))
-        .where(F.col("copies") > 1)
     )
 
 

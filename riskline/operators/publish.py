@@ -45,8 +45,9 @@ def publish(df: DataFrame, path: str, id_column: str = ID_COLUMN,
     """
     enforce_columns(df, id_column, probability_column)
     out = output_projection(df, id_column, probability_column)
-    enforce(out, id_column, probability_column)
-    return replace_table(out, path)
+    checked = enforce(out, id_column, probability_column)
+    replace_table(out, path)
+    return checked.row_count
 
 
 def id_bucket(column, buckets: int):
@@ -60,9 +61,10 @@ def publish_bucketed(df: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS,
     """Checked publish of a table laid out for merging: partitioned by id bucket."""
     enforce_columns(df, id_column, probability_column)
     out = output_projection(df, id_column, probability_column)
-    enforce(out, id_column, probability_column)
+    checked = enforce(out, id_column, probability_column)
     laid_out = out.withColumn(BUCKET_COLUMN, id_bucket(ref(id_column), buckets))
-    return replace_table(laid_out, path, partition_by=[BUCKET_COLUMN])
+    replace_table(laid_out, path, partition_by=[BUCKET_COLUMN])
+    return checked.row_count
 
 
 def read_published(spark: SparkSession, path: str, id_column: str = ID_COLUMN,

@@ -107,12 +107,13 @@ def completed_layers(spark: SparkSession, layout: Layout) -> list[str]:
     return [layer for layer in LAYERS if layer in done]
 
 
-def ingest_layer(spark: SparkSession, raw: Mapping[str, DataFrame], layout: Layout) -> dict:
-    """Store each raw table unchanged; returns rows written per table."""
+def ingest_layer(spark: SparkSession, raw: Mapping[str, DataFrame], layout: Layout) -> None:
+    """Store each raw table unchanged."""
     missing = [name for name in RAW_TABLES if name not in raw]
     if missing:
         raise FileNotFoundError(f"Missing raw input: {missing[0]}")
-    return {name: replace_table(raw[name], layout.bronze(name)) for name in RAW_TABLES}
+    for name in RAW_TABLES:
+        replace_table(raw[name], layout.bronze(name))
 
 
 def cleaned_split(facts: DataFrame, side: DataFrame, options: Options = Options()) -> DataFrame:
@@ -120,13 +121,11 @@ def cleaned_split(facts: DataFrame, side: DataFrame, options: Options = Options(
     return fill_numeric(enrich(facts, side, key=options.key))
 
 
-def clean_layer(spark: SparkSession, layout: Layout, options: Options = Options()) -> dict:
-    rows = {}
+def clean_layer(spark: SparkSession, layout: Layout, options: Options = Options()) -> None:
     for split, (facts, side) in SPLITS.items():
         joined = cleaned_split(scan_table(spark, layout.bronze(facts)),
                                scan_table(spark, layout.bronze(side)), options)
-        rows[split] = replace_table(joined, layout.silver(split))
-    return rows
+        replace_table(joined, layout.silver(split))
 
 
 def feature_layer(spark: SparkSession, layout: Layout, options: Options = Options()) -> FeatureSpec:
@@ -147,10 +146,10 @@ def train_model(spark: SparkSession, layout: Layout, options: Options = Options(
     return model, spec
 
 
-def scoring_layer(spark: SparkSession, layout: Layout, options: Options = Options()) -> int:
+def scoring_layer(spark: SparkSession, layout: Layout, options: Options = Options()) -> None:
     model, spec = train_model(spark, layout, options)
     predictions = score(model, scan_table(spark, layout.gold("score")), spec)
-    return replace_table(predictions, layout.predictions)
+    replace_table(predictions, layout.predictions)
 
 
 def publish_layer(spark: SparkSession, layout: Layout) -> int:

@@ -68,7 +68,7 @@ def ingest(spark: SparkSession, name: str, source: str, target: str,
            **options: str) -> IngestResult:
     """Read one file with inferred types and store it as a table, dropping no row."""
     df = scan_csv(spark, source, **options)
-    rows = replace_table(df, target)
+    rows = replace_table(df, target, count=True)
     return IngestResult(name, target, rows, len(df.columns), df.schema)
 
 

@@ -1,8 +1,8 @@
 """Parquet tables: scan, replace, and the per-run storage root.
 
 Layer tables are flat Parquet directories that a rerun replaces whole. A
-write reports its row count from the written files' footers, so counting
-costs no extra pass over the data.
+write can report its row count from the written files' footers, so
+counting costs no extra pass over the data.
 """
 
 from __future__ import annotations
@@ -54,11 +54,12 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
-    """Write ``df`` over any table at ``path`` and return the rows written.
+def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
+                  count: bool = False) -> int | None:
+    """Write ``df`` over any table at ``path``; with ``count``, return the rows written.
 
     The count is read back from the written files' footers, which costs no
-    pass over the data. An unpartitioned write of an input with too few
+    pass over the data, only a listing and a small job. An unpartitioned write of an input with too few
     partitions to use every core is spread first (see :func:`spread`); a
     partitioned layout is written as it comes, to keep one file per task
     and partition value.
@@ -68,7 +69,7 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     else:
         writer = spread(df).write.mode("overwrite")
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path).count()
+    return df.sparkSession.read.parquet(path).count() if count else None
 
 
 def storage_root(spark: SparkSession, purpose: str) -> str:
