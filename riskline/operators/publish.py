@@ -12,6 +12,13 @@ The published table is stored partitioned by an id bucket; a merge rewrites
 only the buckets that receive new ids, through dynamic partition overwrite.
 The merged buckets are first written to a staging folder of the run, so the
 table is never read and overwritten by the same job.
+
+Buckets are a hash of the id by default. Hashing spreads any id set evenly,
+so a merge of many more ids than buckets touches every bucket; when ids
+grow with time and merges mostly re-score recent transactions, range
+buckets (``range_width`` ids each) keep a merge to the latest buckets.
+Partitioned writes use the ``rebalance`` hint: a few files per bucket, and
+adaptive execution splits a bucket that holds a large share of the rows.
 """
 
 from __future__ import annotations
@@ -50,19 +57,29 @@ def publish(df: DataFrame, path: str, id_column: str = ID_COLUMN,
     return checked.row_count
 
 
-def id_bucket(column, buckets: int):
-    """Bucket of an id: a hash of the integer value, so equal ids share a bucket."""
-    return F.pmod(F.xxhash64(column.cast("bigint")), F.lit(buckets)).cast("int")
+def id_bucket(column, buckets: int = DEFAULT_BUCKETS, range_width: int | None = None):
+    """Bucket of an id; equal ids always share a bucket.
+
+    A hash of the integer value modulo ``buckets``, or with ``range_width``
+    the id divided by that width (consecutive ids share a bucket).
+    """
+    value = column.cast("bigint")
+    if range_width:
+        return F.floor(value / F.lit(range_width)).cast("bigint")
+    return F.pmod(F.xxhash64(value), F.lit(buckets)).cast("bigint")
 
 
 def publish_bucketed(df: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS,
                      id_column: str = ID_COLUMN,
-                     probability_column: str = PROBABILITY_COLUMN) -> int:
+                     probability_column: str = PROBABILITY_COLUMN,
+                     range_width: int | None = None) -> int:
     """Checked publish of a table laid out for merging: partitioned by id bucket."""
     enforce_columns(df, id_column, probability_column)
     out = output_projection(df, id_column, probability_column)
     checked = enforce(out, id_column, probability_column)
-    laid_out = out.withColumn(BUCKET_COLUMN, id_bucket(ref(id_column), buckets))
+    laid_out = out.withColumn(
+        BUCKET_COLUMN, id_bucket(ref(id_column), buckets, range_width)
+    ).hint("rebalance", BUCKET_COLUMN)
     replace_table(laid_out, path, partition_by=[BUCKET_COLUMN])
     return checked.row_count
 
@@ -75,7 +92,8 @@ def read_published(spark: SparkSession, path: str, id_column: str = ID_COLUMN,
 
 def upsert(spark: SparkSession, fresh: DataFrame, path: str, staging_root: str,
            buckets: int = DEFAULT_BUCKETS, id_column: str = ID_COLUMN,
-           probability_column: str = PROBABILITY_COLUMN) -> None:
+           probability_column: str = PROBABILITY_COLUMN,
+           range_width: int | None = None) -> None:
     """Merge ``fresh`` scores into the bucketed table at ``path`` by id.
 
     After the merge the table holds every old row whose id is absent from
@@ -87,7 +105,8 @@ def upsert(spark: SparkSession, fresh: DataFrame, path: str, staging_root: str,
     enforce_columns(fresh, id_column, probability_column)
     new_rows = output_projection(fresh, id_column, probability_column)
     enforce(new_rows, id_column, probability_column)
-    new_rows = new_rows.withColumn(BUCKET_COLUMN, id_bucket(ref(id_column), buckets))
+    new_rows = new_rows.withColumn(
+        BUCKET_COLUMN, id_bucket(ref(id_column), buckets, range_width))
 
     current = scan_table(spark, path)
     new_ids = new_rows.select(ref(id_column).cast("bigint").alias("__merge_id")).distinct()
@@ -99,10 +118,12 @@ def upsert(spark: SparkSession, fresh: DataFrame, path: str, staging_root: str,
     )
     merged = kept.select(*new_rows.columns).unionByName(new_rows)
     staging = f"{staging_root.rstrip('/')}/merge-{uuid.uuid4().hex}"
-    merged.write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(staging)
+    merged.hint("rebalance", BUCKET_COLUMN).write.mode("overwrite").partitionBy(
+        BUCKET_COLUMN).parquet(staging)
     (
         spark.read.parquet(staging)
         .select(*new_rows.columns)
+        .hint("rebalance", BUCKET_COLUMN)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET_COLUMN)
