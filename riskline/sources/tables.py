@@ -76,9 +76,10 @@ def storage_root(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one run's stored tables, under the session's checkpoint folder.
 
     The folder comes from ``spark.checkpoint.dir``, the shared location the
-    cluster names for lineage cuts. On a local master with no setting, a new
-    temporary folder is created and set as that checkpoint folder. On any
-    other master the setting is required.
+    cluster names for lineage cuts, or from the context's checkpoint folder.
+    On a local master with neither, a new temporary folder is created and
+    made the context's checkpoint folder. On any other master the setting is
+    required.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
@@ -89,6 +90,5 @@ def storage_root(spark: SparkSession, purpose: str) -> str:
             raise RuntimeError(
                 "Set spark.checkpoint.dir to a shared folder; stored layers go under it.")
         base = tempfile.mkdtemp(prefix="riskline-")
-        spark.conf.set("spark.checkpoint.dir", base)
         spark.sparkContext.setCheckpointDir(base)
     return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
