@@ -48,6 +48,16 @@ def shared_columns(facts: DataFrame, side: DataFrame, key: str) -> list[str]:
     return [c for c in facts.columns if c != key and c in side_names]
 
 
+def with_null_key_spread(df: DataFrame, key: str,
+                         buckets: int = DEFAULT_NULL_KEY_SPREAD) -> DataFrame:
+    """``df`` plus the spread column: 0 for a non-null key, a row-derived bucket for null.
+
+    Joining on ``[key, SPREAD_COLUMN]`` matches exactly as joining on the key
+    alone, while rows with a null key hash to many partitions.
+    """
+    return df.selectExpr("*", _spread(df, key, buckets))
+
+
 def _spread(df: DataFrame, key: str, buckets: int) -> str:
     row_hash = "xxhash64(" + ", ".join(sql.ident(c) for c in df.columns) + ")"
     return (f"CAST(CASE WHEN {sql.ident(key)} IS NULL THEN pmod({row_hash}, {buckets}) + 1 "
@@ -75,8 +85,8 @@ def enrich(
     if null_key_spread <= 1:
         return facts.join(side, on=key, how="left")
 
-    left = facts.selectExpr("*", _spread(facts, key, null_key_spread))
-    right = side.selectExpr("*", _spread(side, key, null_key_spread))
+    left = with_null_key_spread(facts, key, null_key_spread)
+    right = with_null_key_spread(side, key, null_key_spread)
     joined = left.join(right, on=[key, SPREAD_COLUMN], how="left")
     return joined.selectExpr(
         sql.ident(key), *[sql.ident(c) for c in facts.columns if c != key],
