@@ -74,21 +74,37 @@ def enrich(
 
     Raises ``ColumnConflictError`` naming the non-key columns both inputs
     carry, before any job runs, and ``ValueError`` when either input lacks
-    the key.
+    the key. ``side`` may be the output of :func:`prepare_side`.
     """
     for name, df in (("facts", facts), ("side", side)):
         if key not in df.columns:
             raise ValueError(f"The {name} input has no key column '{key}'.")
-    conflicts = shared_columns(facts, side, key)
+    prepared = SPREAD_COLUMN in side.columns
+    side_columns = [c for c in side.columns if c not in (key, SPREAD_COLUMN)]
+    conflicts = [c for c in shared_columns(facts, side, key) if c != SPREAD_COLUMN]
     if conflicts:
         raise ColumnConflictError(conflicts)
-    if null_key_spread <= 1:
+    if null_key_spread <= 1 and not prepared:
         return facts.join(side, on=key, how="left")
 
     left = with_null_key_spread(facts, key, null_key_spread)
-    right = with_null_key_spread(side, key, null_key_spread)
+    right = side if prepared else with_null_key_spread(side, key, null_key_spread)
     joined = left.join(right, on=[key, SPREAD_COLUMN], how="left")
     return joined.selectExpr(
         sql.ident(key), *[sql.ident(c) for c in facts.columns if c != key],
-        *[sql.ident(c) for c in side.columns if c != key],
+        *[sql.ident(c) for c in side_columns],
     )
+
+
+def prepare_side(side: DataFrame, key: str = "transaction_id",
+                 null_key_spread: int = DEFAULT_NULL_KEY_SPREAD) -> DataFrame:
+    """A side table prepared once for repeated enrich joins, such as every micro-batch.
+
+    The spread column is added and the result is persisted (memory,
+    spilling to disk), so each join reads the prepared rows instead of
+    scanning and preparing the side again. Pass the result to :func:`enrich`
+    in place of the side table.
+    """
+    from pyspark import StorageLevel
+
+    return with_null_key_spread(side, key, null_key_spread).persist(StorageLevel.MEMORY_AND_DISK)

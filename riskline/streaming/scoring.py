@@ -2,7 +2,7 @@
 
 Arriving transaction files are read by Spark's file stream source. Each
 micro-batch is enriched against identity rows at rest (a stream-static left
-join), zero-filled, aligned to the manifest's features and scored by the
+join against identity rows prepared and persisted once), zero-filled, aligned to the manifest's features and scored by the
 stored model, exactly as the batch layers do. Rows that pass the output
 contract are appended to the published table; rows that break it go to a
 quarantine table with the rule broken.
@@ -30,6 +30,7 @@ from riskline.operators.contracts import (
     valid_rows,
     violations,
 )
+from riskline.operators.enrich import SPREAD_COLUMN, prepare_side
 from riskline.operators.features import FeatureSpec, align
 from riskline.operators.model import score
 from riskline.plans.layers import (
@@ -86,9 +87,15 @@ def start_scoring_stream(
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the scoring stream; with ``available_now`` it stops once caught up."""
+    """Start the scoring stream; with ``available_now`` it stops once caught up.
+
+    The identity rows are prepared and persisted once by
+    :func:`prepare_side` (unless ``side`` already is its output), so
+    micro-batches do not scan them again.
+    """
+    prepared = side if SPREAD_COLUMN in side.columns else prepare_side(side)
     writer = (
-        scored_stream(arrivals, side, model, spec)
+        scored_stream(arrivals, prepared, model, spec)
         .writeStream.foreachBatch(checked_appender(published, quarantine))
         .option("checkpointLocation", checkpoint)
     )
@@ -125,10 +132,14 @@ def stream_score_transactions(spark: SparkSession, folder: str,
         .parquet(folder)
     )
     published = f"{layout.root}/stream/scored_transactions"
-    query = start_scoring_stream(
-        arrivals, tables["ident_score"], model, spec, published,
-        quarantine=f"{layout.root}/stream/quarantine",
-        checkpoint=f"{layout.root}/stream/_checkpoint",
-    )
-    query.awaitTermination()
+    side = prepare_side(tables["ident_score"])
+    try:
+        query = start_scoring_stream(
+            arrivals, side, model, spec, published,
+            quarantine=f"{layout.root}/stream/quarantine",
+            checkpoint=f"{layout.root}/stream/_checkpoint",
+        )
+        query.awaitTermination()
+    finally:
+        side.unpersist()
     return read_appended(spark, published)
