@@ -25,7 +25,7 @@ runs as JVM expressions inside the scan's code-generated stage.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import (
@@ -77,8 +77,9 @@ def fit(
     empty feature list before the fit starts; the row checks share one
     aggregate.
 
-    Every iteration reads the training rows again, so they are persisted
-    (memory, spilling to disk) for the duration of the fit. An input with
+    Every iteration reads the training rows again, so the packed feature
+    vectors and labels are persisted (memory, spilling to disk) for the
+    duration of the fit; the assembler runs once. An input with
     fewer partitions than the session's default parallelism is spread over
     that many first, so each pass uses every core; larger inputs keep their
     partitioning and are not shuffled.
@@ -117,9 +118,14 @@ def fit(
             maxIter=max_iter,
             tol=tol,
         )
-    rows = spread(training_features).persist(StorageLevel.MEMORY_AND_DISK)
+    packer = assembler(spec)
+    rows = (
+        packer.transform(spread(training_features))
+        .select(ref(spec.label_column), F.col(VECTOR_COLUMN))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
     try:
-        return Pipeline(stages=[assembler(spec), regression]).fit(rows)
+        return PipelineModel(stages=[packer, regression.fit(rows)])
     finally:
         rows.unpersist()
 
