@@ -41,15 +41,16 @@ def read_folder_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """``df`` over at least the session's default parallelism in partitions.
+    """``df`` spread over the session's default parallelism if it has far fewer partitions.
 
     A small input read from a single file split arrives as one partition;
     spreading it lets every core take part in a write or an iterative fit.
-    Inputs that already have enough partitions are returned unchanged, so
-    large tables are never shuffled for this.
+    Only inputs using less than a quarter of the default parallelism are
+    spread, so on a large cluster only small tables are ever shuffled for
+    this; inputs with more partitions are returned unchanged.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    if df.rdd.getNumPartitions() * 4 <= target:
         return df.repartition(target)
     return df
 
