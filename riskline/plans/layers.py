@@ -169,8 +169,10 @@ def run_layers(
     ``raw`` is needed only when the ingest layer runs.
     """
     first, last = LAYERS.index(start), LAYERS.index(stop)
-    done = [layer for layer in completed_layers(spark, layout) if LAYERS.index(layer) < first]
-    _write_progress(spark, layout, done)
+    recorded = completed_layers(spark, layout)
+    done = [layer for layer in recorded if LAYERS.index(layer) < first]
+    if done != recorded:
+        _write_progress(spark, layout, done)
     for layer in LAYERS[first:last + 1]:
         if layer == "ingest":
             if raw is None:
