@@ -332,3 +332,24 @@ CSV_RAGGED_ROWS_SQL = f"""
     LEFT JOIN widths w ON w.file_name = h.file_name AND w.line_no > 0 AND w.line <> ''
     GROUP BY h.file_name
 """
+
+FILL_IMPACT_SQL = f"""
+    WITH joined AS (
+        SELECT t.*, i.* EXCLUDE (transaction_id)
+        FROM txn_train t LEFT JOIN ident_train i ON t.transaction_id = i.transaction_id),
+    numeric_cols AS (
+        SELECT DISTINCT column_name FROM information_schema.columns
+        WHERE table_name IN ('txn_train', 'ident_train') AND {_NUMERIC_TYPE}),
+    as_double AS (SELECT TRY_CAST(COLUMNS(*) AS DOUBLE) FROM joined),
+    cells AS (
+        SELECT * FROM as_double
+        UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(*))))
+    SELECT column_name,
+           count(*) FILTER (WHERE v IS NULL) AS null_count,
+           count(*) FILTER (WHERE isnan(v)) AS nan_count,
+           count(*) FILTER (WHERE v IS NULL OR isnan(v)) AS filled_count,
+           count(*) AS row_count
+    FROM cells
+    WHERE column_name IN (SELECT column_name FROM numeric_cols)
+    GROUP BY column_name
+"""

@@ -24,6 +24,7 @@ CASES = {
     "published_duplicate_ids": (reports.published_duplicate_ids, reports.PUBLISHED_DUPLICATE_IDS_SQL),
     "enrich_left_join": (reports.enrich_left_join, reports.ENRICH_LEFT_JOIN_SQL),
     "csv_ragged_rows": (reports.csv_ragged_rows, reports.CSV_RAGGED_ROWS_SQL),
+    "fill_impact_report": (reports.fill_impact_report, reports.FILL_IMPACT_SQL),
 }
 
 
