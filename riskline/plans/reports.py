@@ -353,3 +353,28 @@ FILL_IMPACT_SQL = f"""
     WHERE column_name IN (SELECT column_name FROM numeric_cols)
     GROUP BY column_name
 """
+
+CAST_FAILURE_SQL = f"""
+    WITH train AS ({_split_columns('txn_train', 'ident_train')}),
+    features AS (
+        SELECT column_name FROM train
+        WHERE {_NUMERIC_TYPE} AND column_name NOT IN ('transaction_id', 'is_fraud')),
+    scoring_cols AS (
+        SELECT column_name, {_NUMERIC_TYPE} AS is_number
+        FROM ({_split_columns('txn_score', 'ident_score')})),
+    joined AS (
+        SELECT t.*, i.* EXCLUDE (transaction_id)
+        FROM txn_score t LEFT JOIN ident_score i ON t.transaction_id = i.transaction_id),
+    as_text AS (SELECT CAST(COLUMNS(*) AS VARCHAR) FROM joined),
+    cells AS (
+        SELECT * FROM as_text
+        UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(*))))
+    SELECT c.column_name AS feature,
+           CASE WHEN s.is_number THEN count(*) ELSE count(c.v) END AS non_null,
+           CASE WHEN s.is_number THEN 0
+                ELSE count(*) FILTER (WHERE c.v IS NOT NULL AND TRY_CAST(c.v AS DOUBLE) IS NULL)
+           END AS unreadable
+    FROM cells c JOIN scoring_cols s ON s.column_name = c.column_name
+    WHERE c.column_name IN (SELECT column_name FROM features)
+    GROUP BY c.column_name, s.is_number
+"""

@@ -25,6 +25,7 @@ CASES = {
     "enrich_left_join": (reports.enrich_left_join, reports.ENRICH_LEFT_JOIN_SQL),
     "csv_ragged_rows": (reports.csv_ragged_rows, reports.CSV_RAGGED_ROWS_SQL),
     "fill_impact_report": (reports.fill_impact_report, reports.FILL_IMPACT_SQL),
+    "cast_failure_report": (reports.cast_failure_report, reports.CAST_FAILURE_SQL),
 }
 
 
