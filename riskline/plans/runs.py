@@ -131,3 +131,62 @@ def logistic_fit_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     save_model(model, layout.model)
     return coefficients(spark, model, spec)
 
+
+
+# DuckDB SQL stating what two of the runs return, over the raw tables
+# registered as views under their names. Used by the tests as oracles.
+
+_FEATURES = """
+    SELECT CAST(row_number() OVER (ORDER BY part, pos) - 1 AS INTEGER) AS position,
+           column_name AS feature
+    FROM (
+        SELECT column_name, data_type, ordinal_position AS pos, 0 AS part
+        FROM information_schema.columns WHERE table_name = 'txn_train'
+        UNION ALL
+        SELECT column_name, data_type, ordinal_position AS pos, 1 AS part
+        FROM information_schema.columns
+        WHERE table_name = 'ident_train' AND column_name <> 'transaction_id')
+    WHERE (data_type IN ('BIGINT', 'INTEGER', 'DOUBLE', 'FLOAT', 'SMALLINT', 'TINYINT')
+           OR data_type LIKE 'DECIMAL%')
+      AND column_name NOT IN ('transaction_id', 'is_fraud')
+"""
+
+FEATURE_MANIFEST_SQL = f"""
+    WITH features AS ({_FEATURES})
+    SELECT position, feature, 'transaction_id' AS id_column, 'is_fraud' AS label_column,
+           CAST(count(*) OVER () AS INTEGER) AS feature_count
+    FROM features
+"""
+
+
+def _width(table: str) -> str:
+    return (f"(SELECT CAST(count(*) AS INTEGER) FROM information_schema.columns "
+            f"WHERE table_name = '{table}')")
+
+
+def _joined_rows(facts: str, side: str) -> str:
+    return (f"(SELECT count(*) FROM {facts} t LEFT JOIN {side} i "
+            f"ON t.transaction_id = i.transaction_id)")
+
+
+LAYER_SHAPE_SQL = f"""
+    WITH n AS (SELECT CAST(count(*) AS INTEGER) AS features FROM ({_FEATURES}))
+    SELECT 'bronze' AS layer, 'txn_train' AS table_name, (SELECT count(*) FROM txn_train) AS row_count,
+           {_width('txn_train')} AS column_count, CAST(NULL AS INTEGER) AS feature_count
+    UNION ALL SELECT 'bronze', 'ident_train', (SELECT count(*) FROM ident_train),
+           {_width('ident_train')}, NULL
+    UNION ALL SELECT 'bronze', 'txn_score', (SELECT count(*) FROM txn_score),
+           {_width('txn_score')}, NULL
+    UNION ALL SELECT 'bronze', 'ident_score', (SELECT count(*) FROM ident_score),
+           {_width('ident_score')}, NULL
+    UNION ALL SELECT 'silver', 'train_joined', {_joined_rows('txn_train', 'ident_train')},
+           {_width('txn_train')} + {_width('ident_train')} - 1, NULL
+    UNION ALL SELECT 'silver', 'score_joined', {_joined_rows('txn_score', 'ident_score')},
+           {_width('txn_score')} + {_width('ident_score')} - 1, NULL
+    UNION ALL SELECT 'gold', 'train_features', {_joined_rows('txn_train', 'ident_train')},
+           (SELECT features FROM n) + 2, (SELECT features FROM n)
+    UNION ALL SELECT 'gold', 'score_features', {_joined_rows('txn_score', 'ident_score')},
+           (SELECT features FROM n) + 1, (SELECT features FROM n)
+    UNION ALL SELECT 'final', 'scored_transactions', {_joined_rows('txn_score', 'ident_score')},
+           2, NULL
+"""

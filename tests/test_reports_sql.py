@@ -9,7 +9,7 @@ import os
 import duckdb
 import pytest
 
-from riskline.plans import reports
+from riskline.plans import reports, runs
 
 TABLES = ("txn_train", "txn_score", "ident_train", "ident_score", "feed_lines")
 
@@ -26,6 +26,8 @@ CASES = {
     "csv_ragged_rows": (reports.csv_ragged_rows, reports.CSV_RAGGED_ROWS_SQL),
     "fill_impact_report": (reports.fill_impact_report, reports.FILL_IMPACT_SQL),
     "cast_failure_report": (reports.cast_failure_report, reports.CAST_FAILURE_SQL),
+    "feature_manifest": (runs.feature_manifest, runs.FEATURE_MANIFEST_SQL),
+    "layer_shape_report": (runs.layer_shape_report, runs.LAYER_SHAPE_SQL),
 }
 
 
