@@ -378,3 +378,24 @@ CAST_FAILURE_SQL = f"""
     WHERE c.column_name IN (SELECT column_name FROM features)
     GROUP BY c.column_name, s.is_number
 """
+
+NON_FINITE_FEATURE_ROWS_SQL = f"""
+    WITH train AS ({_split_columns('txn_train', 'ident_train')}),
+    features AS (
+        SELECT column_name FROM train
+        WHERE {_NUMERIC_TYPE} AND column_name NOT IN ('transaction_id', 'is_fraud')),
+    joined AS (
+        SELECT t.*, i.* EXCLUDE (transaction_id)
+        FROM txn_train t LEFT JOIN ident_train i ON t.transaction_id = i.transaction_id),
+    as_double AS (
+        SELECT coalesce(transaction_id, 0) AS __id,
+               TRY_CAST(COLUMNS(* EXCLUDE (transaction_id)) AS DOUBLE)
+        FROM joined),
+    cells AS (
+        SELECT * FROM as_double
+        UNPIVOT INCLUDE NULLS (v FOR feature IN (COLUMNS(* EXCLUDE (__id)))))
+    SELECT __id AS transaction_id, feature,
+           CASE WHEN v > 0 THEN 'Infinity' ELSE '-Infinity' END AS value
+    FROM cells
+    WHERE feature IN (SELECT column_name FROM features) AND isinf(v)
+"""

@@ -26,6 +26,8 @@ CASES = {
     "csv_ragged_rows": (reports.csv_ragged_rows, reports.CSV_RAGGED_ROWS_SQL),
     "fill_impact_report": (reports.fill_impact_report, reports.FILL_IMPACT_SQL),
     "cast_failure_report": (reports.cast_failure_report, reports.CAST_FAILURE_SQL),
+    "non_finite_feature_rows": (reports.non_finite_feature_rows,
+                                reports.NON_FINITE_FEATURE_ROWS_SQL),
     "feature_manifest": (runs.feature_manifest, runs.FEATURE_MANIFEST_SQL),
     "layer_shape_report": (runs.layer_shape_report, runs.LAYER_SHAPE_SQL),
 }
@@ -64,3 +66,22 @@ def test_report_equals_sql(spark, folder, duck, name):
     expected = duck.sql(query)
     assert df.columns == expected.columns
     assert rows(df.collect()) == rows(expected.fetchall())
+
+
+def test_non_finite_oracle_on_made_up_infinities(spark, tmp_path):
+    # Made-up tables: infinities and NaNs in feature columns, a null id, a repeated side key.
+    folder = str(tmp_path)
+    inf = float("inf")
+    spark.createDataFrame(
+        [(1, 0, inf, 1), (2, 1, float("nan"), 2), (None, 0, -inf, None), (4, 0, 1.0, 3)],
+        "transaction_id bigint, is_fraud int, a double, b int",
+    ).write.parquet(f"{folder}/txn_train.parquet")
+    spark.createDataFrame([(1, -inf), (1, 2.0), (9, inf)], "transaction_id bigint, c double"
+                          ).write.parquet(f"{folder}/ident_train.parquet")
+    con = duckdb.connect()
+    for name in ("txn_train", "ident_train"):
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+    expected = rows(con.sql(reports.NON_FINITE_FEATURE_ROWS_SQL).fetchall())
+    got = rows(reports.non_finite_feature_rows(spark, folder).collect())
+    assert got == expected == rows([(1, "a", "Infinity"), (1, "a", "Infinity"),
+                                    (1, "c", "-Infinity"), (0, "a", "-Infinity")])
