@@ -39,7 +39,6 @@ from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField,
 
 from riskline.functions.columns import quoted, ref
 from riskline.operators.features import FeatureSpec
-from riskline.sources.tables import spread
 
 VECTOR_COLUMN = "features"
 PROBABILITY_COLUMN = "probability"
@@ -79,10 +78,7 @@ def fit(
 
     Every iteration reads the training rows again, so the packed feature
     vectors and labels are persisted (memory, spilling to disk) for the
-    duration of the fit; the assembler runs once. An input with
-    fewer partitions than the session's default parallelism is spread over
-    that many first, so each pass uses every core; larger inputs keep their
-    partitioning and are not shuffled.
+    duration of the fit; the assembler runs once.
     """
     if not spec.features:
         raise ValueError("The feature list is empty; there is nothing to fit.")
@@ -120,7 +116,7 @@ def fit(
         )
     packer = assembler(spec)
     rows = (
-        packer.transform(spread(training_features))
+        packer.transform(training_features)
         .select(ref(spec.label_column), F.col(VECTOR_COLUMN))
         .persist(StorageLevel.MEMORY_AND_DISK)
     )

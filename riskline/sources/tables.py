@@ -26,9 +26,13 @@ def _missing_path(error: AnalysisException) -> bool:
 
 
 def scan_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet table; a missing path raises ``FileNotFoundError`` naming it."""
+    """Read a Parquet table; a missing path raises ``FileNotFoundError`` naming it.
+
+    A small table that arrives in too few splits is spread (:func:`spread`),
+    so the joins, fits and writes above it use every core.
+    """
     try:
-        return spark.read.parquet(path)
+        return spread(spark.read.parquet(path))
     except AnalysisException as error:
         if _missing_path(error):
             raise FileNotFoundError(f"Missing table: {path}") from error
@@ -43,11 +47,11 @@ def read_folder_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def spread(df: DataFrame) -> DataFrame:
     """``df`` spread over the session's default parallelism if it has far fewer partitions.
 
-    A small input read from a single file split arrives as one partition;
-    spreading it lets every core take part in a write or an iterative fit.
-    Only inputs using less than a quarter of the default parallelism are
-    spread, so on a large cluster only small tables are ever shuffled for
-    this; inputs with more partitions are returned unchanged.
+    Meant for plain file scans: a small table stored as a single split
+    arrives as one partition. Only inputs using less than a quarter of the
+    default parallelism are spread, so on a large cluster only small tables
+    are ever shuffled for this. Counting the partitions of a scan only plans
+    it; on a plan with shuffles it would run them, so apply it to scans.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() * 4 <= target:
@@ -60,15 +64,11 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     """Write ``df`` over any table at ``path``; with ``count``, return the rows written.
 
     The count is read back from the written files' footers, which costs no
-    pass over the data, only a listing and a small job. An unpartitioned write of an input with too few
-    partitions to use every core is spread first (see :func:`spread`); a
-    partitioned layout is written as it comes, to keep one file per task
-    and partition value.
+    pass over the data, only a listing and a small job.
     """
+    writer = df.write.mode("overwrite")
     if partition_by:
-        writer = df.write.mode("overwrite").partitionBy(*partition_by)
-    else:
-        writer = spread(df).write.mode("overwrite")
+        writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path).count() if count else None
 
