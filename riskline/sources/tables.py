@@ -26,13 +26,9 @@ def _missing_path(error: AnalysisException) -> bool:
 
 
 def scan_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet table; a missing path raises ``FileNotFoundError`` naming it.
-
-    A small table that arrives in too few splits is spread (:func:`spread`),
-    so the joins, fits and writes above it use every core.
-    """
+    """Read a Parquet table; a missing path raises ``FileNotFoundError`` naming it."""
     try:
-        return spread(spark.read.parquet(path))
+        return spark.read.parquet(path)
     except AnalysisException as error:
         if _missing_path(error):
             raise FileNotFoundError(f"Missing table: {path}") from error
@@ -44,21 +40,6 @@ def read_folder_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return scan_table(spark, table_path(folder, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` spread over the session's default parallelism if it has far fewer partitions.
-
-    Meant for plain file scans: a small table stored as a single split
-    arrives as one partition. Only inputs using less than a quarter of the
-    default parallelism are spread, so on a large cluster only small tables
-    are ever shuffled for this. Counting the partitions of a scan only plans
-    it; on a plan with shuffles it would run them, so apply it to scans.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 4 <= target:
-        return df.repartition(target)
-    return df
-
-
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                   count: bool = False) -> int | None:
     """Write ``df`` over any table at ``path``; with ``count``, return the rows written.
@@ -78,9 +59,8 @@ def storage_root(spark: SparkSession, purpose: str) -> str:
 
     The folder comes from ``spark.checkpoint.dir``, the shared location the
     cluster names for lineage cuts, or from the context's checkpoint folder.
-    On a local master with neither, a new temporary folder is created and
-    made the context's checkpoint folder. On any other master the setting is
-    required.
+    On a local master with neither, as in tests, a new temporary folder serves
+    this run. On any other master the setting is required.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
@@ -91,5 +71,4 @@ def storage_root(spark: SparkSession, purpose: str) -> str:
             raise RuntimeError(
                 "Set spark.checkpoint.dir to a shared folder; stored layers go under it.")
         base = tempfile.mkdtemp(prefix="riskline-")
-        spark.sparkContext.setCheckpointDir(base)
     return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"

@@ -6,7 +6,7 @@ import pytest
 
 from riskline.operators.features import FeatureSpec
 from riskline.sources.manifest import load_manifest, save_manifest
-from riskline.sources.tables import replace_table, scan_table, spread, storage_root
+from riskline.sources.tables import replace_table, scan_table, storage_root
 
 
 def test_manifest_round_trip_keeps_order_and_is_replaced(spark, scratch):
@@ -33,13 +33,6 @@ def test_replace_table_overwrites_and_counts(spark, scratch):
     assert scan_table(spark, path).count() == 3
 
 
-def test_spread_only_splits_small_partition_counts(spark):
-    target = spark.sparkContext.defaultParallelism
-    assert spread(spark.range(100).coalesce(1)).rdd.getNumPartitions() == target
-    wide = spark.range(100).repartition(target * 2)
-    assert spread(wide).rdd.getNumPartitions() == target * 2
-
-
 def test_storage_root_is_fresh_under_the_checkpoint_folder(spark):
     base = spark.conf.get("spark.checkpoint.dir")
     first, second = storage_root(spark, "job"), storage_root(spark, "job")
