@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskline.llm.line_dedup import drop_lines, keep_bitmaps
+from riskline.llm.mixing import copies, cyclic_weights, source_sizes, source_targets
 from riskline.llm.substring_dedup import remove_repeated_passages
 from riskline.sources.tables import read_folder_table
 
@@ -18,3 +20,24 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     kept = remove_repeated_passages(read_folder_table(spark, folder, "documents"))
     return kept.select("doc_id", "n_words", "n_removed",
                        F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document once lines of earlier documents are dropped."""
+    documents = read_folder_table(spark, folder, "documents").select(
+        "doc_id", F.coalesce("text", F.lit("")).alias("text"),
+        F.size(F.split(F.coalesce("text", F.lit("")), "\n")).cast("long").alias("n_lines"))
+    kept = drop_lines(documents, keep_bitmaps(documents), count_column="n_dropped")
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+#: Weights of the sources in sorted order, repeated as long as there are sources.
+SOURCE_WEIGHTS = [5, 2, 1]
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix of all sources by weight takes."""
+    sizes = source_sizes(read_folder_table(spark, folder, "documents"))
+    plan = copies(sizes, source_targets(cyclic_weights(sizes, SOURCE_WEIGHTS)))
+    return plan.select(F.col("id").alias("doc_id"), "size", "source_size", "target",
+                       (F.col("size") * F.col("copies")).alias("taken"))

@@ -1,0 +1,18 @@
+"""Run tables: intermediate results stored once in the shared folder and read back.
+
+They cut lineage, so a lost executor costs a reread and not a recomputation,
+and keep a step that several later steps read from running again.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from riskline.sources.tables import storage_root
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to a fresh folder under the session's checkpoint folder and read back."""
+    path = storage_root(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
