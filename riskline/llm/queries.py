@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskline.llm.jaccard_join import similar_documents
 from riskline.llm.line_dedup import drop_lines, keep_bitmaps
 from riskline.llm.mixing import copies, cyclic_weights, source_sizes, source_targets
 from riskline.llm.substring_dedup import remove_repeated_passages
@@ -41,3 +42,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     plan = copies(sizes, source_targets(cyclic_weights(sizes, SOURCE_WEIGHTS)))
     return plan.select(F.col("id").alias("doc_id"), "size", "source_size", "target",
                        (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def ngram_jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies, and how many documents it is alike to."""
+    return similar_documents(read_folder_table(spark, folder, "documents"))
