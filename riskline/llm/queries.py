@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskline.llm import language_id
 from riskline.llm.jaccard_join import similar_documents
 from riskline.llm.line_dedup import drop_lines, keep_bitmaps
 from riskline.llm.mixing import copies, cyclic_weights, source_sizes, source_targets
+from riskline.llm.pieces import decode, encode, load_vocabulary
 from riskline.llm.substring_dedup import remove_repeated_passages
 from riskline.sources.tables import read_folder_table
 
@@ -47,3 +49,21 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def ngram_jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near copies, and how many documents it is alike to."""
     return similar_documents(read_folder_table(spark, folder, "documents"))
+
+
+def language_identification(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones."""
+    documents = read_folder_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = language_id.fit(documents.where(~held_out))
+    return language_id.predict(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "languages", "shares")
+
+
+def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Pieces of each document under merge dropout, and the digest of the text they decode to."""
+    vocabulary = load_vocabulary()
+    pieces = encode(read_folder_table(spark, folder, "documents"), vocabulary, seed=1)
+    return decode(pieces, vocabulary).select(
+        "doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces",
+        F.sha2("text", 256).alias("text_sha256"))

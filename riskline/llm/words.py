@@ -23,12 +23,12 @@ _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _BYTE_KEYS = np.random.default_rng(20260101).integers(1, 1 << 63, 256, dtype=np.uint64)
 _BYTE_KEYS[list(SEPARATORS)] = 0
 _SOLID = _BYTE_KEYS != 0
-_powers = {_MULTIPLIER: np.ones(1, np.uint64), _INVERSE: np.ones(1, np.uint64)}
+_powers: dict[int, np.ndarray] = {}
 
 
 def powers(base: np.uint64, count: int) -> np.ndarray:
     """``base`` to the powers 0 .. count-1, modulo 2^64; the longest run so far is kept."""
-    if len(_powers[base]) < count:
+    if len(_powers.get(base, ())) < count:
         run = np.full(max(count, BLOCK_BYTES + 1), base, np.uint64)
         run[0] = 1
         _powers[base] = np.cumprod(run, dtype=np.uint64)
