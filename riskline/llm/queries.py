@@ -13,8 +13,11 @@ from riskline.llm import language_id
 from riskline.llm.jaccard_join import similar_documents
 from riskline.llm.line_dedup import drop_lines, keep_bitmaps
 from riskline.llm.mixing import copies, cyclic_weights, source_sizes, source_targets
+from riskline.llm.nearest import nearest_products
 from riskline.llm.pieces import decode, encode, load_vocabulary
 from riskline.llm.substring_dedup import remove_repeated_passages
+from riskline.llm.top_k import top_products
+from riskline.llm.vectors import finite_vectors
 from riskline.sources.tables import read_folder_table
 
 
@@ -67,3 +70,17 @@ def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return decode(pieces, vocabulary).select(
         "doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces",
         F.sha2("text", 256).alias("text_sha256"))
+
+
+def exact_top_k(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 largest integer inner products of every twentieth vector with all others."""
+    vectors = finite_vectors(read_folder_table(spark, folder, "embeddings")).withColumn(
+        "vector", F.transform("vector", lambda x: F.floor(64 * x).cast("double")))
+    return top_products(vectors, F.col("id") % 20 == 0).withColumn(
+        "score", F.col("score").cast("long"))
+
+
+def approximate_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors that hashing finds for every twentieth vector."""
+    return nearest_products(finite_vectors(read_folder_table(spark, folder, "embeddings")),
+                            F.col("id") % 20 == 0)
