@@ -6,7 +6,7 @@ that results can be compared without storing the corpus twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskline.llm import language_id
@@ -14,6 +14,7 @@ from riskline.llm.jaccard_join import similar_documents
 from riskline.llm.line_dedup import drop_lines, keep_bitmaps
 from riskline.llm.mixing import copies, cyclic_weights, source_sizes, source_targets
 from riskline.llm.nearest import nearest_products
+from riskline.llm.personal_data import KINDS, LEARNED, personal_data
 from riskline.llm.pieces import decode, encode, load_vocabulary
 from riskline.llm.substring_dedup import remove_repeated_passages
 from riskline.llm.top_k import top_products
@@ -84,3 +85,21 @@ def approximate_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors that hashing finds for every twentieth vector."""
     return nearest_products(finite_vectors(read_folder_table(spark, folder, "embeddings")),
                             F.col("id") % 20 == 0)
+
+
+def found_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts by kind and the places of all spans."""
+    found = personal_data(read_folder_table(spark, folder, "documents"))
+    kinds = F.transform("spans", lambda x: x["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{name}")
+              for kind, name in enumerate(KINDS)]
+    every = F.array_sort(F.concat("spans", "learned"))
+    return found.select("doc_id", *counts, F.sha2(_listed(F.col("spans")), 256).alias("base_sha256"),
+                        _listed(every).alias("spans"))
+
+
+def _listed(spans: Column) -> Column:
+    """``kind:start:end`` of each span, joined by commas."""
+    names = F.array(*[F.lit(name) for name in (*KINDS, LEARNED)])
+    return F.array_join(F.transform(
+        spans, lambda x: F.concat_ws(":", F.get(names, x["kind"]), x["start"], x["end"])), ",")
