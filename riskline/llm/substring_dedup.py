@@ -65,7 +65,7 @@ def remove_repeated_passages(documents: DataFrame, length: int = WINDOW, cells:
     known = texts.where("id IS NOT NULL AND text IS NOT NULL")
     sketch = documents.sparkSession.sparkContext.broadcast(_repeated_cells(known, length, cells))
     windows = known.mapInArrow(
-        lambda batches: _candidates(batches, length, sketch.value),
+        lambda batches: _candidates(batches, length, sketch.value, cells),
         "key long, key2 int, id long, start int, length int, removed boolean")
     owner = F.min("id").over(Window.partitionBy("key", "key2"))
     removed = (
@@ -175,10 +175,9 @@ def _runs(starts: np.ndarray, documents: np.ndarray) -> tuple[np.ndarray, np.nda
     return heads, np.diff(heads, append=len(starts))
 
 
-def _candidates(batches: Iterable[pa.RecordBatch], length: int,
-                bits: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _candidates(batches: Iterable[pa.RecordBatch], length: int, bits: np.ndarray,
+                cells: int) -> Iterator[pa.RecordBatch]:
     """Windows that may repeat, once for each block and window; those settled here as runs."""
-    cells = bits.shape[1] * 8
     for block in blocks(batches, "text"):
         words = split_words(block.column("text"))
         fits, anchors = _anchors(words, length)
