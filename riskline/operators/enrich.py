@@ -10,11 +10,10 @@ Scale notes
   broadcast threshold is broadcast by adaptive execution, any larger side is
   joined by sort-merge. Nothing is broadcast on a guess, since the side table
   grows with the transactions.
-* Rows with a null key can never match, yet hash partitioning sends all of
-  them to one reducer. If a large share of keys is null, that task holds the
-  whole share. Null-key rows therefore get a deterministic spread value,
-  derived from the row, as a second join key; non-null keys carry 0 on both
-  sides, so matching is unchanged.
+* Rows with a null key can never match, yet hash partitioning would send all
+  of them to one reducer. They stay out of the join: a second branch reads them
+  where they are stored and gives them null side columns. Both branches read
+  only the columns that the caller goes on to use.
 * Hot non-null keys are split by adaptive skew-join handling
   (``spark.sql.adaptive.skewJoin.enabled``).
 """
@@ -23,13 +22,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from riskline.functions import sql
 
-SPREAD_COLUMN = "__riskline_null_key_spread"
-DEFAULT_NULL_KEY_SPREAD = 256
-
 
 class ColumnConflictError(ValueError):
     """Both join inputs carry a non-key column of the same name."""
@@ -48,28 +45,7 @@ def shared_columns(facts: DataFrame, side: DataFrame, key: str) -> list[str]:
     return [c for c in facts.columns if c != key and c in side_names]
 
 
-def with_null_key_spread(df: DataFrame, key: str,
-                         buckets: int = DEFAULT_NULL_KEY_SPREAD) -> DataFrame:
-    """``df`` plus the spread column: 0 for a non-null key, a row-derived bucket for null.
-
-    Joining on ``[key, SPREAD_COLUMN]`` matches exactly as joining on the key
-    alone, while rows with a null key hash to many partitions.
-    """
-    return df.selectExpr("*", _spread(df, key, buckets))
-
-
-def _spread(df: DataFrame, key: str, buckets: int) -> str:
-    row_hash = "xxhash64(" + ", ".join(sql.ident(c) for c in df.columns) + ")"
-    return (f"CAST(CASE WHEN {sql.ident(key)} IS NULL THEN pmod({row_hash}, {buckets}) + 1 "
-            f"ELSE 0 END AS INT) AS {SPREAD_COLUMN}")
-
-
-def enrich(
-    facts: DataFrame,
-    side: DataFrame,
-    key: str = "transaction_id",
-    null_key_spread: int = DEFAULT_NULL_KEY_SPREAD,
-) -> DataFrame:
+def enrich(facts: DataFrame, side: DataFrame, key: str = "transaction_id") -> DataFrame:
     """Left outer join ``facts`` to ``side`` on ``key``.
 
     Raises ``ColumnConflictError`` naming the non-key columns both inputs
@@ -79,32 +55,23 @@ def enrich(
     for name, df in (("facts", facts), ("side", side)):
         if key not in df.columns:
             raise ValueError(f"The {name} input has no key column '{key}'.")
-    prepared = SPREAD_COLUMN in side.columns
-    side_columns = [c for c in side.columns if c not in (key, SPREAD_COLUMN)]
-    conflicts = [c for c in shared_columns(facts, side, key) if c != SPREAD_COLUMN]
+    conflicts = shared_columns(facts, side, key)
     if conflicts:
         raise ColumnConflictError(conflicts)
-    if null_key_spread <= 1 and not prepared:
-        return facts.join(side, on=key, how="left")
-
-    left = with_null_key_spread(facts, key, null_key_spread)
-    right = side if prepared else with_null_key_spread(side, key, null_key_spread)
-    joined = left.join(right, on=[key, SPREAD_COLUMN], how="left")
-    return joined.selectExpr(
+    has_key = f"{sql.ident(key)} IS NOT NULL"
+    joined = facts.where(has_key).join(side, on=key, how="left")
+    without_key = facts.where(f"NOT ({has_key})").selectExpr(
         sql.ident(key), *[sql.ident(c) for c in facts.columns if c != key],
-        *[sql.ident(c) for c in side_columns],
-    )
+        *[f"CAST(NULL AS {f.dataType.simpleString()}) AS {sql.ident(f.name)}"
+          for f in side.schema.fields if f.name != key])
+    return joined.union(without_key)
 
 
-def prepare_side(side: DataFrame, key: str = "transaction_id",
-                 null_key_spread: int = DEFAULT_NULL_KEY_SPREAD) -> DataFrame:
+def prepare_side(side: DataFrame, key: str = "transaction_id") -> DataFrame:
     """A side table prepared once for repeated enrich joins, such as every micro-batch.
 
-    The spread column is added and the result is persisted (memory,
-    spilling to disk), so each join reads the prepared rows instead of
-    scanning and preparing the side again. Pass the result to :func:`enrich`
-    in place of the side table.
+    Rows with a key are persisted (memory, spilling to disk), so each join
+    reads them instead of scanning the side again. Pass the result to
+    :func:`enrich` in place of the side table.
     """
-    from pyspark import StorageLevel
-
-    return with_null_key_spread(side, key, null_key_spread).persist(StorageLevel.MEMORY_AND_DISK)
+    return side.where(f"{sql.ident(key)} IS NOT NULL").persist(StorageLevel.MEMORY_AND_DISK)

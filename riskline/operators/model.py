@@ -43,6 +43,8 @@ from riskline.operators.features import FeatureSpec
 VECTOR_COLUMN = "features"
 PROBABILITY_COLUMN = "probability"
 TOLERANCE = 1e-8
+#: The widest fit that MLlib's iteratively reweighted least squares accepts.
+NEWTON_FEATURES = 4096
 
 
 def assembler(spec: FeatureSpec, output: str = VECTOR_COLUMN) -> VectorAssembler:
@@ -69,6 +71,7 @@ def fit(
     spec: FeatureSpec,
     max_iter: int = 20,
     tol: float = TOLERANCE,
+    solver: str = "newton",
 ) -> PipelineModel:
     """Fit assembler and logistic regression on every training row.
 
@@ -76,14 +79,37 @@ def fit(
     empty feature list before the fit starts; the row checks share one
     aggregate.
 
-    Every iteration reads the training rows again, so the packed feature
-    vectors and labels are persisted (memory, spilling to disk) for the
-    duration of the fit; the assembler runs once.
+    ``solver`` is "newton", or "lbfgs" for more than ``NEWTON_FEATURES``
+    features, whose normal equations no longer fit one machine's solver.
+
+    The row checks and every iteration read the training rows, so the packed
+    feature vectors and labels are persisted (memory, spilling to disk) for
+    the duration of the fit; the plan behind them runs once.
     """
     if not spec.features:
         raise ValueError("The feature list is empty; there is nothing to fit.")
+    if solver not in ("newton", "lbfgs"):
+        raise ValueError(f"Unknown solver '{solver}'; use 'newton' or 'lbfgs'.")
+    if solver == "newton" and len(spec.features) > NEWTON_FEATURES:
+        raise ValueError(f"{len(spec.features)} features are too many for solver='newton' "
+                         f"(at most {NEWTON_FEATURES}); pass solver='lbfgs'.")
+    packer = assembler(spec)
+    rows = (
+        packer.transform(training_features)
+        .select(ref(spec.label_column), F.col(VECTOR_COLUMN))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    try:
+        return PipelineModel(stages=[packer, _regression(rows, spec, max_iter, tol, solver).fit(rows)])
+    finally:
+        rows.unpersist()
+
+
+def _regression(rows: DataFrame, spec: FeatureSpec, max_iter: int, tol: float,
+                solver: str) -> LogisticRegression | GeneralizedLinearRegression:
+    """The estimator that suits the labels, once they are checked."""
     label = ref(spec.label_column)
-    counts = training_features.agg(
+    counts = rows.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(label.isNull()).alias("nulls"),
         F.min(label).alias("low"),
@@ -94,36 +120,25 @@ def fit(
     if counts["nulls"] > 0:
         raise ValueError(f"The training label has {counts['nulls']} null values.")
     binary = counts["low"] >= 0 and counts["high"] <= 1
-    if counts["low"] == counts["high"] or not binary:
-        regression = LogisticRegression(
+    if counts["low"] == counts["high"] or not binary or solver == "lbfgs":
+        return LogisticRegression(
             featuresCol=VECTOR_COLUMN,
             labelCol=spec.label_column,
             probabilityCol=PROBABILITY_COLUMN,
             maxIter=max_iter,
             family="auto" if binary else "multinomial",
         )
-    else:
-        regression = GeneralizedLinearRegression(
-            family="binomial",
-            link="logit",
-            featuresCol=VECTOR_COLUMN,
-            labelCol=spec.label_column,
-            predictionCol=PROBABILITY_COLUMN,
-            fitIntercept=True,
-            regParam=0.0,
-            maxIter=max_iter,
-            tol=tol,
-        )
-    packer = assembler(spec)
-    rows = (
-        packer.transform(training_features)
-        .select(ref(spec.label_column), F.col(VECTOR_COLUMN))
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    return GeneralizedLinearRegression(
+        family="binomial",
+        link="logit",
+        featuresCol=VECTOR_COLUMN,
+        labelCol=spec.label_column,
+        predictionCol=PROBABILITY_COLUMN,
+        fitIntercept=True,
+        regParam=0.0,
+        maxIter=max_iter,
+        tol=tol,
     )
-    try:
-        return PipelineModel(stages=[packer, regression.fit(rows)])
-    finally:
-        rows.unpersist()
 
 
 def score(

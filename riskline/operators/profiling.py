@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskline.functions.columns import ref
-from riskline.operators.enrich import SPREAD_COLUMN, with_null_key_spread
 
 
 def key_counts(df: DataFrame, key: str, alias: str = "n") -> DataFrame:
@@ -35,13 +34,7 @@ def repeated_keys(df: DataFrame, key: str) -> DataFrame:
     return key_counts(df, key, "copies").where(F.col("copies") > 1)
 
 
-# Largest number of repeated keys sent to every task as a broadcast set
-# (8 bytes each for bigint keys, so 16 MB at the limit).
-BROADCAST_KEY_LIMIT = 2_000_000
-
-
-def repeated_keys_with_versions(df: DataFrame, key: str,
-                                broadcast_limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
+def repeated_keys_with_versions(df: DataFrame, key: str) -> DataFrame:
     """Repeated non-null keys with their number of distinct rows: ``key, copies, versions``.
 
     Rows are compared on every column, a null equal to a null and NaN equal
@@ -51,15 +44,11 @@ def repeated_keys_with_versions(df: DataFrame, key: str,
     from partial sums.
 
     Only rows of repeated keys can have versions. The repeated keys are
-    found from the key column alone (a pruned scan); when their measured
-    number is within ``broadcast_limit`` they are broadcast as a semi-join
-    filter, so the wide grouping sees only those rows and the table is not
-    shuffled for the filter. Beyond the limit every keyed row is grouped.
+    found from the key column alone (a pruned scan) and filter the table
+    through a semi join, whose strategy Spark picks from measured sizes.
     """
-    keyed = df.where(ref(key).isNotNull())
     repeated = repeated_keys(df, key).select(ref(key).alias(key))
-    if repeated.count() <= broadcast_limit:
-        keyed = keyed.join(F.broadcast(repeated), on=key, how="left_semi")
+    keyed = df.where(ref(key).isNotNull()).join(repeated, on=key, how="left_semi")
     per_version = keyed.groupBy(*[ref(c) for c in df.columns]).agg(
         F.count(F.lit(1)).alias("__copies"))
     return (
@@ -74,14 +63,13 @@ def orphan_side_rows(facts: DataFrame, side: DataFrame, key: str) -> DataFrame:
 
     All columns unchanged, as often as they occur. The fact keys are
     de-duplicated with map-side aggregation before the anti join, so a hot
-    fact key costs one row per task; side rows with a null key are spread
-    over partitions as in the enrich join instead of meeting in one.
+    fact key costs one row per task; side rows with a null key are lost in
+    any case and stay out of the join.
     """
-    fact_keys = with_null_key_spread(
-        facts.select(ref(key).alias(key)).where(F.col(key).isNotNull()).distinct(), key)
-    spread_side = with_null_key_spread(side, key)
-    return spread_side.join(fact_keys, on=[key, SPREAD_COLUMN], how="left_anti").select(
-        *[ref(c) for c in side.columns])
+    fact_keys = facts.select(ref(key).alias(key)).where(F.col(key).isNotNull()).distinct()
+    lost = side.where(ref(key).isNotNull()).join(fact_keys, on=key, how="left_anti")
+    columns = [ref(c) for c in side.columns]
+    return lost.select(*columns).union(side.where(ref(key).isNull()).select(*columns))
 
 
 def fanout(facts: DataFrame, side: DataFrame, key: str) -> DataFrame:

@@ -86,11 +86,18 @@ class Layout:
 
 @dataclass(frozen=True)
 class Options:
-    """Keys and names of a run."""
+    """Keys and names of a run.
+
+    Columns in ``unfilled`` keep their gaps in the cleaned tables; columns in
+    ``not_features`` stay out of the feature list. ``solver`` is that of the fit.
+    """
 
     key: str = ID_COLUMN
     label: str = LABEL_COLUMN
     max_iter: int = 20
+    unfilled: tuple[str, ...] = ()
+    not_features: tuple[str, ...] = ()
+    solver: str = "newton"
 
 
 def _write_progress(spark: SparkSession, layout: Layout, done: list[str]) -> None:
@@ -118,7 +125,7 @@ def ingest_layer(spark: SparkSession, raw: Mapping[str, DataFrame], layout: Layo
 
 def cleaned_split(facts: DataFrame, side: DataFrame, options: Options = Options()) -> DataFrame:
     """Transactions enriched with identity rows, then every numeric gap set to 0."""
-    return fill_numeric(enrich(facts, side, key=options.key))
+    return fill_numeric(enrich(facts, side, key=options.key), exclude=options.unfilled)
 
 
 def clean_layer(spark: SparkSession, layout: Layout, options: Options = Options()) -> None:
@@ -131,7 +138,7 @@ def clean_layer(spark: SparkSession, layout: Layout, options: Options = Options(
 def feature_layer(spark: SparkSession, layout: Layout, options: Options = Options()) -> FeatureSpec:
     train = scan_table(spark, layout.silver("train"))
     scoring = scan_table(spark, layout.silver("score"))
-    spec = FeatureSpec.infer(train, options.key, options.label)
+    spec = FeatureSpec.infer(train, options.key, options.label, options.not_features)
     replace_table(training_table(train, spec), layout.gold("train"))
     replace_table(align(scoring, spec), layout.gold("score"))
     save_manifest(spark, spec, layout.manifest)
@@ -141,7 +148,8 @@ def feature_layer(spark: SparkSession, layout: Layout, options: Options = Option
 def train_model(spark: SparkSession, layout: Layout, options: Options = Options()):
     """Fit on the stored training features and store the model; returns model and manifest."""
     spec = load_manifest(spark, layout.manifest)
-    model = fit(scan_table(spark, layout.gold("train")), spec, max_iter=options.max_iter)
+    model = fit(scan_table(spark, layout.gold("train")), spec, max_iter=options.max_iter,
+                solver=options.solver)
     save_model(model, layout.model)
     return model, spec
 
@@ -219,8 +227,8 @@ def score_tables(
     """
     train = cleaned_split(txn_train, ident_train, options)
     scoring = cleaned_split(txn_score, ident_score, options)
-    spec = FeatureSpec.infer(train, options.key, options.label)
-    model = fit(training_table(train, spec), spec, max_iter=options.max_iter)
+    spec = FeatureSpec.infer(train, options.key, options.label, options.not_features)
+    model = fit(training_table(train, spec), spec, max_iter=options.max_iter, solver=options.solver)
     predictions = score(model, align(scoring, spec), spec)
     return output_projection(predictions, ID_COLUMN, PROBABILITY_COLUMN)
 

@@ -12,10 +12,9 @@ Inference costs one pass over the file and the write a second; the row
 count is read from the written files' footers, not counted separately. With a
 declared schema there is a single pass.
 
-A declared-schema read uses RFC 4180 quoting (a doubled quote inside a
-quoted field is one quote) and permissive parsing: a field that is no
-value of its type is null and the other fields of the row keep their
-values.
+Reads use RFC 4180 quoting (a doubled quote inside a quoted field is one
+quote) and permissive parsing: under a declared schema a field that is no
+value of its type is null and the other fields of the row keep their values.
 """
 
 from __future__ import annotations
@@ -27,6 +26,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    DatetimeType,
     DecimalType,
     DoubleType,
     IntegerType,
@@ -40,15 +40,20 @@ from riskline.functions.columns import ref
 from riskline.sources.tables import replace_table
 
 
+RFC4180 = {"quote": '"', "escape": '"', "mode": "PERMISSIVE", "enforceSchema": "true"}
+
+
 def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None,
              **options: str) -> DataFrame:
     """Read delimited text with a header row; a missing path raises ``FileNotFoundError``."""
-    reader = spark.read.option("header", True)
-    reader = reader.option("inferSchema", True) if schema is None else reader.schema(schema)
-    for key, value in options.items():
-        reader = reader.option(key, value)
+    reader = spark.read.options(**{"header": True, **RFC4180, **options})
     try:
-        return reader.csv(path)
+        if schema is None:
+            inferred = reader.option("inferSchema", True).csv(path).schema
+            schema = StructType([
+                StructField(f.name, StringType() if isinstance(f.dataType, DatetimeType)
+                            else f.dataType) for f in inferred.fields])
+        return reader.schema(schema).csv(path)
     except AnalysisException as error:
         if (error.getCondition() or "") == "PATH_NOT_FOUND" or "does not exist" in str(error):
             raise FileNotFoundError(f"Missing input file: {path}") from error
@@ -100,9 +105,6 @@ def inferred_columns(spark: SparkSession, files: Mapping[str, str], **options: s
         rows, "file_name string, position int, column_name string, data_type string")
 
 
-RFC4180 = {"quote": '"', "escape": '"', "mode": "PERMISSIVE", "enforceSchema": "true"}
-
-
 def scan_declared(spark: SparkSession, files: Mapping[str, str], schema: StructType,
                   **options: str) -> DataFrame:
     """Read every file with ``schema`` by position, plus ``file_name``; one pass per file.
@@ -110,9 +112,8 @@ def scan_declared(spark: SparkSession, files: Mapping[str, str], schema: StructT
     The header line is skipped, not checked, so a header spelled with a
     leading space does not matter.
     """
-    merged = {**RFC4180, **options}
     parts = [
-        scan_csv(spark, source, schema=schema, **merged).select(
+        scan_csv(spark, source, schema=schema, **options).select(
             F.lit(name).alias("file_name"), *[ref(f.name) for f in schema.fields])
         for name, source in files.items()
     ]

@@ -30,7 +30,7 @@ from riskline.operators.contracts import (
     valid_rows,
     violations,
 )
-from riskline.operators.enrich import SPREAD_COLUMN, prepare_side
+from riskline.operators.enrich import prepare_side
 from riskline.operators.features import FeatureSpec, align
 from riskline.operators.model import score
 from riskline.plans.layers import (
@@ -40,7 +40,7 @@ from riskline.plans.layers import (
     run_layers,
     train_model,
 )
-from riskline.sources.tables import scan_table
+from riskline.sources.tables import scan_table, table_path
 
 BATCH_COLUMN = "batch_id"
 
@@ -90,10 +90,10 @@ def start_scoring_stream(
     """Start the scoring stream; with ``available_now`` it stops once caught up.
 
     The identity rows are prepared and persisted once by
-    :func:`prepare_side` (unless ``side`` already is its output), so
+    :func:`prepare_side` (unless ``side`` is already persisted), so
     micro-batches do not scan them again.
     """
-    prepared = side if SPREAD_COLUMN in side.columns else prepare_side(side)
+    prepared = side if side.is_cached else prepare_side(side)
     writer = (
         scored_stream(arrivals, prepared, model, spec)
         .writeStream.foreachBatch(checked_appender(published, quarantine))
@@ -128,8 +128,7 @@ def stream_score_transactions(spark: SparkSession, folder: str,
     arrivals = (
         spark.readStream.schema(tables["txn_score"].schema)
         .option("maxFilesPerTrigger", max_files_per_trigger)
-        .option("pathGlobFilter", "txn_score.parquet")
-        .parquet(folder)
+        .parquet(table_path(folder, "txn_score")[:-1] + "[t]")  # a pattern finds a file or a folder
     )
     published = f"{layout.root}/stream/scored_transactions"
     side = prepare_side(tables["ident_score"])

@@ -59,15 +59,15 @@ def test_shared_names_compare_exactly(spark):
 @settings(max_examples=6, deadline=None)
 @given(st.lists(st.one_of(st.none(), st.integers(0, 6)), min_size=0, max_size=12),
        st.lists(st.one_of(st.none(), st.integers(0, 6)), min_size=0, max_size=8))
-def test_spread_join_equals_plain_join(spark, left_keys, right_keys):
+def test_enrich_equals_plain_join(spark, left_keys, right_keys):
     facts = spark.createDataFrame([(k, i) for i, k in enumerate(left_keys)], "k int, i int")
     side = spark.createDataFrame([(k, j) for j, k in enumerate(right_keys)], "k int, j int")
-    spread = [tuple(r) for r in enrich(facts, side, "k", null_key_spread=4).collect()]
+    enriched = [tuple(r) for r in enrich(facts, side, "k").collect()]
     plain = [tuple(r) for r in facts.join(side, "k", "left").collect()]
-    assert sorted(spread, key=repr) == sorted(plain, key=repr)
+    assert sorted(enriched, key=repr) == sorted(plain, key=repr)
     if len(set(k for k in right_keys if k is not None)) == len(
             [k for k in right_keys if k is not None]):
-        assert len(spread) == len(left_keys)
+        assert len(enriched) == len(left_keys)
 
 
 def test_null_keys_are_spread_over_partitions(spark):

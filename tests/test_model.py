@@ -110,3 +110,9 @@ def test_nan_feature_is_an_assembly_error(spark):
     df = spark.createDataFrame([(1, 0, float("nan"))], "id bigint, y int, a double")
     with pytest.raises(Exception):
         feature_arrays(df, FeatureSpec("id", "y", ("a",))).collect()
+
+
+def test_wide_fits_ask_for_the_other_solver(spark):
+    spec = FeatureSpec("id", "y", tuple(f"f{i}" for i in range(4097)))
+    with pytest.raises(ValueError, match="solver='lbfgs'"):
+        fit(spark.range(1), spec)

@@ -7,7 +7,7 @@ import io
 
 import pytest
 
-from riskline.operators.enrich import SPREAD_COLUMN
+from riskline.operators.enrich import enrich
 from riskline.plans import reports
 from riskline.plans.layers import score_tables
 from riskline.sources.tables import read_folder_table
@@ -45,12 +45,22 @@ def test_key_report_reads_only_the_key(spark, tiny):
                            for line in schemas)
 
 
-def test_large_side_join_is_sort_merge_on_key_and_spread(spark, tiny):
+def test_large_side_join_is_sort_merge_without_null_keys(spark, tiny):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         text = plan_text(reports.enrich_left_join(spark, tiny))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "SortMergeJoin" in text
-    join_keys = [line for line in text.splitlines() if line.startswith("Left keys")]
-    assert join_keys and SPREAD_COLUMN in join_keys[0]
+    filters = [line for line in text.splitlines() if line.startswith("PushedFilters")]
+    assert any("IsNotNull(transaction_id)" in line for line in filters)
+    assert any("IsNull(transaction_id)" in line for line in filters)
+
+
+def test_enrich_reads_only_the_columns_in_use(spark, tiny):
+    joined = enrich(read_folder_table(spark, tiny, "txn_train"),
+                    read_folder_table(spark, tiny, "ident_train"))
+    text = plan_text(joined.groupBy("is_fraud").count())
+    schemas = {line.split("struct")[1] for line in text.splitlines() if line.startswith("ReadSchema")}
+    assert len(schemas) == 2
+    assert all(schema.count(":") <= 2 for schema in schemas)

@@ -132,3 +132,12 @@ def test_declared_schema_keeps_row_when_a_field_is_no_value(spark, scratch):
     assert first.memo == 'memo, with "quotes"' and first.legacy_flag is None
     assert rows[6].transaction_amt is None and rows[6].transaction_dt == 101
     assert rows[7].memo == "memo" and first.file_name == "feed_score.csv"
+
+
+def test_inferred_read_keeps_quoted_text_and_leaves_times_as_text(spark, scratch):
+    # Made-up lines: a doubled quote before a comma, a date and a time.
+    with open(f"{scratch}/a.csv", "w") as file:
+        file.write('a,b,c,d\n1,"a ""b"", c",2024-01-02,2024-01-02 03:04:05\n')
+    df = scan_csv(spark, f"{scratch}/a.csv")
+    assert [t for _, t in df.dtypes] == ["int", "string", "string", "string"]
+    assert tuple(df.first()) == (1, 'a "b", c', "2024-01-02", "2024-01-02 03:04:05")

@@ -75,13 +75,12 @@ def test_duplicate_ids_on_skewed_keys(skewed):
     assert got == want
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 1_000_000])
-def test_orphans_and_versions_on_skewed_keys(skewed, broadcast_limit):
+def test_orphans_and_versions_on_skewed_keys(skewed):
     facts_df, side_df, facts, side = skewed
     orphans = orphan_side_rows(facts_df, side_df, "k").count()
     assert orphans == int((side.k.isna() | ~side.k.isin(set(facts.k.dropna()))).sum())
     got = {r.k: (r.copies, r.versions)
-           for r in repeated_keys_with_versions(facts_df, "k", broadcast_limit).collect()}
+           for r in repeated_keys_with_versions(facts_df, "k").collect()}
     keyed = facts[facts.k.notna()]
     sizes = keyed.groupby("k").size()
     versions = keyed.drop_duplicates().groupby("k").size()
