@@ -100,11 +100,12 @@ def upsert(spark: SparkSession, fresh: DataFrame, path: str, staging_root: str,
     ``fresh`` plus every fresh row; repeated rows stay repeated. The fresh
     rows are checked against the contract first. Only buckets receiving
     fresh ids are rewritten, and rerunning the same merge gives the same
-    table.
+    table. Without fresh rows the table stays as it is.
     """
     enforce_columns(fresh, id_column, probability_column)
     new_rows = output_projection(fresh, id_column, probability_column)
-    enforce(new_rows, id_column, probability_column)
+    if not enforce(new_rows, id_column, probability_column).row_count:
+        return
     new_rows = new_rows.withColumn(
         BUCKET_COLUMN, id_bucket(ref(id_column), buckets, range_width))
 

@@ -113,3 +113,17 @@ def test_upsert_checks_fresh_rows_first(spark, scratch):
     with pytest.raises(ContractError):
         upsert(spark, spark.createDataFrame([(None, 0.5)], SCHEMA), target, f"{scratch}/s", buckets=4)
     assert [tuple(r) for r in read_published(spark, target).collect()] == [(1, 0.1)]
+
+
+def test_upsert_leaves_other_id_ranges_and_empty_merges_alone(spark, scratch):
+    target = f"{scratch}/published"
+    old = spark.createDataFrame([(i, 0.25) for i in range(100)], SCHEMA)
+    publish_bucketed(old, target, range_width=10)
+    before = set(spark.read.parquet(target).inputFiles())
+    upsert(spark, old.limit(0), target, f"{scratch}/s", range_width=10)
+    assert set(spark.read.parquet(target).inputFiles()) == before
+    upsert(spark, spark.createDataFrame([(95, 0.5), (120, 0.5)], SCHEMA), target, f"{scratch}/s",
+           range_width=10)
+    after = set(spark.read.parquet(target).inputFiles())
+    assert len(before - after) == 1 and len(after - before) == 2
+    assert read_published(spark, target).count() == 101
