@@ -1,29 +1 @@
-"""Scalar column functions built from Spark's own expressions."""
-
-from riskline.functions.columns import (
-    bad_probability,
-    is_floating,
-    is_non_finite,
-    is_numeric,
-    lenient_double,
-    non_finite_text,
-    numeric_feature,
-    quoted,
-    ref,
-    unreadable_number,
-    zero_default,
-)
-
-__all__ = [
-    "bad_probability",
-    "is_floating",
-    "is_non_finite",
-    "is_numeric",
-    "lenient_double",
-    "non_finite_text",
-    "numeric_feature",
-    "quoted",
-    "ref",
-    "unreadable_number",
-    "zero_default",
-]
+"""Scalar column rules built from Spark's own expressions."""

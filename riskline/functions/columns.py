@@ -9,15 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    BooleanType,
-    DataType,
-    DoubleType,
-    FloatType,
-    NumericType,
-    StringType,
-    TimestampType,
-)
+from pyspark.sql.types import DataType, DoubleType, FloatType, NumericType
 
 
 def ref(name: str) -> Column:
@@ -43,51 +35,6 @@ def is_floating(data_type: DataType) -> bool:
     return isinstance(data_type, (FloatType, DoubleType))
 
 
-def lenient_double(column: Column, data_type: DataType) -> Column:
-    """Cast to double, giving null instead of an error for values that are no number.
-
-    Text that does not parse ('n/a', '') is null; surrounding white space is
-    ignored. Timestamps become seconds since the epoch. Types with no numeric
-    reading (dates, binary, nested types) are null throughout, so a drifted
-    column never fails the job.
-    """
-    if isinstance(data_type, (NumericType, StringType, BooleanType)):
-        return column.try_cast(DoubleType())
-    if isinstance(data_type, TimestampType):
-        return F.unix_micros(column) / F.lit(1_000_000.0)
-    return F.lit(None).cast(DoubleType())
-
-
-def zero_default(column: Column, value: float = 0.0) -> Column:
-    """Replace null by ``value``; NaN and infinities pass through unchanged."""
-    return F.coalesce(column, F.lit(value).cast(DoubleType()))
-
-
-def numeric_feature(column: Column, data_type: DataType) -> Column:
-    """A feature value: lenient double with null read as 0.0."""
-    return zero_default(lenient_double(column, data_type))
-
-
-def unreadable_number(column: Column, data_type: DataType) -> Column:
-    """True for non-null values that give no number under ``lenient_double``."""
-    if isinstance(data_type, NumericType):
-        return F.lit(False)
-    return column.isNotNull() & lenient_double(column, data_type).isNull()
-
-
-def non_finite_text(column: Column) -> Column:
-    """'NaN', 'Infinity' or '-Infinity' for non-finite doubles, else null."""
-    return (
-        F.when(F.isnan(column), F.lit("NaN"))
-        .when(column == F.lit(float("inf")), F.lit("Infinity"))
-        .when(column == F.lit(float("-inf")), F.lit("-Infinity"))
-    )
-
-
-def is_non_finite(column: Column) -> Column:
-    return F.isnan(column) | (F.abs(column) == F.lit(float("inf")))
-
-
 def bad_probability(column: Column) -> Column:
     """Null, NaN, below 0 or above 1. Zero and one are valid probabilities."""
     return column.isNull() | F.isnan(column) | (column < 0) | (column > 1)

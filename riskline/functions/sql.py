@@ -3,7 +3,7 @@
 Operators that touch every column of a wide table pass all expressions to
 one ``selectExpr`` call: a single round trip from Python to the JVM, where
 building the same projection from ``Column`` objects costs several calls
-per column. The rules are the ones of :mod:`riskline.functions.columns`.
+per column.
 """
 
 from __future__ import annotations
@@ -27,7 +27,12 @@ def ident(name: str) -> str:
 
 
 def lenient_double(expr: str, data_type: DataType) -> str:
-    """Double value, null for text that is no number and for types with no numeric reading."""
+    """Double value, null for text that is no number and for types with no numeric reading.
+
+    White space around numbers is ignored. Timestamps become seconds since the
+    epoch. Dates, binary and nested types are null throughout, so a drifted column
+    never fails the job.
+    """
     if isinstance(data_type, (NumericType, StringType, BooleanType)):
         return f"try_cast({expr} AS DOUBLE)"
     if isinstance(data_type, TimestampType):

@@ -24,16 +24,19 @@ runs as JVM expressions inside the scan's code-generated stage.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark import StorageLevel
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import (
+    GBTClassifier, LogisticRegression, LogisticRegressionModel)
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import (
     GeneralizedLinearRegression,
     GeneralizedLinearRegressionModel,
 )
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
@@ -72,6 +75,8 @@ def fit(
     max_iter: int = 20,
     tol: float = TOLERANCE,
     solver: str = "newton",
+    family: str = "auto",
+    penalty: float = 0.0,
 ) -> PipelineModel:
     """Fit assembler and logistic regression on every training row.
 
@@ -81,6 +86,10 @@ def fit(
 
     ``solver`` is "newton", or "lbfgs" for more than ``NEWTON_FEATURES``
     features, whose normal equations no longer fit one machine's solver.
+    ``family`` is "auto", "binomial" or "multinomial"; a binomial fit refuses
+    labels beyond {0, 1}. ``penalty`` times the sum of squared weights, each on
+    the scale of its feature's standard deviation, is added to the mean
+    log-loss; it needs the "lbfgs" solver.
 
     The row checks and every iteration read the training rows, so the packed
     feature vectors and labels are persisted (memory, spilling to disk) for
@@ -90,6 +99,8 @@ def fit(
         raise ValueError("The feature list is empty; there is nothing to fit.")
     if solver not in ("newton", "lbfgs"):
         raise ValueError(f"Unknown solver '{solver}'; use 'newton' or 'lbfgs'.")
+    if penalty and solver != "lbfgs":
+        raise ValueError("A penalty needs solver='lbfgs'.")
     if solver == "newton" and len(spec.features) > NEWTON_FEATURES:
         raise ValueError(f"{len(spec.features)} features are too many for solver='newton' "
                          f"(at most {NEWTON_FEATURES}); pass solver='lbfgs'.")
@@ -100,13 +111,16 @@ def fit(
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     try:
-        return PipelineModel(stages=[packer, _regression(rows, spec, max_iter, tol, solver).fit(rows)])
+        return PipelineModel(stages=[
+            packer,
+            _regression(rows, spec, max_iter, tol, solver, family, penalty).fit(rows)])
     finally:
         rows.unpersist()
 
 
 def _regression(rows: DataFrame, spec: FeatureSpec, max_iter: int, tol: float,
-                solver: str) -> LogisticRegression | GeneralizedLinearRegression:
+                solver: str, family: str,
+                penalty: float) -> LogisticRegression | GeneralizedLinearRegression:
     """The estimator that suits the labels, once they are checked."""
     label = ref(spec.label_column)
     counts = rows.agg(
@@ -120,13 +134,19 @@ def _regression(rows: DataFrame, spec: FeatureSpec, max_iter: int, tol: float,
     if counts["nulls"] > 0:
         raise ValueError(f"The training label has {counts['nulls']} null values.")
     binary = counts["low"] >= 0 and counts["high"] <= 1
-    if counts["low"] == counts["high"] or not binary or solver == "lbfgs":
+    if family == "binomial" and not binary:
+        raise ValueError("A binomial fit takes the labels 0 and 1; "
+                         f"these go from {counts['low']} to {counts['high']}.")
+    if (counts["low"] == counts["high"] or not binary or solver == "lbfgs"
+            or family == "multinomial"):
         return LogisticRegression(
             featuresCol=VECTOR_COLUMN,
             labelCol=spec.label_column,
             probabilityCol=PROBABILITY_COLUMN,
             maxIter=max_iter,
-            family="auto" if binary else "multinomial",
+            tol=min(tol, 1e-6),
+            regParam=2 * penalty,
+            family=family if binary else "multinomial",
         )
     return GeneralizedLinearRegression(
         family="binomial",
@@ -141,6 +161,19 @@ def _regression(rows: DataFrame, spec: FeatureSpec, max_iter: int, tol: float,
     )
 
 
+def boosted_trees(training_features: DataFrame, spec: FeatureSpec, trees: int = 30,
+                  depth: int = 5, seed: int = 7) -> PipelineModel:
+    """Gradient-boosted trees on the same features, for labels 0 and 1.
+
+    Trees find thresholds and combinations of features that a linear model
+    lacks. Each level of a tree is one pass that sums histograms of the features.
+    """
+    return Pipeline(stages=[assembler(spec), GBTClassifier(
+        featuresCol=VECTOR_COLUMN, labelCol=spec.label_column, maxIter=trees, maxDepth=depth,
+        stepSize=0.2, subsamplingRate=0.8, seed=seed,
+    )]).fit(training_features)
+
+
 def score(
     model: PipelineModel,
     features: DataFrame,
@@ -149,16 +182,31 @@ def score(
     output_probability: str = "fraud_probability",
 ) -> DataFrame:
     """One row per input row: the id under ``output_id`` and P(class 1)."""
-    scored = model.transform(features)
-    probability = F.col(PROBABILITY_COLUMN)
-    if isinstance(regression_stage(model), LogisticRegressionModel):
-        probability = F.get(vector_to_array(probability), 1)
-    return scored.select(
+    return model.transform(features).select(
         ref(spec.id_column).alias(output_id),
-        probability.cast("double").alias(output_probability),
+        fraud_probability(model).alias(output_probability),
     )
 
 
+def class_probabilities(model: PipelineModel, features: DataFrame, spec: FeatureSpec,
+                        names: Sequence[str]) -> DataFrame:
+    """The id and the probability of each class 0, 1, ... under ``names``.
+
+    A class beyond those of the training labels has probability 0.
+    """
+    classes = vector_to_array(F.col(PROBABILITY_COLUMN))
+    return model.transform(features).select(ref(spec.id_column), *[
+        F.coalesce(F.get(classes, i), F.lit(0.0)).alias(name) for i, name in enumerate(names)])
+
+
+def fraud_probability(model: PipelineModel) -> Column:
+    """P(class 1) in the output of ``model.transform``."""
+    probability = F.col(PROBABILITY_COLUMN)
+    if not isinstance(model.stages[-1], GeneralizedLinearRegressionModel):
+        probability = F.get(vector_to_array(probability), 1)
+    return probability.cast("double")
+
+
 def regression_stage(
     model: PipelineModel,
 ) -> GeneralizedLinearRegressionModel | LogisticRegressionModel:

@@ -28,8 +28,10 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from riskline.functions.columns import ref
 from riskline.operators.contracts import ID_COLUMN, PROBABILITY_COLUMN, output_projection
 from riskline.operators.enrich import enrich
 from riskline.operators.features import LABEL_COLUMN, FeatureSpec, align, training_table
@@ -75,6 +77,10 @@ class Layout:
     def predictions(self) -> str:
         return self._at("artifacts", "predictions")
 
+    @property
+    def unidentified(self) -> str:
+        return self._at("artifacts", "predictions_without_id")
+
     @property
     def published(self) -> str:
         return self._at("final", "scored_transactions")
@@ -89,7 +95,9 @@ class Options:
     """Keys and names of a run.
 
     Columns in ``unfilled`` keep their gaps in the cleaned tables; columns in
-    ``not_features`` stay out of the feature list. ``solver`` is that of the fit.
+    ``not_features`` stay out of the feature list. ``solver`` and ``family`` are
+    those of the fit. With the label in ``unfilled``, rows without one are not
+    fitted; with the key in it, predictions without one are stored apart.
     """
 
     key: str = ID_COLUMN
@@ -98,6 +106,7 @@ class Options:
     unfilled: tuple[str, ...] = ()
     not_features: tuple[str, ...] = ()
     solver: str = "newton"
+    family: str = "auto"
 
 
 def _write_progress(spark: SparkSession, layout: Layout, done: list[str]) -> None:
@@ -145,11 +154,17 @@ def feature_layer(spark: SparkSession, layout: Layout, options: Options = Option
     return spec
 
 
+def _fitted(training: DataFrame, spec: FeatureSpec, options: Options) -> PipelineModel:
+    if options.label in options.unfilled:
+        training = training.where(ref(options.label).isNotNull())
+    return fit(training, spec, max_iter=options.max_iter, solver=options.solver,
+               family=options.family)
+
+
 def train_model(spark: SparkSession, layout: Layout, options: Options = Options()):
     """Fit on the stored training features and store the model; returns model and manifest."""
     spec = load_manifest(spark, layout.manifest)
-    model = fit(scan_table(spark, layout.gold("train")), spec, max_iter=options.max_iter,
-                solver=options.solver)
+    model = _fitted(scan_table(spark, layout.gold("train")), spec, options)
     save_model(model, layout.model)
     return model, spec
 
@@ -160,8 +175,13 @@ def scoring_layer(spark: SparkSession, layout: Layout, options: Options = Option
     replace_table(predictions, layout.predictions)
 
 
-def publish_layer(spark: SparkSession, layout: Layout) -> int:
-    return publish(scan_table(spark, layout.predictions), layout.published)
+def publish_layer(spark: SparkSession, layout: Layout, options: Options = Options()) -> int:
+    predictions = scan_table(spark, layout.predictions)
+    if options.key in options.unfilled:
+        has_id = ref(ID_COLUMN).isNotNull()
+        replace_table(predictions.where(~has_id), layout.unidentified)
+        predictions = predictions.where(has_id)
+    return publish(predictions, layout.published)
 
 
 def run_layers(
@@ -193,7 +213,7 @@ def run_layers(
         elif layer == "scoring":
             scoring_layer(spark, layout, options)
         else:
-            publish_layer(spark, layout)
+            publish_layer(spark, layout, options)
         done.append(layer)
         _write_progress(spark, layout, done)
 
@@ -228,7 +248,7 @@ def score_tables(
     train = cleaned_split(txn_train, ident_train, options)
     scoring = cleaned_split(txn_score, ident_score, options)
     spec = FeatureSpec.infer(train, options.key, options.label, options.not_features)
-    model = fit(training_table(train, spec), spec, max_iter=options.max_iter, solver=options.solver)
+    model = _fitted(training_table(train, spec), spec, options)
     predictions = score(model, align(scoring, spec), spec)
     return output_projection(predictions, ID_COLUMN, PROBABILITY_COLUMN)
 

@@ -23,6 +23,7 @@ from riskline.operators.features import (
     training_table,
 )
 from riskline.operators.fill import numeric_gap_counts
+from riskline.operators.history import card_history
 from riskline.operators.profiling import (
     duplicate_ids_after_join,
     fanout,
@@ -32,8 +33,9 @@ from riskline.operators.profiling import (
     type_drift,
 )
 from riskline.operators.rawlines import ragged_line_counts
+from riskline.operators.versions import resolve_versions
 from riskline.plans.layers import SPLITS, cleaned_split
-from riskline.sources.tables import read_folder_table
+from riskline.sources.tables import read_folder_table, storage_root
 
 KEY = "transaction_id"
 
@@ -57,6 +59,59 @@ def enrich_and_fill_score(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned_split(raw(spark, folder, "txn_score"), raw(spark, folder, "ident_score"))
 
 
+def card_history_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Each transaction with its card's earlier payments, over both splits together."""
+    columns = ["transaction_id", "card1", "transaction_dt", "transaction_amt"]
+    both = raw(spark, folder, "txn_train").select(F.lit("train").alias("split"), *columns).union(
+        raw(spark, folder, "txn_score").select(F.lit("score"), *columns))
+    return both.join(card_history(both), ["card1", "transaction_dt"], "left").select(
+        "split", "transaction_id", "card1", "transaction_dt", "count_24h", "amount_24h",
+        "seconds_since_last")
+
+
+CARD_HISTORY_SQL = """
+    WITH payments AS (
+        SELECT 'train' AS split, transaction_id, card1, transaction_dt, transaction_amt FROM txn_train
+        UNION ALL
+        SELECT 'score', transaction_id, card1, transaction_dt, transaction_amt FROM txn_score)
+    SELECT split, transaction_id, card1, transaction_dt,
+           count(*) OVER day AS count_24h,
+           coalesce(sum(CASE WHEN isfinite(transaction_amt) THEN transaction_amt ELSE 0 END) OVER day,
+                    0) AS amount_24h,
+           transaction_dt - max(transaction_dt) OVER (
+               PARTITION BY card1 ORDER BY transaction_dt
+               RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seconds_since_last
+    FROM payments
+    WINDOW day AS (PARTITION BY card1 ORDER BY transaction_dt
+                   RANGE BETWEEN 86400 PRECEDING AND 1 PRECEDING)
+"""
+
+
+def resolve_repeated_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """The current version of every transaction id, and how many rows it supersedes."""
+    root = storage_root(spark, "versions")
+    train, score = [
+        resolve_versions(raw(spark, folder, f"txn_{split}"), f"{root}/{split}").select(
+            F.lit(split).alias("split"), KEY, "received_at", "transaction_amt", "superseded")
+        for split in SPLITS]
+    return train.union(score)
+
+
+RESOLVED_TRANSACTIONS_SQL = """
+    WITH payments AS (
+        SELECT 'train' AS split, transaction_id, received_at, transaction_amt FROM txn_train
+        UNION ALL
+        SELECT 'score', transaction_id, received_at, transaction_amt FROM txn_score),
+    ranked AS (
+        SELECT *, count(*) OVER id - 1 AS superseded,
+               row_number() OVER (PARTITION BY split, transaction_id
+                                  ORDER BY received_at DESC, transaction_amt DESC) AS place
+        FROM payments WHERE transaction_id IS NOT NULL
+        WINDOW id AS (PARTITION BY split, transaction_id))
+    SELECT split, transaction_id, received_at, transaction_amt, superseded FROM ranked WHERE place = 1
+"""
+
+
 def training_spec(spark: SparkSession, folder: str) -> FeatureSpec:
     return FeatureSpec.infer(enrich_and_fill_train(spark, folder))
 

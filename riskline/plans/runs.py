@@ -9,23 +9,29 @@ because the DataFrames they return read those stored tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from riskline.operators.features import FeatureSpec, training_table
-from riskline.operators.model import coefficients, feature_arrays, fit
+from riskline.operators.categories import fit_categories, with_categories
+from riskline.operators.contracts import ID_COLUMN
+from riskline.operators.evaluation import feature_drift, ranking_quality
+from riskline.operators.features import LABEL_COLUMN, FeatureSpec, training_table
+from riskline.operators.model import (
+    boosted_trees, coefficients, feature_arrays, fit, fraud_probability, score)
 from riskline.plans.layers import (
     RAW_TABLES,
     Layout,
+    Options,
     resume,
     run_layers,
     score_tables,
     score_with_stored_model,
     shape_rows,
 )
-from riskline.plans.reports import enrich_and_fill_train, raw
+from riskline.plans.reports import enrich_and_fill_score, enrich_and_fill_train, raw
 from riskline.sources.manifest import load_manifest, save_manifest
 from riskline.sources.models import save_model
-from riskline.sources.tables import scan_table, storage_root
+from riskline.sources.tables import scan_table, storage_root, stored
 
 
 def raw_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -95,6 +101,22 @@ def layer_shape_report(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(shape_rows(spark, layout), LAYER_SHAPE_SCHEMA)
 
 
+#: Columns that hold codes, not amounts.
+CODE_COLUMNS = ("card1", "card2", "card3", "card5", "addr1", "addr2")
+
+
+def score_with_excluded_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """A full run that leaves id and label unfilled and codes out of the features.
+
+    Training rows without a label are not fitted; scoring rows without an id
+    are stored apart. Returns the published table.
+    """
+    layout = new_layout(spark, "excluded-columns")
+    run_layers(spark, raw_tables(spark, folder), layout, options=Options(
+        unfilled=(ID_COLUMN, LABEL_COLUMN), not_features=CODE_COLUMNS))
+    return scan_table(spark, layout.published)
+
+
 MANIFEST_ROWS_SCHEMA = StructType([
     StructField("position", IntegerType(), False),
     StructField("feature", StringType(), False),
@@ -109,9 +131,9 @@ def feature_manifest(spark: SparkSession, folder: str) -> DataFrame:
     layout = new_layout(spark, "manifest")
     spec = FeatureSpec.infer(enrich_and_fill_train(spark, folder))
     save_manifest(spark, spec, layout.manifest)
-    stored = load_manifest(spark, layout.manifest)
-    rows = [(i, name, stored.id_column, stored.label_column, stored.feature_count)
-            for i, name in enumerate(stored.features)]
+    manifest = load_manifest(spark, layout.manifest)
+    rows = [(i, name, manifest.id_column, manifest.label_column, manifest.feature_count)
+            for i, name in enumerate(manifest.features)]
     return spark.createDataFrame(rows, MANIFEST_ROWS_SCHEMA)
 
 
@@ -132,6 +154,68 @@ def logistic_fit_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     return coefficients(spark, model, spec)
 
 
+def feature_tables(spark: SparkSession, folder: str,
+                   purpose: str) -> tuple[DataFrame, DataFrame, FeatureSpec]:
+    """Training and scoring features as the feature layer stores them, and their manifest."""
+    layout = new_layout(spark, purpose)
+    run_layers(spark, raw_tables(spark, folder), layout, stop="features")
+    return (scan_table(spark, layout.gold("train")), scan_table(spark, layout.gold("score")),
+            load_manifest(spark, layout.manifest))
+
+
+def feature_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each feature of the scoring rows has moved from the training rows."""
+    return feature_drift(*feature_tables(spark, folder, "feature-drift")).select(
+        "position", "feature", "train_zero_share", "score_zero_share", "distance")
+
+
+#: Transactions before this many seconds are fitted, later ones test the fit: 150 days.
+TEST_FROM = 150 * 86_400
+
+
+def evaluate_fraud_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Ranking quality of a model on the rows it was fitted on and on later ones."""
+    train = stored(training_features(spark, folder), "evaluated-features")
+    spec = FeatureSpec.infer(train)
+    is_test = F.col("transaction_dt") >= TEST_FROM
+    model = fit(train.where(~is_test), spec)
+    scored = model.transform(train).select(
+        F.when(is_test, "test").otherwise("fit").alias("part"),
+        F.col(LABEL_COLUMN).alias("label"), fraud_probability(model).alias("probability"))
+    return ranking_quality(scored)
+
+
+#: Weight of the squared weights in fits on category values.
+CATEGORY_PENALTY = 0.05
+
+
+def score_with_category_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Fraud probabilities from numeric features and every value of cards and text columns."""
+    train = enrich_and_fill_train(spark, folder)
+    categories = ["card1", *[f.name for f in train.schema.fields
+                             if isinstance(f.dataType, StringType)]]
+    spec = FeatureSpec.infer(train, exclude=["card1"])
+    layout = new_layout(spark, "category-features")
+    model = fit_categories(stored(with_categories(train, spec, categories), "category-rows"),
+                           spec, categories, CATEGORY_PENALTY)
+    save_model(model, layout.model)
+    return score(model, with_categories(enrich_and_fill_score(spark, folder), spec, categories),
+                 spec)
+
+
+def train_boosted_trees(spark: SparkSession, folder: str) -> DataFrame:
+    """Fraud probabilities of new transactions from boosted trees, which are stored."""
+    train, scoring, spec = feature_tables(spark, folder, "boosted-trees")
+    model = boosted_trees(train, spec)
+    save_model(model, new_layout(spark, "boosted-trees").model)
+    return score(model, scoring, spec)
+
+
+def training_features(spark: SparkSession, folder: str) -> DataFrame:
+    train = enrich_and_fill_train(spark, folder)
+    return training_table(train, FeatureSpec.infer(train))
+
+
 
 # DuckDB SQL stating what two of the runs return, over the raw tables
 # registered as views under their names. Used by the tests as oracles.

@@ -3,13 +3,15 @@
 ``scan_csv`` reads a file (or a folder of part files) with a header row.
 With no schema, types are inferred from every value of the file: integers
 within 32 bits are ``int`` ('007' reads as 7), within 64 bits ``bigint``,
-longer integers ``decimal(n,0)``, other numbers ``double``, true/false
+longer integers ``decimal(n,0)``, other numbers ``double`` (NaN and Infinity
+too), dates ``date``, dates with a time ``timestamp``, true/false
 ``boolean``, anything else and all-empty columns ``string``. Short rows are
 padded with nulls, fields beyond the header are dropped and empty lines
 are skipped. Extra reader options pass through.
 
-Inference costs one pass over the file and the write a second; the row
-count is read from the written files' footers, not counted separately. With a
+Inference costs one pass over the file, one more if any column looks like
+doubles, and the write another; the row count is read from the written files'
+footers, not counted separately. With a
 declared schema there is a single pass.
 
 Reads use RFC 4180 quoting (a doubled quote inside a quoted field is one
@@ -23,10 +25,9 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    DatetimeType,
     DecimalType,
     DoubleType,
     IntegerType,
@@ -40,19 +41,20 @@ from riskline.functions.columns import ref
 from riskline.sources.tables import replace_table
 
 
+#: Full dates only; Spark's own reading also takes '2026-01' and '08:30' for dates and times.
+DATES = {"dateFormat": "yyyy-MM-dd",
+         "timestampFormat": "yyyy-MM-dd[ ]['T']HH:mm[:ss][.SSSSSS][XXX]"}
 RFC4180 = {"quote": '"', "escape": '"', "mode": "PERMISSIVE", "enforceSchema": "true"}
 
 
 def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None,
              **options: str) -> DataFrame:
     """Read delimited text with a header row; a missing path raises ``FileNotFoundError``."""
-    reader = spark.read.options(**{"header": True, **RFC4180, **options})
+    options = {"header": True, **RFC4180, **DATES, **options}
+    reader = spark.read.options(**options)
     try:
         if schema is None:
-            inferred = reader.option("inferSchema", True).csv(path).schema
-            schema = StructType([
-                StructField(f.name, StringType() if isinstance(f.dataType, DatetimeType)
-                            else f.dataType) for f in inferred.fields])
+            schema = _without_codes(reader, reader.options(inferSchema=True).csv(path).schema, path)
         return reader.schema(schema).csv(path)
     except AnalysisException as error:
         if (error.getCondition() or "") == "PATH_NOT_FOUND" or "does not exist" in str(error):
@@ -60,6 +62,19 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None,
         raise
 
 
+def _without_codes(reader: DataFrameReader, inferred: StructType, path: str) -> StructType:
+    """``inferred`` with text for columns of codes such as '12d', which also parse as doubles."""
+    doubles = [i for i, f in enumerate(inferred.fields) if isinstance(f.dataType, DoubleType)]
+    if not doubles:
+        return inferred
+    text = reader.schema(StructType([StructField(f"c{i}", StringType())
+                                     for i in range(len(inferred.fields))])).csv(path)
+    codes = text.agg(*[F.bool_or(F.col(f"c{i}").rlike(r"[0-9.][dDfF]\s*$")).alias(f"c{i}")
+                       for i in doubles]).first().asDict()
+    return StructType([StructField(f.name, StringType()) if codes.get(f"c{i}") else f
+                       for i, f in enumerate(inferred.fields)])
+
+
 @dataclass(frozen=True)
 class IngestResult:
     name: str

@@ -72,3 +72,14 @@ def storage_root(spark: SparkSession, purpose: str) -> str:
                 "Set spark.checkpoint.dir to a shared folder; stored layers go under it.")
         base = tempfile.mkdtemp(prefix="riskline-")
     return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to a fresh folder under :func:`storage_root` and read back.
+
+    This cuts lineage: a lost executor costs a reread and not a recomputation,
+    and a step that several later steps read from runs once.
+    """
+    path = storage_root(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -13,6 +13,7 @@ from pyspark.sql.types import (
     BooleanType,
     DateType,
     DecimalType,
+    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -20,20 +21,14 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from riskline.functions.columns import (
-    bad_probability,
-    lenient_double,
-    non_finite_text,
-    numeric_feature,
-    ref,
-    zero_default,
-)
+from riskline.functions import sql
+from riskline.functions.columns import bad_probability, ref
 from riskline.operators.fill import fill_numeric, numeric_gap_counts
 
 
 def test_lenient_double_reads_text_and_gives_null_for_no_number(spark):
     df = spark.createDataFrame([("1.5",), ("n/a",), (None,), ("",), (" 7 ",)], "s string")
-    out = [r[0] for r in df.select(lenient_double(F.col("s"), StringType())).collect()]
+    out = [r[0] for r in df.selectExpr(sql.lenient_double("s", StringType())).collect()]
     assert out == [1.5, None, None, None, 7.0]
 
 
@@ -41,15 +36,15 @@ def test_feature_of_text_and_dates_never_fails(spark):
     df = spark.createDataFrame(
         [("1.5", datetime.date(2020, 1, 1)), ("n/a", None), (None, datetime.date(2021, 1, 1))],
         StructType([StructField("s", StringType()), StructField("d", DateType())]))
-    rows = df.select(numeric_feature(F.col("s"), StringType()).alias("s"),
-                     numeric_feature(F.col("d"), DateType()).alias("d")).collect()
+    rows = df.selectExpr(sql.numeric_feature("s", StringType()) + " AS s",
+                         sql.numeric_feature("d", DateType()) + " AS d").collect()
     assert [r.s for r in rows] == [1.5, 0.0, 0.0]
     assert [r.d for r in rows] == [0.0, 0.0, 0.0]
 
 
-def test_zero_default_keeps_nan_and_infinity(spark):
+def test_feature_keeps_nan_and_infinity(spark):
     df = spark.createDataFrame([(None,), (float("nan"),), (float("inf"),)], "x double")
-    out = [r[0] for r in df.select(zero_default(F.col("x"))).collect()]
+    out = [r[0] for r in df.selectExpr(sql.numeric_feature("x", DoubleType())).collect()]
     assert out[0] == 0.0 and math.isnan(out[1]) and out[2] == float("inf")
 
 
@@ -104,7 +99,7 @@ def test_bad_probability_rule(spark):
 def test_non_finite_text(spark):
     df = spark.createDataFrame([(1.0,), (float("nan"),), (float("inf"),), (float("-inf"),)],
                                "x double")
-    assert [r[0] for r in df.select(non_finite_text(F.col("x"))).collect()] == [
+    assert [r[0] for r in df.selectExpr(sql.non_finite_text("x")).collect()] == [
         None, "NaN", "Infinity", "-Infinity"]
 
 

@@ -28,6 +28,9 @@ CASES = {
     "cast_failure_report": (reports.cast_failure_report, reports.CAST_FAILURE_SQL),
     "non_finite_feature_rows": (reports.non_finite_feature_rows,
                                 reports.NON_FINITE_FEATURE_ROWS_SQL),
+    "card_history_features": (reports.card_history_features, reports.CARD_HISTORY_SQL),
+    "resolve_repeated_transactions": (reports.resolve_repeated_transactions,
+                                      reports.RESOLVED_TRANSACTIONS_SQL),
     "feature_manifest": (runs.feature_manifest, runs.FEATURE_MANIFEST_SQL),
     "layer_shape_report": (runs.layer_shape_report, runs.LAYER_SHAPE_SQL),
 }
