@@ -14,7 +14,7 @@ same arguments.
 stores every layer under ``--out`` and publishes the scored table to
 ``<out>/final/scored_transactions``; ``resume`` restarts a stopped run at its
 first unfinished layer; ``score`` computes the scores in one session and
-checks and publishes them at ``--to``, storing no layer.
+checks and publishes them at ``--to``, storing no layer but the scores.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from pyspark.sql import SparkSession
 from riskline.operators.publish import publish
 from riskline.plans.layers import LAYERS, RAW_TABLES, Layout, resume, run_layers, score_tables
 from riskline.sources.csv import scan_csv
-from riskline.sources.tables import read_folder_table
+from riskline.sources.tables import read_folder_table, stored
 
 
 def raw_inputs(spark: SparkSession, folder: str, fmt: str) -> dict:
@@ -65,8 +65,9 @@ def main(argv: list[str] | None = None) -> int:
         resume(spark, raw, Layout(args.out))
         print(f"published {Layout(args.out).published}")
     else:
-        rows = publish(score_tables(raw["txn_train"], raw["ident_train"],
-                                    raw["txn_score"], raw["ident_score"]), args.to)
+        scores = stored(score_tables(raw["txn_train"], raw["ident_train"],
+                                     raw["txn_score"], raw["ident_score"]), "scores")
+        rows = publish(scores, args.to)
         print(f"published {rows} rows to {args.to}")
     return 0
 

@@ -2,7 +2,10 @@
 
 ``publish`` checks the contract before anything is written: the column
 check needs no job, the row rules share one aggregate pass, and only then
-is the table replaced. A failed check leaves an earlier table untouched.
+is the table replaced. A failed check leaves an earlier table untouched, and so
+does a write that fails: rows go into one constant partition, whose old files
+Spark removes only when the new ones are complete. :func:`read_published` leaves
+that partition's column out.
 The checked rows and the written rows are the same when the input is a
 stored table or a deterministic plan over one, which is how the layers call
 it.
@@ -38,6 +41,7 @@ from riskline.operators.contracts import (
 )
 from riskline.sources.tables import replace_table, scan_table
 
+SLOT_COLUMN = "slot"
 BUCKET_COLUMN = "id_bucket"
 DEFAULT_BUCKETS = 64
 
@@ -53,7 +57,11 @@ def publish(df: DataFrame, path: str, id_column: str = ID_COLUMN,
     enforce_columns(df, id_column, probability_column)
     out = output_projection(df, id_column, probability_column)
     checked = enforce(out, id_column, probability_column)
-    replace_table(out, path)
+    if checked.row_count:
+        (out.withColumn(SLOT_COLUMN, F.lit("current")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(SLOT_COLUMN).parquet(path))
+    else:  # no rows, no partition: an empty file carries the schema
+        replace_table(out, path)
     return checked.row_count
 
 

@@ -37,7 +37,7 @@ from riskline.operators.enrich import enrich
 from riskline.operators.features import LABEL_COLUMN, FeatureSpec, align, training_table
 from riskline.operators.fill import fill_numeric
 from riskline.operators.model import fit, score
-from riskline.operators.publish import publish
+from riskline.operators.publish import publish, read_published
 from riskline.sources.manifest import load_manifest, save_manifest
 from riskline.sources.models import load_model, save_model
 from riskline.sources.tables import replace_table, scan_table
@@ -229,7 +229,7 @@ def resume(spark: SparkSession, raw: Mapping[str, DataFrame] | None, layout: Lay
     next_layer = next((layer for layer in LAYERS if layer not in done), None)
     if next_layer is not None:
         run_layers(spark, raw, layout, start=next_layer, options=options)
-    return scan_table(spark, layout.published)
+    return read_published(spark, layout.published)
 
 
 def score_tables(
@@ -270,7 +270,7 @@ def shape_rows(spark: SparkSession, layout: Layout) -> list[tuple]:
         df = scan_table(spark, layout.gold(split))
         rows.append(("gold", f"{split}_features", df.count(), len(df.columns),
                      spec.feature_count))
-    df = scan_table(spark, layout.published)
+    df = read_published(spark, layout.published)
     rows.append(("final", "scored_transactions", df.count(), len(df.columns), None))
     return rows
 

@@ -18,6 +18,7 @@ from riskline.operators.evaluation import feature_drift, ranking_quality
 from riskline.operators.features import LABEL_COLUMN, FeatureSpec, training_table
 from riskline.operators.model import (
     boosted_trees, coefficients, feature_arrays, fit, fraud_probability, score)
+from riskline.operators.publish import read_published
 from riskline.plans.layers import (
     RAW_TABLES,
     Layout,
@@ -53,7 +54,7 @@ def score_transactions_end_to_end(spark: SparkSession, folder: str) -> DataFrame
     """Every layer stored, from the raw tables to the published scored table."""
     layout = new_layout(spark, "end-to-end")
     run_layers(spark, raw_tables(spark, folder), layout)
-    return scan_table(spark, layout.published)
+    return read_published(spark, layout.published)
 
 
 def train_and_score(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,7 +68,7 @@ def checked_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Predictions checked against the output contract, then published; the published rows."""
     layout = new_layout(spark, "checked-publish")
     run_layers(spark, raw_tables(spark, folder), layout, stop="publish")
-    return scan_table(spark, layout.published)
+    return read_published(spark, layout.published)
 
 
 def score_with_saved_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,7 +115,7 @@ def score_with_excluded_columns(spark: SparkSession, folder: str) -> DataFrame:
     layout = new_layout(spark, "excluded-columns")
     run_layers(spark, raw_tables(spark, folder), layout, options=Options(
         unfilled=(ID_COLUMN, LABEL_COLUMN), not_features=CODE_COLUMNS))
-    return scan_table(spark, layout.published)
+    return read_published(spark, layout.published)
 
 
 MANIFEST_ROWS_SCHEMA = StructType([

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from types import SimpleNamespace
 
 import pandas as pd
 import pytest
@@ -23,7 +24,6 @@ from riskline.operators.publish import (
     read_published,
     upsert,
 )
-from riskline.sources.tables import scan_table
 
 SCHEMA = "transaction_id bigint, fraud_probability double"
 
@@ -72,13 +72,13 @@ def test_rejected_publish_keeps_the_previous_table(spark, scratch):
     bad = spark.createDataFrame([(None, 0.2), (3, 0.4)], SCHEMA)
     with pytest.raises(ContractError, match="1"):
         publish(bad, target)
-    assert sorted(tuple(r) for r in scan_table(spark, target).collect()) == [(1, 0.2), (2, 0.9)]
+    assert sorted(tuple(r) for r in read_published(spark, target).collect()) == [(1, 0.2), (2, 0.9)]
 
 
 def test_publish_drops_extra_columns_and_casts_probability(spark, scratch):
     df = spark.createDataFrame([(1, 0.25, "x")], "transaction_id bigint, fraud_probability float, note string")
     publish(df, f"{scratch}/p")
-    out = scan_table(spark, f"{scratch}/p")
+    out = read_published(spark, f"{scratch}/p")
     assert out.columns == ["transaction_id", "fraud_probability"]
     assert out.schema["fraud_probability"].dataType.simpleString() == "double"
 
@@ -127,3 +127,34 @@ def test_upsert_leaves_other_id_ranges_and_empty_merges_alone(spark, scratch):
     after = set(spark.read.parquet(target).inputFiles())
     assert len(before - after) == 1 and len(after - before) == 2
     assert read_published(spark, target).count() == 101
+
+
+def test_failed_write_keeps_the_previous_table(spark, scratch):
+    target = f"{scratch}/published"
+    publish(spark.createDataFrame([(1, 0.2)], SCHEMA), target)
+    source = f"{scratch}/source"
+    spark.range(4000).selectExpr("id AS transaction_id", "0.5D AS fraud_probability").repartition(
+        8).write.parquet(source)
+
+    def write_fails(frame, *_):
+        # Made up for the test: the last rows fail while the others are written.
+        return spark.read.parquet(source).selectExpr(
+            "IF(transaction_id = 3999, raise_error('lost'), transaction_id) AS transaction_id",
+            "fraud_probability")
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("riskline.operators.publish.output_projection", write_fails)
+        patch.setattr("riskline.operators.publish.enforce",
+                      lambda *_: SimpleNamespace(row_count=4000))
+        with pytest.raises(Exception, match="lost"):
+            publish(spark.read.parquet(source), target)
+    assert [tuple(r) for r in read_published(spark, target).collect()] == [(1, 0.2)]
+
+
+def test_empty_publish_replaces_the_table_and_can_be_replaced(spark, scratch):
+    target = f"{scratch}/published"
+    some = spark.createDataFrame([(1, 0.2)], SCHEMA)
+    for rows, count in ((some, 1), (some.limit(0), 0), (some, 1), (some, 1)):
+        assert publish(rows, target) == count
+        out = read_published(spark, target)
+        assert out.count() == count and out.columns == ["transaction_id", "fraud_probability"]

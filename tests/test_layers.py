@@ -7,6 +7,7 @@ import pytest
 
 from riskline.operators.features import FeatureSpec, align, training_table
 from riskline.operators.profiling import fanout
+from riskline.operators.publish import read_published
 from riskline.plans.layers import (
     LAYERS,
     RAW_TABLES,
@@ -18,7 +19,7 @@ from riskline.plans.layers import (
     score_tables,
     shape_rows,
 )
-from riskline.sources.tables import read_folder_table, scan_table
+from riskline.sources.tables import read_folder_table
 
 from exact_fit import newton_fit
 
@@ -39,7 +40,7 @@ def full_run(spark, tiny, tmp_path_factory):
 
 
 def test_full_run_publishes_one_row_per_enriched_scoring_row(spark, tiny, full_run):
-    published = scan_table(spark, full_run.published)
+    published = read_published(spark, full_run.published)
     facts, side = read_folder_table(spark, tiny, "txn_score"), read_folder_table(spark, tiny, "ident_score")
     assert published.count() == fanout(facts, side, "transaction_id").first().joined_rows
     assert published.columns == ["transaction_id", "fraud_probability"]
@@ -48,9 +49,9 @@ def test_full_run_publishes_one_row_per_enriched_scoring_row(spark, tiny, full_r
 
 
 def test_rerun_replaces_every_layer(spark, tiny, full_run):
-    first = sorted_rows(scan_table(spark, full_run.published))
+    first = sorted_rows(read_published(spark, full_run.published))
     run_layers(spark, raw_tables(spark, tiny), full_run)
-    assert sorted_rows(scan_table(spark, full_run.published)) == first
+    assert sorted_rows(read_published(spark, full_run.published)) == first
 
 
 @pytest.mark.parametrize("stop", ["ingest", "clean", "features", "scoring"])
@@ -60,7 +61,7 @@ def test_resume_after_any_layer_reaches_the_same_table(spark, tiny, full_run, st
     run_layers(spark, tables, layout, stop=stop)
     assert completed_layers(spark, layout) == list(LAYERS[:LAYERS.index(stop) + 1])
     resumed = sorted_rows(resume(spark, None, layout))
-    expected = sorted_rows(scan_table(spark, full_run.published))
+    expected = sorted_rows(read_published(spark, full_run.published))
     assert [r[0] for r in resumed] == [r[0] for r in expected]
     assert np.allclose([r[1] for r in resumed], [r[1] for r in expected], rtol=1e-9, atol=0)
 
@@ -80,7 +81,7 @@ def test_layer_shapes_follow_the_rules(spark, tiny, full_run):
 def test_one_session_flow_equals_stored_flow(spark, tiny, full_run):
     t = raw_tables(spark, tiny)
     direct = sorted_rows(score_tables(t["txn_train"], t["ident_train"], t["txn_score"], t["ident_score"]))
-    stored = sorted_rows(scan_table(spark, full_run.published))
+    stored = sorted_rows(read_published(spark, full_run.published))
     assert [r[0] for r in direct] == [r[0] for r in stored]
     assert np.allclose([r[1] for r in direct], [r[1] for r in stored], rtol=1e-9)
 

@@ -134,10 +134,16 @@ def test_declared_schema_keeps_row_when_a_field_is_no_value(spark, scratch):
     assert rows[7].memo == "memo" and first.file_name == "feed_score.csv"
 
 
-def test_inferred_read_keeps_quoted_text_and_leaves_times_as_text(spark, scratch):
-    # Made-up lines: a doubled quote before a comma, a date and a time.
+def test_inferred_read_keeps_quoted_text_codes_and_partial_dates(spark, scratch):
+    # Made-up lines: a doubled quote before a comma, dates, a month, a time of day, codes.
     with open(f"{scratch}/a.csv", "w") as file:
-        file.write('a,b,c,d\n1,"a ""b"", c",2024-01-02,2024-01-02 03:04:05\n')
+        file.write('a,b,c,d,e,f,g,h\n'
+                   '1,"a ""b"", c",2024-01-02,2024-01-02 03:04:05,2024-01,08:30,12d,NaN\n'
+                   '2,x,,2024-01-02 03:04:05,2024-02,09:30,7,1.5\n')
     df = scan_csv(spark, f"{scratch}/a.csv")
-    assert [t for _, t in df.dtypes] == ["int", "string", "string", "string"]
-    assert tuple(df.first()) == (1, 'a "b", c', "2024-01-02", "2024-01-02 03:04:05")
+    assert [t for _, t in df.dtypes] == [
+        "int", "string", "date", "timestamp", "string", "string", "string", "double"]
+    row = df.orderBy("a").first()
+    assert (row.b, row.e, row.f, row.g) == ('a "b", c', "2024-01", "08:30", "12d")
+    assert df.selectExpr("CAST(c AS STRING)", "CAST(d AS STRING)").first() == (
+        "2024-01-02", "2024-01-02 03:04:05")

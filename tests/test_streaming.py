@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pathlib
+
 import pytest
 
 from riskline.operators.contracts import audit
@@ -9,6 +11,7 @@ from riskline.operators.features import FeatureSpec, align, training_table
 from riskline.operators.model import fit, score
 from riskline.plans.layers import cleaned_split
 from riskline.streaming.audit import read_counts, running_counts, start_contract_audit
+from riskline.streaming.ingest import start_feed_ingest
 from riskline.streaming.scoring import (
     checked_appender,
     read_appended,
@@ -99,3 +102,26 @@ def test_running_counts_equal_batch_audit_across_restarts(spark, scratch):
 def test_running_counts_need_the_columns(spark):
     with pytest.raises(ValueError, match="fraud_probability"):
         running_counts(spark.createDataFrame([(1,)], "transaction_id bigint"))
+
+
+def test_landed_feed_files_are_stored_once_across_restarts(spark, scratch):
+    # Made-up feed lines: a doubled quote, a short line, text for a number, a repeated line.
+    landing, target = f"{scratch}/landing", f"{scratch}/ingested"
+
+    def land(name, text):
+        folder = pathlib.Path(landing, f"file_name={name}")
+        folder.mkdir(parents=True)
+        folder.joinpath("part-0.csv").write_text(text)
+
+    def run():
+        start_feed_ingest(spark, landing, target, f"{scratch}/checkpoint").awaitTermination()
+        return sorted(((r.file_name, r.transaction_id, r.is_fraud, r.transaction_dt, r.transaction_amt,
+                        r.product_cd) for r in spark.read.parquet(target).collect()), key=repr)
+
+    land("a_train.csv", "id,label,dt,amt,cd\n007,1,5,n/a,\"x \"\"y\"\", z\"\n\n8,0\n8,0\n")
+    first = [("a_train.csv", 7, 1, 5, None, 'x "y", z')] + 2 * [("a_train.csv", 8, 0, None, None, None)]
+    assert run() == first
+    land("b_score.csv", "id,dt,amt,cd\n9,6,1.5, W\n")
+    second = first + [("b_score.csv", 9, None, 6, 1.5, " W")]
+    assert run() == second
+    assert run() == second
