@@ -66,7 +66,8 @@ def fixed_spans(text: str) -> list[tuple[int, int, int]]:
     found = [(start, 0, end) for start, end in _emails(text)]
     if _DIGIT.search(text):
         found += [(m.start(), 1, m.end()) for m in _IP.finditer(text)
-                  if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+                  if all(len(p) < 4 and int(p or 0) < 256
+                         for p in (part.lstrip("0") for part in m[0].split(".")))]
         for m in _CARD.finditer(text):
             if m.end() - m.start() >= 12:
                 digits = m[0].replace(" ", "").replace("-", "")

@@ -35,6 +35,7 @@ def test_fixed_formats():
     assert [(KINDS[kind], text[start:end]) for start, kind, end in fixed_spans(text)] == [
         ("email", "a.b@c.de"), ("ip", "10.0.0.255"), ("phone", "+44 (20) 7946-0958")]
     assert [k for _, k, _ in fixed_spans("card: 4111 1111 1111 1111.")] == [2]
+    assert fixed_spans("0" * 5000 + ".1.1.1") == [(0, 1, 5006)]  # longer than int() reads
 
 
 def test_contexts_of_known_identifiers_find_new_ones(spark):
