@@ -1,12 +1,10 @@
 """Format conversations for training on replies: one example for each assistant turn.
 
 An example is the conversation up to and including one assistant turn; all
-turns before it are context and only that reply is trainable. Examples of a
-conversation are prefixes of the same text, so the text is stored once, a
-segment for each turn, and an assistant segment is an example that ends with
-it: its context is every character before ``loss_start``. The output thus grows
-with the turns and not with their square. ``example_texts`` writes the
-examples out in full.
+turns before it are context and only that reply is trainable. Formatting has
+two steps: ``prefix_examples`` writes each turn once, as a segment, and
+``example_texts`` joins the segments up to each reply, so every example holds
+its whole context.
 
 A turn reads ``<turn ROLE>``, newline, text, newline, ``</turn>``, newline.
 ``&``, ``<`` and ``>`` inside texts and roles are escaped, so no text can open
@@ -15,17 +13,11 @@ or close a turn, and unescaping gives the text back.
 
 from __future__ import annotations
 
-import hashlib
-import re
-from collections.abc import Iterable, Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ESCAPES = [("&", "&amp;"), ("<", "&lt;"), (">", "&gt;")]
 TRAINABLE = "assistant"
-_SEGMENT = re.compile(r"<turn ([^<>]*)>\n([^<>]*)\n</turn>\n")
 
 
 def escaped(text: Column) -> Column:
@@ -43,6 +35,12 @@ def unescaped(text: str) -> str:
     return text
 
 
+def _unescaped(text: Column) -> Column:
+    for plain, safe in reversed(ESCAPES):
+        text = F.replace(text, F.lit(safe), F.lit(plain))
+    return text
+
+
 def prefix_examples(conversations: DataFrame) -> DataFrame:
     """``conv_id``, ``turn``, ``segment``, ``start``, ``loss_start`` and ``loss_end`` of each turn.
 
@@ -66,59 +64,51 @@ def prefix_examples(conversations: DataFrame) -> DataFrame:
         (loss + F.length("body")).alias("loss_end"))
 
 
-def example_texts(examples: DataFrame) -> DataFrame:
-    """Every example in full: ``conv_id``, ``turn``, ``text``, ``loss_start``, ``loss_end``.
+def formatted_texts(examples: DataFrame) -> DataFrame:
+    """``conv_id``, ``turn``, ``text``, ``loss_start``, ``loss_end`` and ``whole`` of each example.
 
-    This repeats each context for every later reply, as a trainer without
-    access to shared prefixes needs.
+    Where turns follow the last reply, or none is a reply, one more row has the
+    conversation's whole text and a null loss. ``whole`` marks the row of each
+    conversation that holds all its turns.
     """
-    so_far = Window.partitionBy("conv_id").orderBy("start").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    return examples.withColumn(
-        "text", F.array_join(F.collect_list("segment").over(so_far), "")
-    ).where("loss_start IS NOT NULL").select("conv_id", "turn", "text", "loss_start", "loss_end")
+    turns = Window.partitionBy("conv_id").orderBy("start")
+    so_far = turns.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return examples.select(
+        "conv_id", "turn", "loss_start", "loss_end",
+        F.lead("start").over(turns).isNull().alias("whole"),
+        F.collect_list("segment").over(so_far).alias("segments"),
+    ).where("loss_start IS NOT NULL OR whole").select(
+        "conv_id", "turn", F.array_join("segments", "").alias("text"), "loss_start", "loss_end",
+        "whole")
+
+
+def example_texts(examples: DataFrame) -> DataFrame:
+    """Every example in full: ``conv_id``, ``turn``, ``text``, ``loss_start``, ``loss_end``."""
+    return formatted_texts(examples).where("loss_start IS NOT NULL").drop("whole")
 
 
-def conversation_digests(examples: DataFrame) -> DataFrame:
-    """Read formatted conversations back and digest their turns and trainable texts.
+def conversation_digests(texts: DataFrame) -> DataFrame:
+    """Read ``formatted_texts`` back and digest each conversation's turns and trainable texts.
 
-    Segments stream by in order, so a conversation of any length takes no more
-    memory than a turn.
+    Replies are cut from their own examples. ``formatted_chars`` counts all
+    texts of the conversation, each with its whole context.
     """
-    return (
-        examples.repartition("conv_id").sortWithinPartitions("conv_id", "start")
-        .mapInArrow(_digests, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, "
-                              "loss_sha256 string, formatted_chars long"))
-
-
-def _digests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
-    current: list | None = None
-
-    def finished(rows: list[list]) -> pa.RecordBatch:
-        columns = [[row[0], row[1], row[2].hexdigest(), row[3], row[4].hexdigest(), row[5]]
-                   for row in rows]
-        types = [pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
-        return pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(zip(*columns), types)], names)
-
-    for batch in batches:
-        done = []
-        for row in batch.to_pylist():
-            if current is None or row["conv_id"] != current[0]:
-                if current:
-                    done.append(current)
-                current = [row["conv_id"], 0, hashlib.sha256(), 0, hashlib.sha256(), 0]
-            role, text = map(unescaped, _SEGMENT.fullmatch(row["segment"]).groups())
-            current[1] += 1
-            current[2].update(f"{role}\n{text}\n".encode())
-            current[5] += len(row["segment"])
-            if row["loss_start"] is not None:
-                reply = unescaped(row["segment"][row["loss_start"] - row["start"]:
-                                                 row["loss_end"] - row["start"]])
-                current[3] += len(reply)
-                current[4].update(reply.encode())
-        if done:
-            yield finished(done)
-    if current:
-        yield finished([current])
+    said = F.col("text")
+    for template, plain in [("\n</turn>\n", "\n"), ("<turn ", ""), (">\n", "\n")]:
+        said = F.replace(said, F.lit(template), F.lit(plain))
+    opened = F.length("text") - F.length(F.replace("text", F.lit("<turn "), F.lit("")))
+    reply = _unescaped(F.substring("text", F.col("loss_start") + 1,
+                                   F.col("loss_end") - F.col("loss_start")))
+    read = texts.select(
+        "conv_id", F.length("text").alias("chars"),
+        F.when(F.col("whole"), (opened / len("<turn ")).cast("long")).alias("n_turns"),
+        F.when(F.col("whole"), F.sha2(_unescaped(said), 256)).alias("turns_sha256"),
+        F.when(F.col("loss_start").isNotNull(), F.struct("loss_start", reply.alias("reply")))
+        .alias("loss"))
+    replies = F.array_join(F.array_sort(F.collect_list("loss"))["reply"], "")
+    return read.groupBy("conv_id").agg(
+        F.max("n_turns").alias("n_turns"), F.max("turns_sha256").alias("turns_sha256"),
+        replies.alias("replies"), F.sum("chars").alias("formatted_chars"),
+    ).select("conv_id", "n_turns", "turns_sha256",
+             F.length("replies").cast("long").alias("loss_chars"),
+             F.sha2("replies", 256).alias("loss_sha256"), "formatted_chars")

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 from pyspark.sql import functions as F
 
-from riskline.llm.chat import conversation_digests, example_texts, prefix_examples, unescaped
+from riskline.llm.chat import (
+    conversation_digests, example_texts, formatted_texts, prefix_examples, unescaped)
 from riskline.llm.nearest import nearest_products
 from riskline.llm.personal_data import KINDS, fixed_spans, personal_data
 from riskline.llm.top_k import top_products
@@ -23,10 +26,13 @@ def test_each_reply_is_an_example_with_all_before_it(spark):
     assert [unescaped(r["text"][r["loss_start"]:r["loss_end"]]) for r in full] == ["yes & no", "bye"]
     assert full[1]["text"].startswith(full[0]["text"])
     assert full[0]["text"].count("<turn ") == 2
-    read = {r["conv_id"]: r for r in conversation_digests(examples).collect()}
+    read = {r["conv_id"]: r for r in conversation_digests(formatted_texts(examples)).collect()}
     assert [read[i]["n_turns"] for i in (1, 2, None)] == [4, 1, 1]
     assert [read[i]["loss_chars"] for i in (1, 2, None)] == [11, 0, 0]
-    assert read[1]["formatted_chars"] == len(full[1]["text"])
+    assert read[1]["formatted_chars"] == len(full[0]["text"]) + len(full[1]["text"])
+    turns = "".join(f"{role or ''}\n{text or ''}\n" for conv, _, role, text in said if conv == 1)
+    assert read[1]["turns_sha256"] == hashlib.sha256(turns.encode()).hexdigest()
+    assert read[1]["loss_sha256"] == hashlib.sha256(b"yes & nobye").hexdigest()
 
 
 def test_fixed_formats():
