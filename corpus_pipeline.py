@@ -3,7 +3,7 @@
 Five stages turn the table ``documents`` into token pieces. Each works on all
 that the stage before kept, and is stored before the next one starts, so a
 failed run loses one stage at most. All stages but the last return the
-columns of their input.
+columns of their input; the source mix adds ``copy``, the number of each copy.
 """
 
 from __future__ import annotations
@@ -45,8 +45,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id`` and the ``pieces`` of its text under merge dropout."""
-    return encode(docs, load_vocabulary(), seed=1)
+    """``doc_id`` and the ``pieces`` of its text under merge dropout, other ones for each copy."""
+    return encode(docs, load_vocabulary(), seed=1, copy_column="copy")
 
 
 STAGES = [

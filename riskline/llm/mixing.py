@@ -165,9 +165,10 @@ def copies(sizes: DataFrame, targets: DataFrame, seed: int = 17) -> DataFrame:
         "id", "source", "size", "source_size", "target", "copies")
 
 
-def repeated(documents: DataFrame, plan: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """``documents`` with each row as often as ``plan`` has copies of its id."""
+def repeated(documents: DataFrame, plan: DataFrame, id_column: str = "doc_id",
+             copy_column: str = "copy") -> DataFrame:
+    """``documents`` with each row as often as ``plan`` has copies of its id, numbered from 1."""
     times = plan.groupBy(F.col("id").alias("__id")).agg(F.max("copies").alias("__copies"))
     return (documents.join(times.where("__copies > 0"), F.col(id_column).eqNullSafe(F.col("__id")))
             .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies"))))
-            .select(*[F.col(f"`{c}`") for c in documents.columns]))
+            .select(*[F.col(f"`{c}`") for c in documents.columns], F.col("__copy").alias(copy_column)))

@@ -4,12 +4,15 @@ A byte-pair vocabulary merges the best-scored neighbouring pieces of a text
 until none can merge. Each candidate merge waits on an agenda; with dropout a
 share of them is skipped when its turn comes, so one text has many
 segmentations. Whether a merge is skipped is a keyed hash of the seed, the
-word's variant, its place and the merged piece. The same seed always gives
+document, its copy, the word's place in it, and the merge's place and piece. So
+every occurrence of a word is varied on its own; the same seed always gives
 the same pieces, and another seed other ones.
 
 No piece of the vocabulary has a space after another character, so words are
 merged on their own, each with the spaces before it. A block of text merges
-its distinct words together, one merge of every word at a time, in NumPy;
+its distinct words without dropout first. An occurrence that skips none of its
+word's merges has the same pieces; all others are merged again with their own
+skips. Words are merged together, one merge of every word at a time, in NumPy;
 words longer than ``LONG`` use the agenda directly.
 
 Decoding gives back every text exactly. Characters outside the vocabulary
@@ -34,8 +37,6 @@ from riskline.llm.words import blocks, mix, powers, text_array
 SPACE = "▁"
 MODEL = "piece_bpe_32k.model"
 DROPOUT = 0.1
-#: Segmentations that one word can have under a seed.
-VARIANTS = 4
 LONG = 60
 _NONE = np.int64(1) << 62
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -83,16 +84,20 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
 
 
 def encode(documents: DataFrame, vocabulary: Vocabulary, seed: int = 0, dropout: float = DROPOUT,
-           id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+           id_column: str = "doc_id", text_column: str = "text",
+           copy_column: str | None = None) -> DataFrame:
     """``id_column`` and ``pieces array<int>`` of every row.
 
     A null text has null pieces, an empty text none. The id only varies the
-    segmentation, so null and repeated ids are fine; equal rows get equal
-    pieces. Only the two named columns are read.
+    segmentation, so null and repeated ids are fine. ``copy_column`` numbers
+    the copies of a document, which then differ in their pieces; without it
+    equal rows get equal pieces. Only the named columns are read.
     """
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
     texts = documents.select(F.col(id_column).cast("long").alias("id"),
-                             F.col(text_column).alias("text"))
+                             F.col(text_column).alias("text"),
+                             (F.col(copy_column) if copy_column else F.lit(0)).cast("long")
+                             .alias("copy"))
     return texts.mapInArrow(lambda batches: _encode(batches, shared.value, seed, dropout),
                             "id long, pieces array<int>").withColumnRenamed("id", id_column)
 
@@ -109,15 +114,17 @@ def _encode(batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary, seed: int
             dropout: float) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches, "text"):
         texts = block.column("text")
-        ids = block.column("id").fill_null(0).to_numpy()
-        pieces, ends = encode_texts(texts.fill_null("").to_pylist(), ids, vocabulary, seed, dropout)
+        ids, copies = (block.column(c).fill_null(0).to_numpy() for c in ("id", "copy"))
+        pieces, ends = encode_texts(texts.fill_null("").to_pylist(), ids, vocabulary, seed, dropout,
+                                    copies)
         lists = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()),
                                          pa.array(pieces, pa.int32()), mask=texts.is_null())
         yield pa.RecordBatch.from_arrays([block.column("id"), lists], ["id", "pieces"])
 
 
 def encode_texts(texts: list[str], ids: np.ndarray, vocabulary: Vocabulary, seed: int = 0,
-                 dropout: float = DROPOUT) -> tuple[np.ndarray, np.ndarray]:
+                 dropout: float = DROPOUT,
+                 copies: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Pieces of all texts, one after another, and where each text's pieces end."""
     sizes = np.array([len(t) + 1 if t else 0 for t in texts])
     ends = np.cumsum(sizes)
@@ -133,17 +140,32 @@ def encode_texts(texts: list[str], ids: np.ndarray, vocabulary: Vocabulary, seed
     hashes = np.add.reduceat((codes + np.uint64(1)) * powers(_BASE, len(codes)), starts)
     inverse = np.uint64(pow(int(_BASE), -1, 1 << 64))
     hashes = mix(hashes * powers(inverse, len(codes))[starts])
-    document = np.searchsorted(ends, starts, "right")
-    variant = mix(ids[document].astype(np.uint64) + mix(np.arange(len(starts), dtype=np.uint64)
-                  - np.searchsorted(starts, ends - sizes)[document].astype(np.uint64)), seed)
-    variant = variant % np.uint64(VARIANTS) if dropout else variant * np.uint64(0)
-    keys, once, word = np.unique(hashes + variant * _BASE, return_index=True, return_inverse=True)
-    keys = mix(keys, seed)
-
-    own = lengths[once]
-    places = np.repeat(starts[once] - np.cumsum(own) + own, own) + np.arange(own.sum())
-    pieces, counts = _merge_words(vocabulary.characters[codes[places]], own, keys, vocabulary,
-                                  dropout)
+    _, once, word = np.unique(hashes, return_index=True, return_inverse=True)
+
+    def merged(at: np.ndarray, keys: np.ndarray,
+               share: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``_merge_words`` of the words at these places of ``starts``."""
+        own = lengths[at]
+        places = np.repeat(starts[at] - np.cumsum(own) + own, own) + np.arange(own.sum())
+        return _merge_words(vocabulary.characters[codes[places]], own, keys, vocabulary, share)
+
+    if dropout:
+        document = np.searchsorted(ends, starts, "right")
+        place = np.arange(len(starts)) - np.searchsorted(starts, ends - sizes)[document]
+        rows = mix(ids.astype(np.uint64))
+        if copies is not None:
+            rows = mix(rows + copies.astype(np.uint64))
+        keys = mix(rows[document] + place.astype(np.uint64), seed)
+        once = once[lengths[once] <= LONG]
+        shared = np.full(word.max() + 1, -1)
+        shared[word[once]] = np.arange(len(once))
+        word = shared[word]
+    pieces, counts, merges = merged(once, np.zeros(len(once), np.uint64), 0)
+    if dropout:
+        again = np.flatnonzero(_varied(word, keys, merges, len(once), dropout))
+        more, more_counts, _ = merged(again, keys[again], dropout)
+        word[again] = len(once) + np.arange(len(again))
+        pieces, counts = np.append(pieces, more), np.append(counts, more_counts)
     begins = np.cumsum(counts) - counts
     counts = counts[word]
     total = np.cumsum(counts)
@@ -180,9 +202,30 @@ def _skipped(keys: np.ndarray, place: np.ndarray, piece: np.ndarray, dropout: fl
     return (drawn >> np.uint64(11)) < np.uint64(dropout * (1 << 53))
 
 
+def _varied(word: np.ndarray, keys: np.ndarray, merges: np.ndarray, words: int,
+            dropout: float) -> np.ndarray:
+    """Which occurrences skip a merge of their word, or have no word merged in advance (-1)."""
+    of, place, piece = merges[:, np.argsort(merges[0], kind="stable")]
+    sizes = np.append(np.bincount(of, minlength=words), 0)
+    begins = np.cumsum(sizes) - sizes
+    counts = sizes[word]
+    occurrence = np.repeat(np.arange(len(word)), counts)
+    at = np.arange(len(occurrence)) + np.repeat(begins[word] - np.cumsum(counts) + counts, counts)
+    varied = word < 0
+    varied[occurrence[_skipped(keys[occurrence], place[at], piece[at], dropout)]] = True
+    return varied
+
+
 def _merge_words(symbols: np.ndarray, lengths: np.ndarray, keys: np.ndarray,
-                 vocabulary: Vocabulary, dropout: float) -> tuple[np.ndarray, np.ndarray]:
-    """Final pieces of every word, and how many each has."""
+                 vocabulary: Vocabulary,
+                 dropout: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Final pieces of every word, how many each has, and the merges of the short words.
+
+    A merge is a column of word, place and merged piece.
+    """
+    merges = [np.zeros((3, 0), np.int64)]
+    if not len(symbols):
+        return symbols, np.zeros(len(lengths), np.int64), merges[0]
     word = np.repeat(np.arange(len(lengths)), lengths)
     place = np.arange(len(symbols)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
     done: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
@@ -215,6 +258,7 @@ def _merge_words(symbols: np.ndarray, lengths: np.ndarray, keys: np.ndarray,
             done.append((word[~open_], place[~open_], symbols[~open_]))
         chosen = (agenda == np.repeat(best, sizes)) & open_
         symbols[chosen] = by_rank[agenda[chosen] >> 26]
+        merges.append(np.stack([word[chosen], place[chosen], symbols[chosen]]))
         gone = np.zeros(len(symbols), bool)
         gone[1:] = chosen[:-1]
         stay = open_ & ~gone
@@ -226,7 +270,7 @@ def _merge_words(symbols: np.ndarray, lengths: np.ndarray, keys: np.ndarray,
             agenda[new] = candidates(new)
     word, place, symbols = (np.concatenate(x) for x in zip(*done))
     order = np.argsort((word << 32) + place)
-    return symbols[order], np.bincount(word, minlength=len(lengths))
+    return symbols[order], np.bincount(word, minlength=len(lengths)), np.hstack(merges)
 
 
 def merge_by_agenda(symbols: np.ndarray, key: np.uint64, vocabulary: Vocabulary,

@@ -42,6 +42,20 @@ def test_dropout_varies_pieces_by_seed_and_agrees_with_the_agenda(vocabulary, mo
     assert first == cut(texts, vocabulary, seed=1, dropout=0.3)
 
 
+def test_every_occurrence_and_copy_of_a_word_is_varied_on_its_own(spark, vocabulary):
+    # Made up: one word in the same place of many documents, and many times in one.
+    rows = [(i, 1, "international") for i in range(400)]
+    rows += [(-1, copy, "international " * 400) for copy in (1, 2, 3)]
+    documents = spark.createDataFrame(rows, "doc_id long, copy long, text string").coalesce(1)
+    found = pieces.encode(documents, vocabulary, dropout=0.3, copy_column="copy").collect()
+    assert len({tuple(r["pieces"]) for r in found if r["doc_id"] >= 0}) > 20
+    copies = [r["pieces"] for r in found if r["doc_id"] < 0]
+    assert copies[0] != copies[1] != copies[2] != copies[0]
+    text = "".join(vocabulary.data[vocabulary.offsets[p]:vocabulary.offsets[p + 1]].tobytes().decode()
+                   + "|" for p in copies[0])
+    assert len(set(text.replace("| ", "\n").split("\n"))) > 20
+
+
 def test_every_text_comes_back(spark, vocabulary):
     rows = [(i, text) for i, text in enumerate([*ODD_TEXTS, None])] + [(None, "no id"), (1, " ")]
     documents = spark.createDataFrame(rows, "doc_id long, text string")
@@ -92,4 +106,5 @@ def test_sources_meet_their_targets(spark):
     assert ((by_source["taken"] - by_source["target"]).abs() <= 90).all()
     again = copies(sizes, source_targets(cyclic_weights(sizes, [5, 2, 1]))).toPandas()
     assert sorted(map(str, again.values.tolist())) == sorted(map(str, found.values.tolist()))
-    assert repeated(documents, plan).count() == found["copies"].sum()
+    mixed = repeated(documents, plan)
+    assert mixed.count() == mixed.distinct().count() == found["copies"].sum()
