@@ -4,8 +4,9 @@ Fixed formats (mail addresses, IP addresses, payment cards, phone numbers) are
 precise but miss identifiers of unknown form. Their contexts, the two words
 before them, become lexical patterns. Patterns and the instances they
 introduce form a graph: a pattern is trusted as far as its instances are
-known, an instance as far as its patterns are trusted. After a few rounds,
-words with digits that follow a trusted pattern are identifiers too.
+known, an instance as far as its patterns are trusted. Words with digits that
+follow a trusted pattern are identifiers too, and introduce further patterns,
+until no new pattern has enough trusted instances.
 
 Texts are searched in one pass. Only the mentions found travel on; the graph
 holds each pattern with each instance once, and is summed before it is shuffled.
@@ -26,7 +27,7 @@ from riskline.llm.words import blocks
 KINDS = ("email", "ip", "card", "phone")
 LEARNED = "identifier"
 ROUNDS = 3
-#: Known instances that a trusted pattern needs, and its least trust.
+#: Trusted instances that a pattern needs, and the least trust of patterns and instances.
 SUPPORT = 5
 TRUST = 0.8
 SHORTEST, LONGEST = 6, 64
@@ -109,25 +110,41 @@ def _context(text: str, start: int) -> str | None:
 
 
 def trusted_patterns(mentions: DataFrame, rounds: int = ROUNDS) -> DataFrame:
-    """``pattern`` of every context that mostly introduces known identifiers.
+    """``pattern`` of every context that mostly introduces trusted identifiers.
 
     Trust of a pattern is the mean trust of its distinct instances, one
     unknown instance added; an instance of a fixed format is known, another
     has the trust of its best pattern. A pattern counts from ``SUPPORT``
-    distinct known instances on.
+    distinct trusted instances on, whether known or found by other patterns.
+    Its trust is settled ``rounds`` rounds later, as patterns would otherwise
+    go on raising their own unknown instances. The search ends when all are.
     """
     edges = stored(mentions.where("pattern IS NOT NULL").groupBy("pattern", "instance").agg(
         F.max(F.col("kind") < len(KINDS)).alias("known")), "pattern-graph")
-    seeded = edges.groupBy("pattern").agg(F.count_if("known").alias("seeds")).where(
-        F.col("seeds") >= SUPPORT).select("pattern")
-    graph = stored(edges.join(seeded, "pattern"), "seeded-graph")
-    trust = graph.select("instance", F.col("known").cast("double").alias("trust")).groupBy(
-        "instance").agg(F.max("trust").alias("trust"))
-    for _ in range(rounds):
-        patterns = stored(graph.join(trust, "instance").groupBy("pattern").agg(
-            (F.sum("trust") / (F.count("*") + 1)).alias("score")), "pattern-trust")
-        trust = graph.join(patterns, "pattern").groupBy("instance").agg(
-            F.max(F.when(F.col("known"), 1.0).otherwise(F.col("score"))).alias("trust"))
+    known = edges.groupBy("instance").agg(F.max("known").alias("known")).where("known")
+    edges = stored(edges.drop("known").join(known, "instance", "left").select(
+        "pattern", "instance", F.coalesce("known", F.lit(False)).alias("known")), "known-graph")
+    totals = stored(edges.groupBy("pattern").agg(
+        F.count_if("known").alias("seeds"), F.count("*").alias("total")), "pattern-totals")
+    unknown = edges.where(~F.col("known")).select("pattern", "instance")
+    patterns = stored(totals.where(F.col("seeds") >= SUPPORT).select(
+        "pattern", (F.col("seeds") / (F.col("total") + 1)).alias("score"), F.lit(1).alias("age")),
+        "pattern-trust")
+    while patterns.where(F.col("age") < rounds).head(1):
+        trust = unknown.join(patterns, "pattern").groupBy("instance").agg(
+            F.max("score").alias("trust"))
+        gained = unknown.join(trust, "instance").groupBy("pattern").agg(
+            F.sum("trust").alias("gain"), F.count_if(F.col("trust") >= TRUST).alias("found"))
+        settled = F.col("age") >= rounds
+        patterns = stored(
+            totals.join(gained, "pattern", "left").join(patterns, "pattern", "left")
+            .where(F.col("age").isNotNull()
+                   | (F.col("seeds") + F.coalesce("found", F.lit(0)) >= SUPPORT))
+            .select("pattern", F.when(settled, F.col("score")).otherwise(
+                (F.col("seeds") + F.coalesce("gain", F.lit(0.0))) / (F.col("total") + 1))
+                .alias("score"),
+                F.when(settled, F.col("age")).otherwise(F.coalesce("age", F.lit(0)) + 1)
+                .alias("age")), "pattern-trust")
     return patterns.where(F.col("score") >= TRUST).select("pattern")
 
 

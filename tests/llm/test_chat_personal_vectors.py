@@ -55,6 +55,18 @@ def test_contexts_of_known_identifiers_find_new_ones(spark):
     assert all(not found[i]["spans"] and not found[i]["learned"] for i in (101, 102, 103, None))
 
 
+def test_found_identifiers_introduce_further_patterns(spark):
+    # Made up: each context shares identifiers with the next one.
+    contexts = ["write to", "customer number", "account reference", "policy holder"]
+    rows = [f"please write to user{i}@example.com today" for i in range(900)]
+    for at, shared in enumerate((240, 60, 15)):
+        rows += [f"the {c} id-{at}{i:04} today" for c in contexts[at:at + 2] for i in range(shared)]
+    rows += ["the badge of id-999999 today", "some other id-999999 today"]
+    found = personal_data(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string"))
+    learned = {r["doc_id"] for r in found.where("size(learned) > 0").collect()}
+    assert learned == set(range(900, len(rows) - 2))
+
+
 def vectors(spark):
     """Random vectors, many copies of one, and rows that take no part."""
     draw = np.random.default_rng(3)
