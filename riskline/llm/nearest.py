@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from riskline.llm.groups import in_groups, whole_groups
 from riskline.llm.storage import stored
-from riskline.llm.vectors import matrix, ranked
+from riskline.llm.vectors import equal_lengths, matrix, ranked
 from riskline.llm.words import mix
 
 TABLES = 4
@@ -43,34 +43,34 @@ def nearest_products(vectors: DataFrame, is_query: Column, count: int = 20, widt
                      probes: int = PROBES) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's nearest found.
 
-    ``vectors`` has ``id`` and ``vector``, of one length and finite; zero
-    vectors take no part. Every row is a candidate but those with the query's
-    own id. Ties go to the smaller id.
+    ``vectors`` has ``id`` and a finite ``vector``; zero vectors take no part.
+    Every row with a vector as long as the query's is a candidate but those with
+    the query's own id. Ties go to the smaller id.
     """
     vectors = stored(vectors.where(F.exists("vector", lambda x: x != 0)), "vectors")
-    largest = vectors.agg(F.max(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))).first()
-    norm = float(np.sqrt(largest[0] or 1.0))
+    length = F.size("vector")
+    norms = {size: float(np.sqrt(largest)) for size, largest in vectors.groupBy(length).agg(
+        F.max(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))).collect()}
     queries = vectors.where(is_query)
     cells = "bucket long, id long, vector array<double>"
-    members = vectors.mapInArrow(lambda b: _cells(b, norm, width, 1, False), cells)
-    visits = queries.mapInArrow(lambda b: _cells(b, norm, width, probes, True), cells)
+    members = vectors.mapInArrow(lambda b: _cells(b, norms, width, 1, False), cells)
+    visits = queries.mapInArrow(lambda b: _cells(b, norms, width, probes, True), cells)
     found = stored(_search(members, visits, count).dropDuplicates(["query_id", "vec_id"]), "found")
     enough = found.groupBy("query_id").count().where(F.col("count") >= count)
     short = queries.join(enough, F.col("id") == F.col("query_id"), "left_anti")
-    everywhere = F.lit(0).cast("long").alias("bucket")
+    everywhere = length.cast("long").alias("bucket")
     rest = _search(vectors.select(everywhere, "id", "vector"),
                    short.select(everywhere, "id", "vector"), count)
     return ranked(found.unionByName(rest).dropDuplicates(["query_id", "vec_id"]), count)
 
 
-def _cells(batches: Iterable[pa.RecordBatch], norm: float, width: float, probes: int,
+def _cells(batches: Iterable[pa.RecordBatch], norms: dict[int, float], width: float, probes: int,
            queries: bool) -> Iterator[pa.RecordBatch]:
     """Each vector once for each table and cell that it lies in or visits."""
     steps = np.array(list(itertools.product((-2, -1, 0, 1, 2), repeat=HASHES)))
-    for batch in batches:
-        if not batch.num_rows:
-            continue
+    for batch in equal_lengths(batches):
         rows = matrix(batch.column("vector"))
+        norm = norms[rows.shape[1]]
         lengths = np.linalg.norm(rows, axis=1)
         if queries:
             lifted = np.column_stack([rows / lengths[:, None], np.zeros(len(rows))])
@@ -86,7 +86,7 @@ def _cells(batches: Iterable[pa.RecordBatch], norm: float, width: float, probes:
             gap = np.where(steps > 0, steps - inside, np.where(steps < 0, inside - steps - 1, 0))
             order = np.argsort((gap ** 2).sum(2), axis=1, kind="stable")[:, :probes]
             visited = cell[:, None] + (steps[order] if queries else 0)
-            bucket = np.full(visited.shape[:2], table, np.uint64)
+            bucket = np.full(visited.shape[:2], table + TABLES * rows.shape[1], np.uint64)
             for i in range(HASHES):
                 bucket = mix(bucket ^ visited[:, :, i].astype(np.uint64), i)
             at = np.repeat(np.arange(len(rows)), bucket.shape[1])
@@ -118,14 +118,15 @@ def _search(members: DataFrame, visits: DataFrame, count: int) -> DataFrame:
 
 def _best(batches: Iterable[pa.RecordBatch], count: int) -> Iterator[pa.RecordBatch]:
     for table, ends in whole_groups(batches):
-        ids = table.column("id").to_numpy()
+        every_id = table.column("id").to_numpy()
         query = table.column("query").to_numpy()
-        rows = matrix(table.column("vector").combine_chunks())
-        for start, end in zip(np.append(0, ends[:-1]), ends):
-            asks = start + np.flatnonzero(query[start:end])
-            held = start + np.flatnonzero(~query[start:end])
+        vectors = table.column("vector").combine_chunks()
+        for start, end in zip(np.append(0, ends[:-1]).tolist(), ends.tolist()):
+            asks = np.flatnonzero(query[start:end])
+            held = np.flatnonzero(~query[start:end])
             if not len(asks) or not len(held):
                 continue
+            ids, rows = every_id[start:end], matrix(vectors.slice(start, end - start))
             near = rows[asks] @ rows[held].T
             near[ids[asks][:, None] == ids[held]] = -np.inf
             take = min(count, len(held))

@@ -1,7 +1,7 @@
 """Exact top-k search by inner product, with a uniform threshold in three phases.
 
 Vectors are packed in blocks, and each block of queries meets each block of
-candidates in one task. A score is the sum of two partial scores, one for
+candidates of the same length in one task. A score is the sum of two partial scores, one for
 each half of the dimensions.
 
 1. Every block lists its best partial scores of both halves and resolves those
@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskline.llm.storage import stored
-from riskline.llm.vectors import matrix, ranked
+from riskline.llm.vectors import equal_lengths, matrix, ranked
 
 CANDIDATES = 2048
 QUERIES = 256
@@ -34,35 +34,38 @@ QUERIES = 256
 def top_products(vectors: DataFrame, is_query: Column, count: int = 20) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score double`` of each query's ``count`` best.
 
-    ``vectors`` has ``id`` and ``vector``, of one length and finite;
-    ``is_query`` picks the queries. Every row is a candidate but those with
-    the query's own id. Ties go to the smaller id. Integer components give
+    ``vectors`` has ``id`` and a finite ``vector``; ``is_query`` picks the
+    queries. Every row with a vector as long as the query's is a candidate but
+    those with the query's own id. Ties go to the smaller id. Integer components give
     exact scores below 2^53. Fewer candidates than ``count`` are all returned.
     """
     candidates = stored(_packed(vectors, CANDIDATES), "candidate-blocks")
     queries = stored(_packed(vectors.where(is_query), QUERIES).select(
         F.xxhash64("ids", "data").alias("group"), F.col("ids").alias("query_ids"),
-        F.col("data").alias("query_data")), "query-blocks")
-    lists = queries.crossJoin(candidates).mapInArrow(
+        F.col("data").alias("query_data"), F.col("length").alias("query_length")), "query-blocks")
+    # As a range, since an equality would send all blocks of a length to one task.
+    comparable = F.col("length").between(F.col("query_length"), F.col("query_length"))
+    lists = queries.join(candidates, comparable).mapInArrow(
         lambda batches: _local_lists(batches, count), "group long, best binary")
     cutoffs = lists.repartition("group").sortWithinPartitions("group").mapInArrow(
         lambda batches: _cutoffs(batches, count), "group long, cutoffs binary")
-    found = queries.join(cutoffs, "group").crossJoin(candidates).mapInArrow(
+    found = queries.join(cutoffs, "group").join(candidates, comparable).mapInArrow(
         lambda batches: _sufficient(batches, count), "query_id long, vec_id long, score double")
     return ranked(found, count)
 
 
 def _packed(vectors: DataFrame, rows: int) -> DataFrame:
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in equal_lengths(batches):
             for at in range(0, batch.num_rows, rows):
                 part = batch.slice(at, rows)
+                values = matrix(part.column("vector"))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([part.column("id").to_numpy().tobytes()], pa.binary()),
-                     pa.array([matrix(part.column("vector")).tobytes()], pa.binary())],
-                    ["ids", "data"])
+                     pa.array([values.tobytes()], pa.binary()),
+                     pa.array([values.shape[1]], pa.int32())], ["ids", "data", "length"])
 
-    return vectors.select("id", "vector").mapInArrow(pack, "ids binary, data binary")
+    return vectors.select("id", "vector").mapInArrow(pack, "ids binary, data binary, length int")
 
 
 def _halves(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,15 +15,21 @@ def finite_vectors(table: DataFrame, id_column: str = "vec_id",
                    vector_column: str = "embedding") -> DataFrame:
     """``id`` and ``vector array<double>`` of the rows that can be compared.
 
-    Left out are null ids, null and empty vectors, vectors that hold null or
-    non-finite components, and vectors shorter than the table's longest.
+    Left out are null ids, null and empty vectors, and vectors that hold null or
+    non-finite components. Searches compare vectors of equal length.
     """
     vector = F.transform(vector_column, lambda x: x.cast("double"))
-    rows = table.select(F.col(id_column).cast("long").alias("id"), vector.alias("vector")).where(
+    return table.select(F.col(id_column).cast("long").alias("id"), vector.alias("vector")).where(
         F.col("id").isNotNull() & (F.size("vector") > 0)
         & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
-    longest = rows.agg(F.max(F.size("vector"))).first()[0] or 0
-    return rows.where(F.size("vector") == longest)
+
+
+def equal_lengths(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of each batch, those with vectors of one length at a time."""
+    for batch in batches:
+        lengths = pc.list_value_length(batch.column("vector"))
+        for length in pc.unique(lengths):
+            yield batch.filter(pc.equal(lengths, length))
 
 
 def matrix(column: pa.Array) -> np.ndarray:

@@ -81,7 +81,7 @@ def vectors(spark):
 def test_searches_find_the_largest_products(spark):
     _, table = vectors(spark)
     known = {r["id"]: np.array(r["vector"]) for r in table.collect()}
-    assert len(known) == 400
+    assert len(known) == 401 and known.pop(904).tolist() == [1.0]
     expected = {q: sorted((-(known[q] * v).sum(), i) for i, v in known.items() if i != q)[:20]
                 for q in known if q % 20 == 0}
     whole = table.withColumn("vector", F.transform("vector", lambda x: F.floor(64 * x).cast("double")))
@@ -97,6 +97,15 @@ def test_searches_find_the_largest_products(spark):
     assert hits >= 0.9 * len(near)
 
 
+def test_vectors_of_every_length_are_searched(spark):
+    _, table = vectors(spark)
+    longer = table.where("id < 30").selectExpr("id + 1000 AS id", "concat(vector, vector) AS vector")
+    for search in (top_products, nearest_products):
+        found = search(table.unionByName(longer), F.col("id").isin(0, 1000)).collect()
+        assert sorted(r["query_id"] for r in found) == [0] * 20 + [1000] * 20
+        assert all((r["query_id"] < 1000) == (r["vec_id"] < 1000) for r in found)
+
+
 def test_small_and_empty_tables_return_all_candidates(spark):
     _, table = vectors(spark)
     few = table.where("id < 5")
