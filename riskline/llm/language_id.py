@@ -4,8 +4,8 @@ Training counts the letter trigrams of every labelled text by language. A
 document is then a mixture: each of its words comes from one language, with
 the probability that its trigrams have there. Expectation-maximisation
 estimates the share of each language. Sets of the leading languages compete
-by penalised likelihood, so a second language is only reported if its words
-need it. The prediction is the language with the largest share of the chosen
+by penalised likelihood, so a further language is only reported if its words
+need it. Sets grow until no larger one can win. The prediction is the language with the largest share of the chosen
 set.
 
 The model is ``BUCKETS`` floats for each language, whatever the corpus; it is
@@ -168,18 +168,26 @@ def infer(texts: list[str | None], model: LanguageModel) -> tuple[np.ndarray, np
     logs = np.add.reduceat(model.weights.T[grams], words).astype(np.float64)
     odds = np.exp(np.maximum(logs - logs.max(1, keepdims=True), -60))
     starts = np.searchsorted(document, found)
-    full, _ = _mixture(odds, starts, np.full((len(found), count), 1 / count), ROUNDS)
+    before, _ = _mixture(odds, starts, np.full((len(found), count), 1 / count), ROUNDS - 1)
+    full, fit_ = _mixture(odds, starts, before, 1)
     rank = np.argsort(np.argsort(-full, axis=1, kind="stable"), axis=1)
     sizes = np.diff(starts, append=len(document))
-    best, chosen = np.full(len(found), -np.inf), full
-    for languages in range(1, min(count, 4) + 1):
-        shares = np.where(rank < languages, full + 1e-9, 0)
-        shares, fit_ = _mixture(odds, starts, shares / shares.sum(1, keepdims=True),
-                                1 if languages == 1 else 3)
-        fit_ -= PENALTY * (languages - 1) * np.log2(sizes + 1)
-        better = fit_ > best
-        best = np.where(better, fit_, best)
-        chosen = np.where(better[:, None], shares, chosen)
+    # The likelihood is concave in the shares, so no mixture fits better than this.
+    most = fit_ + sizes * np.log((full / before).max(1))
+    best, chosen = np.full(len(found), -np.inf), full.copy()
+    for languages in range(1, count + 1):
+        penalty = PENALTY * (languages - 1) * np.log2(sizes + 1)
+        undecided = most - penalty > best
+        if not undecided.any():
+            break
+        at = np.flatnonzero(undecided)
+        shares = np.where(rank[at] < languages, full[at] + 1e-9, 0)
+        shares, fit_ = _mixture(odds[np.repeat(undecided, sizes)], np.cumsum(sizes[at]) - sizes[at],
+                                shares / shares.sum(1, keepdims=True), 1 if languages == 1 else 3)
+        fit_ -= penalty[at]
+        better = fit_ > best[at]
+        best[at[better]] = fit_[better]
+        chosen[at[better]] = shares[better]
     return found, chosen
 
 

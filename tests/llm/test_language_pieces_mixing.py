@@ -91,6 +91,17 @@ def test_mixed_and_unreadable_texts(spark):
     assert nothing.languages == [] and language_id.identified(labelled, nothing).count() == 4
 
 
+def test_a_text_can_mix_any_number_of_languages(spark):
+    # Made up: seven "languages" with letters of their own.
+    words = {a + b: f"{a}{b}{a}{b} {b}{a}{b}{a} " for a, b in zip("acegikm", "bdfhjln")}
+    model = language_id.fit(spark.createDataFrame(
+        [(name, text * 9) for name, text in words.items()], "lang string, text string"))
+    found, shares = language_id.infer(["".join(text * 15 for text in words.values()), "abab"], model)
+    assert found.tolist() == [0, 1]
+    assert shares[0] == pytest.approx([1 / 7] * 7, abs=0.01)
+    assert (shares[1] > 0).sum() == 1
+
+
 def test_sources_meet_their_targets(spark):
     rows = [(i, "word " * (1 + i * 7 % 90), ["big", "b", None][0 if i % 3 else i % 2 + 1])
             for i in range(3000)] + [(9000, None, "b"), (9001, "", "empty"), (None, "a b", "b")]
