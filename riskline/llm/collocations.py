@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 
 from riskline.llm.groups import whole_groups
 from riskline.llm.storage import stored
-from riskline.llm.words import Words, blocks, mix, split_words, text_array, text_buffer
+from riskline.llm.words import (
+    Words, blocks, mix, ranges, split_words, text_array, text_buffer)
 
 #: Words in the longest phrase.
 LONGEST = 5
@@ -53,12 +54,6 @@ _LOWERED[1:10] -= 1
 _LOWERED[0] = 32
 
 
-def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The places ``start .. start+size-1`` of each range, one after the other."""
-    offsets = np.cumsum(sizes) - sizes
-    return np.arange(sizes.sum()) + np.repeat(starts - offsets, sizes)
-
-
 def _pairs(block: pa.RecordBatch) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
     """Words of a block, what stands for each alone and with the next word, and where a piece goes on."""
     data, offsets = text_buffer(block.column("text"))
@@ -147,7 +142,7 @@ def _suffixes(batches: Iterable[pa.RecordBatch], common: np.ndarray) -> Iterator
         # All words in a row, a zero after each.
         sizes = words.ends - words.starts
         places = np.cumsum(sizes + 1) - sizes - 1
-        joined = _RAISED[words.data[np.minimum(_ranges(words.starts, sizes + 1),
+        joined = _RAISED[words.data[np.minimum(ranges(words.starts, sizes + 1),
                                                len(words.data) - 1)]]
         joined[places + sizes] = 0
         pair = np.flatnonzero(goes_on)
@@ -162,7 +157,7 @@ def _suffixes(batches: Iterable[pa.RecordBatch], common: np.ndarray) -> Iterator
                                 block.column("language").to_numpy()[held]])
         counted = pa.table({
             "route": route, "lang": block.column("lang").take(of),
-            "suffix": text_array(joined[_ranges(start, size)], np.append(0, np.cumsum(size))),
+            "suffix": text_array(joined[ranges(start, size)], np.append(0, np.cumsum(size))),
             "rows": np.concatenate([np.ones(len(pair), np.int64), times, np.diff(words.first)[held]]),
         }).group_by(["route", "lang", "suffix"], use_threads=False).aggregate([("rows", "sum")])
         yield from counted.rename_columns(["route", "lang", "suffix", "rows"]).combine_chunks(
@@ -231,7 +226,7 @@ def _frequent(batches: Iterable[pa.RecordBatch], least: int) -> Iterator[pa.Reco
         keys = np.full((len(kept), LONGEST + 2), -1, np.int64)
         keys[:, 0] = table.column("lang").combine_chunks().dictionary_encode().indices.to_numpy()
         keys[:, 1] = np.where(blank, 0, np.minimum(inside, 2))
-        keys[np.repeat(np.arange(len(kept)), inside), 2 + _ranges(np.zeros_like(inside), inside)] = codes
+        keys[np.repeat(np.arange(len(kept)), inside), 2 + ranges(np.zeros_like(inside), inside)] = codes
         text, offsets = text_buffer(suffixes)
         breaks = np.append(np.flatnonzero(text == 0), len(text))
         for level, row, counts in equal_parts(keys, sizes[kept], weights[kept],
@@ -248,7 +243,7 @@ def _frequent(batches: Iterable[pa.RecordBatch], least: int) -> Iterator[pa.Reco
             size = end - start
             yield pa.RecordBatch.from_arrays(
                 [table.column("lang").take(pa.array(row)).combine_chunks(),
-                 text_array(_LOWERED[text[_ranges(start, size)]], np.append(0, np.cumsum(size))),
+                 text_array(_LOWERED[text[ranges(start, size)]], np.append(0, np.cumsum(size))),
                  pa.array(np.full(len(row), length, np.int32)), pa.array(counts)],
                 ["lang", "phrase", "length", "count"])
 

@@ -6,10 +6,15 @@ that results can be compared without storing the corpus twice.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskline.llm import language_id
+from riskline.llm.byte_pairs import decode_texts, encode_texts, read_byte_pairs
+from riskline.llm.collocations import collocations
+from riskline.llm.hard_negatives import hard_negatives as mined_negatives
 from riskline.llm.jaccard_join import similar_documents
 from riskline.llm.line_dedup import drop_lines, keep_bitmaps
 from riskline.llm.mixing import copies, cyclic_weights, source_sizes, source_targets
@@ -87,6 +92,33 @@ def approximate_neighbours(spark: SparkSession, folder: str) -> DataFrame:
                             F.col("id") % 20 == 0)
 
 
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every hundredth vector; a seventh of the labels are moved on by one."""
+    vectors = finite_vectors(read_folder_table(spark, folder, "embeddings"), keep=["label"])
+    moved = F.when(F.col("id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    whole = F.transform("vector", lambda x: F.floor(256 * x).cast("double"))
+    return mined_negatives(vectors.select("id", moved.alias("label"), whole.alias("vector")),
+                           F.col("id") % 100 == 0)
+
+
+def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each document's tokens and of the text they decode to.
+
+    The tokenizer is ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names.
+    """
+    tokenizer = read_byte_pairs(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoded = encode_texts(read_folder_table(spark, folder, "documents"), tokenizer)
+    return decode_texts(encoded, tokenizer).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language, out of all documents."""
+    return collocations(read_folder_table(spark, folder, "documents"))
+
+
 def found_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document: counts by kind and the places of all spans."""
     found = personal_data(read_folder_table(spark, folder, "documents"))

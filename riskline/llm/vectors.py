@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 
 
 def finite_vectors(table: DataFrame, id_column: str = "vec_id",
-                   vector_column: str = "embedding") -> DataFrame:
-    """``id`` and ``vector array<double>`` of the rows that can be compared.
+                   vector_column: str = "embedding", keep: Sequence[str] = ()) -> DataFrame:
+    """``id``, ``vector array<double>`` and the columns ``keep`` of the rows that can be compared.
 
     Left out are null ids, null and empty vectors, and vectors that hold null or
     non-finite components. Searches compare vectors of equal length.
     """
     vector = F.transform(vector_column, lambda x: x.cast("double"))
-    return table.select(F.col(id_column).cast("long").alias("id"), vector.alias("vector")).where(
+    return table.select(F.col(id_column).cast("long").alias("id"), vector.alias("vector"),
+                        *keep).where(
         F.col("id").isNotNull() & (F.size("vector") > 0)
         & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
 

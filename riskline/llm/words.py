@@ -43,6 +43,11 @@ def mix(values: np.ndarray, key: int = 0) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places ``start .. start+size-1`` of each range, one after the other."""
+    return np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
+
+
 class Words(NamedTuple):
     """Words of a block of documents."""
 
