@@ -20,17 +20,19 @@ FILE_NAME = StructField("file_name", StringType())
 
 
 def feed_stream(spark: SparkSession, landing: str) -> DataFrame:
-    """Lines of landed ``*_train.csv`` and ``*_score.csv`` files; the latter have no label."""
-    def landed(kind: str, schema: StructType) -> DataFrame:
+    """Lines of all landed files; those not named ``*_train.csv`` are scoring files, without a label."""
+    def landed(names: str, schema: StructType) -> DataFrame:
         return (
             spark.readStream.schema(StructType([*schema.fields, FILE_NAME]))
             .options(header=True, basePath=landing, **RFC4180)
-            .csv(f"{landing}/file_name=*_{kind}.csv")
+            .csv(f"{landing}/file_name={names}")
         )
 
     columns = ["file_name", *FEED_OUTPUT_SCHEMA.names]
-    unlabelled = landed("score", FEED_SCORE_SCHEMA).withColumn("is_fraud", F.lit(None).cast("int"))
-    return landed("train", FEED_TRAIN_SCHEMA).select(columns).union(unlabelled.select(columns))
+    # The name is a partition, so files that the filter leaves out are not read.
+    unlabelled = landed("*", FEED_SCORE_SCHEMA).where(~F.col("file_name").endswith("_train.csv"))
+    return landed("*_train.csv", FEED_TRAIN_SCHEMA).select(columns).union(
+        unlabelled.withColumn("is_fraud", F.lit(None).cast("int")).select(columns))
 
 
 def start_feed_ingest(spark: SparkSession, landing: str, target: str,

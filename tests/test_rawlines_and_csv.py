@@ -147,3 +147,50 @@ def test_inferred_read_keeps_quoted_text_codes_and_partial_dates(spark, scratch)
     assert (row.b, row.e, row.f, row.g) == ('a "b", c', "2024-01", "08:30", "12d")
     assert df.selectExpr("CAST(c AS STRING)", "CAST(d AS STRING)").first() == (
         "2024-01-02", "2024-01-02 03:04:05")
+
+
+def test_each_column_has_the_one_type_that_holds_all_its_values(spark, scratch):
+    # Made-up values; text that only looks like a number stays text.
+    columns = {
+        "int": ["007", "+5", "-2147483648"], "bigint": ["1", "2147483648"],
+        "decimal(20,0)": ["1", "-00012345678901234567890"], "double": ["1", "1e3", "-Infinity"],
+        "double ": ["9" * 39, "", "1"], "date": ["2026-01-31", "", "2024-02-29"],
+        "timestamp": ["2026-01-31 08:30:00", "2026-01-31T08:30"], "boolean": ["TRUE", "false"],
+        "string": [" 12", "7"], "string ": ["0x1p3", "1"], "string  ": ["12d", "1"], "string   ": ["T", "F"],
+        "string    ": ["", ""], "string     ": ["2026-02-30"], "string      ": ["2026-01-31", "2026-01-31 08:30:00"],
+        "string       ": ["1", "true"],
+    }
+    lines = [",".join((values + [""] * 3)[i] for values in columns.values()) for i in range(3)]
+    write(f"{scratch}/types.csv", "\n".join([",".join(f'"{name}"' for name in columns), *lines]) + "\n")
+    df = scan_csv(spark, f"{scratch}/types.csv")
+    assert [kind for _, kind in df.dtypes] == [name.strip() for name in columns]
+    for column, values in zip(df.columns, columns.values()):
+        assert df.where(f"`{column}` IS NOT NULL").count() == sum(value != "" for value in values)
+
+
+def test_many_files_take_a_fixed_number_of_jobs(spark, scratch):
+    def files(count):
+        for i in range(count):
+            write(f"{scratch}/{count}/day {i}%.csv", f"id,{'other' if i % 2 else 'amount'}\n{i},1.5\n{i},2\n")
+        write(f"{scratch}/{count}/none.csv", "id,amount\n")
+        return {f"day {i}%.csv": f"{scratch}/{count}/day {i}%.csv" for i in range(count)} | {
+            "none.csv": f"{scratch}/{count}/none.csv"}
+
+    def jobs(work, group):
+        spark.sparkContext.setJobGroup(group, group)
+        try:
+            return work(), len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+        finally:
+            spark.sparkContext.setJobGroup("", "")
+
+    few, many = files(4), files(24)
+    results, needed = jobs(lambda: ingest_all(spark, many, f"{scratch}/many"), "many-files")
+    assert needed == jobs(lambda: ingest_all(spark, few, f"{scratch}/few"), "few-files")[1]
+    assert [(r.name, r.row_count, r.column_count) for r in results] == [
+        (name, 0 if name == "none.csv" else 2, 2) for name in many]
+    third = spark.read.parquet(results[3].target)
+    assert third.dtypes == [("id", "int"), ("other", "double")]
+    assert sorted(map(tuple, third.collect())) == [(3, 1.5), (3, 2.0)]
+    assert spark.read.parquet(results[-1].target).dtypes == [("id", "string"), ("amount", "string")]
+    again = ingest_all(spark, few, f"{scratch}/few")
+    assert [r.row_count for r in again] == [2, 2, 2, 2, 0]

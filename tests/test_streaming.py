@@ -122,6 +122,7 @@ def test_landed_feed_files_are_stored_once_across_restarts(spark, scratch):
     first = [("a_train.csv", 7, 1, 5, None, 'x "y", z')] + 2 * [("a_train.csv", 8, 0, None, None, None)]
     assert run() == first
     land("b_score.csv", "id,dt,amt,cd\n9,6,1.5, W\n")
-    second = first + [("b_score.csv", 9, None, 6, 1.5, " W")]
+    land("other", "id,dt,amt,cd\n10,7,2.5,C\n")
+    second = first + [("b_score.csv", 9, None, 6, 1.5, " W"), ("other", 10, None, 7, 2.5, "C")]
     assert run() == second
     assert run() == second
