@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -56,6 +56,19 @@ class AuditResult:
         return not self.missing_columns and self.null_ids == 0 and self.bad_probabilities == 0
 
 
+def _named_counts(null_ids: Column, bad_probabilities: Column) -> list[Column]:
+    return [F.count(F.lit(1)).alias("row_count"), null_ids.alias("null_ids"),
+            bad_probabilities.alias("bad_probabilities")]
+
+
+def rule_counts(id_column: str = ID_COLUMN,
+                probability_column: str = PROBABILITY_COLUMN) -> list[Column]:
+    """Aggregates that count all rows and those that break each row rule, named as in ``AuditResult``."""
+    return _named_counts(
+        F.count_if(ref(id_column).isNull()),
+        F.count_if(bad_probability(ref(probability_column).cast(DoubleType()))))
+
+
 def audit_frame(df: DataFrame, id_column: str = ID_COLUMN,
                 probability_column: str = PROBABILITY_COLUMN) -> DataFrame:
     """One-row DataFrame: ``row_count, missing_columns, null_ids, bad_probabilities, passed``.
@@ -70,11 +83,7 @@ def audit_frame(df: DataFrame, id_column: str = ID_COLUMN,
            if probability_column in df.columns else F.lit(0).cast("bigint"))
     missing_array = (F.array(*[F.lit(c) for c in missing]) if missing
                      else F.array().cast("array<string>"))
-    counted = df.agg(
-        F.count(F.lit(1)).alias("row_count"),
-        null_ids.alias("null_ids"),
-        bad.alias("bad_probabilities"),
-    )
+    counted = df.agg(*_named_counts(null_ids, bad))
     return counted.select(
         "row_count",
         missing_array.alias("missing_columns"),
@@ -102,7 +111,12 @@ def enforce(df: DataFrame, id_column: str = ID_COLUMN,
     if missing:
         raise ContractError(
             "missing_columns", f"Missing required columns: {missing}", columns=missing)
-    result = audit(df, id_column, probability_column)
+    return accepted(audit(df, id_column, probability_column), id_column, probability_column)
+
+
+def accepted(result: AuditResult, id_column: str = ID_COLUMN,
+             probability_column: str = PROBABILITY_COLUMN) -> AuditResult:
+    """Raise ``ContractError`` for the first row rule that ``result`` shows broken, else return it."""
     if result.null_ids:
         raise ContractError(
             "null_id",

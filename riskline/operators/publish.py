@@ -1,14 +1,12 @@
 """Checked publishing and merging of the scored transactions table.
 
-``publish`` checks the contract before anything is written: the column
-check needs no job, the row rules share one aggregate pass, and only then
-is the table replaced. A failed check leaves an earlier table untouched, and so
-does a write that fails: rows go into one constant partition, whose old files
-Spark removes only when the new ones are complete. :func:`read_published` leaves
-that partition's column out.
-The checked rows and the written rows are the same when the input is a
-stored table or a deterministic plan over one, which is how the layers call
-it.
+``publish`` reads its input once. Rows are written aside, into the one of two
+folders that is not in use, and the contract's rules are counted on the way. Only if
+all hold is the new folder promoted, by one more line in a small log; that is a
+single file, which is there or not. So the old table or the new one can be
+read at every moment, also after a rejected or failed publish, and a reader of the old rows
+is undisturbed until the publish after the next. One publisher at a time may write to a table, and
+:func:`read_published` reads it.
 
 ``upsert`` merges fresh scores by id without rewriting the whole table.
 The published table is stored partitioned by an id bucket; a merge rewrites
@@ -28,41 +26,61 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from riskline.functions.columns import ref
 from riskline.operators.contracts import (
     ID_COLUMN,
     PROBABILITY_COLUMN,
+    AuditResult,
+    accepted,
     enforce,
     enforce_columns,
     output_projection,
+    rule_counts,
 )
 from riskline.sources.tables import replace_table, scan_table
 
-SLOT_COLUMN = "slot"
+#: A published table's two folders of rows, and the log of which was promoted when.
+FOLDERS = ("rows-a", "rows-b")
+PROMOTIONS = "promotions"
+PROMOTION = "number bigint, folder string"
 BUCKET_COLUMN = "id_bucket"
 DEFAULT_BUCKETS = 64
 
 
 def publish(df: DataFrame, path: str, id_column: str = ID_COLUMN,
             probability_column: str = PROBABILITY_COLUMN) -> int:
-    """Check ``df`` against the output contract, then replace the table at ``path``.
+    """Write ``df`` aside, check it against the output contract, then make it the table at ``path``.
 
     Extra columns are dropped and the probability is cast to double. Raises
-    ``ContractError`` for the first broken rule, writing nothing. Returns the
-    number of rows published.
+    ``ContractError`` for the first broken rule, leaving the table as it was. Returns the
+    number of rows published, which may be none.
     """
     enforce_columns(df, id_column, probability_column)
-    out = output_projection(df, id_column, probability_column)
-    checked = enforce(out, id_column, probability_column)
-    if checked.row_count:
-        (out.withColumn(SLOT_COLUMN, F.lit("current")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(SLOT_COLUMN).parquet(path))
-    else:  # no rows, no partition: an empty file carries the schema
-        replace_table(out, path)
-    return checked.row_count
+    spark, root = df.sparkSession, path.rstrip("/")
+    number, folder = _promoted(spark, root) or (0, None)
+    aside = FOLDERS[folder == FOLDERS[0]]
+    counts = Observation()
+    (output_projection(df, id_column, probability_column)
+     .observe(counts, *rule_counts(id_column, probability_column))
+     .write.mode("overwrite").parquet(f"{root}/{aside}"))
+    found = accepted(AuditResult(missing_columns=(), **counts.get), id_column, probability_column)
+    spark.createDataFrame([(number + 1, aside)], PROMOTION).coalesce(1).write.mode("append").parquet(
+        f"{root}/{PROMOTIONS}")
+    return found.row_count
+
+
+def _promoted(spark: SparkSession, root: str) -> tuple[int, str] | None:
+    """Number and folder of the latest promotion; none for tables stored by id bucket."""
+    try:
+        log = scan_table(spark, f"{root}/{PROMOTIONS}")
+    except FileNotFoundError:
+        return None
+    return tuple(log.orderBy(F.desc("number")).first())
 
 
 def id_bucket(column, buckets: int = DEFAULT_BUCKETS, range_width: int | None = None):
@@ -95,7 +113,20 @@ def publish_bucketed(df: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS,
 def read_published(spark: SparkSession, path: str, id_column: str = ID_COLUMN,
                    probability_column: str = PROBABILITY_COLUMN) -> DataFrame:
     """The published rows, without any layout column."""
-    return scan_table(spark, path).select(ref(id_column), ref(probability_column))
+    promoted = _promoted(spark, path.rstrip("/"))
+    rows = scan_table(spark, f"{path.rstrip('/')}/{promoted[1]}") if promoted else _bucketed(
+        spark, path, f"`{id_column}` bigint, `{probability_column}` double")
+    return rows.select(ref(id_column), ref(probability_column))
+
+
+def _bucketed(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """A table stored by id bucket; one published without rows has no files and is empty."""
+    try:
+        return scan_table(spark, path)
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return spark.createDataFrame([], schema)
+        raise
 
 
 def upsert(spark: SparkSession, fresh: DataFrame, path: str, staging_root: str,
@@ -117,7 +148,7 @@ def upsert(spark: SparkSession, fresh: DataFrame, path: str, staging_root: str,
     new_rows = new_rows.withColumn(
         BUCKET_COLUMN, id_bucket(ref(id_column), buckets, range_width))
 
-    current = scan_table(spark, path)
+    current = _bucketed(spark, path, new_rows.schema)
     new_ids = new_rows.select(ref(id_column).cast("bigint").alias("__merge_id")).distinct()
     touched = new_rows.select(BUCKET_COLUMN).distinct()
     # Old rows of touched buckets whose id gets no fresh score.

@@ -11,24 +11,17 @@ restarts, so no row is counted twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DoubleType
 
-from riskline.functions.columns import bad_probability, ref
-from riskline.operators.contracts import ID_COLUMN, PROBABILITY_COLUMN, enforce_columns
+from riskline.operators.contracts import (
+    ID_COLUMN, PROBABILITY_COLUMN, enforce_columns, rule_counts)
 
 
 def running_counts(predictions: DataFrame, id_column: str = ID_COLUMN,
                    probability_column: str = PROBABILITY_COLUMN) -> DataFrame:
     """The streaming aggregate: ``row_count, null_ids, bad_probabilities``."""
     enforce_columns(predictions, id_column, probability_column)
-    probability = ref(probability_column).cast(DoubleType())
-    return predictions.agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.count_if(ref(id_column).isNull()).alias("null_ids"),
-        F.count_if(bad_probability(probability)).alias("bad_probabilities"),
-    )
+    return predictions.agg(*rule_counts(id_column, probability_column))
 
 
 def start_contract_audit(predictions: DataFrame, output: str, checkpoint: str,

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-from types import SimpleNamespace
 
 import pandas as pd
 import pytest
@@ -136,18 +135,12 @@ def test_failed_write_keeps_the_previous_table(spark, scratch):
     spark.range(4000).selectExpr("id AS transaction_id", "0.5D AS fraud_probability").repartition(
         8).write.parquet(source)
 
-    def write_fails(frame, *_):
-        # Made up for the test: the last rows fail while the others are written.
-        return spark.read.parquet(source).selectExpr(
-            "IF(transaction_id = 3999, raise_error('lost'), transaction_id) AS transaction_id",
-            "fraud_probability")
-
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr("riskline.operators.publish.output_projection", write_fails)
-        patch.setattr("riskline.operators.publish.enforce",
-                      lambda *_: SimpleNamespace(row_count=4000))
-        with pytest.raises(Exception, match="lost"):
-            publish(spark.read.parquet(source), target)
+    # Made up for the test: the last rows fail while the others are written.
+    failing = spark.read.parquet(source).selectExpr(
+        "IF(transaction_id = 3999, raise_error('lost'), transaction_id) AS transaction_id",
+        "fraud_probability")
+    with pytest.raises(Exception, match="lost"):
+        publish(failing, target)
     assert [tuple(r) for r in read_published(spark, target).collect()] == [(1, 0.2)]
 
 
@@ -158,3 +151,34 @@ def test_empty_publish_replaces_the_table_and_can_be_replaced(spark, scratch):
         assert publish(rows, target) == count
         out = read_published(spark, target)
         assert out.count() == count and out.columns == ["transaction_id", "fraud_probability"]
+
+
+def test_publish_reads_its_input_once_and_keeps_one_table_readable(spark, scratch):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    schema = "transaction_id bigint, fraud_probability double"
+    for score in (0.1, 0.2, 0.3):
+        rows = spark.range(100).selectExpr("id AS transaction_id", f"{score}D AS fraud_probability")
+        assert publish(rows.mapInArrow(counted, schema), f"{scratch}/scores") == 100
+        before = read_published(spark, f"{scratch}/scores")
+        with pytest.raises(ContractError):
+            publish(rows.selectExpr("transaction_id", "-1D AS fraud_probability"), f"{scratch}/scores")
+        assert {r[0] for r in before.select("fraud_probability").collect()} == {score}
+        assert read_published(spark, f"{scratch}/scores").count() == 100
+    assert reads.value == 300
+
+
+def test_merge_into_a_table_published_without_rows(spark, scratch):
+    none = spark.createDataFrame([], "transaction_id bigint, fraud_probability double")
+    publish_bucketed(none, f"{scratch}/scores")
+    assert read_published(spark, f"{scratch}/scores").collect() == []
+    fresh = spark.createDataFrame([(1, 0.5), (1, 0.5), (2, 1.0)], none.schema)
+    for _ in range(2):
+        upsert(spark, fresh, f"{scratch}/scores", f"{scratch}/staging")
+        assert sorted(map(tuple, read_published(spark, f"{scratch}/scores").collect())) == [
+            (1, 0.5), (1, 0.5), (2, 1.0)]
