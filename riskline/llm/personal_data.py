@@ -1,12 +1,14 @@
 """Find personal data: fixed formats first, then identifiers in the contexts those appear in.
 
 Fixed formats (mail addresses, IP addresses, payment cards, phone numbers) are
-precise but miss identifiers of unknown form. Their contexts, the two words
-before them, become lexical patterns. Patterns and the instances they
+precise but miss identifiers of unknown form. They are the first seeds, together with
+random strings: long ones that mix letters and digits, as keys and tokens do. The
+contexts of seeds, the two words before them, become lexical patterns. Patterns and the instances they
 introduce form a graph: a pattern is trusted as far as its instances are
 known, an instance as far as its patterns are trusted. Words with digits that
-follow a trusted pattern are identifiers too, and introduce further patterns,
-until no new pattern has enough trusted instances.
+follow a trusted pattern are identifiers, and introduce further patterns,
+until no new pattern has enough trusted instances. A random string that no trusted
+pattern introduces, such as a checksum in passing, is not reported.
 
 Texts are searched in one pass. Only the mentions found travel on; the graph
 holds each pattern with each instance once, and is summed before it is shuffled.
@@ -15,6 +17,7 @@ holds each pattern with each instance once, and is summed before it is shuffled.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -30,7 +33,6 @@ ROUNDS = 3
 #: Trusted instances that a pattern needs, and the least trust of patterns and instances.
 SUPPORT = 5
 TRUST = 0.8
-SHORTEST, LONGEST = 6, 64
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -39,6 +41,9 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
 _WORD = re.compile(r"\S+")
+#: Quotes, brackets and marks that stand around an identifier.
+_AROUND = "\"'`()[]{}<>,;:.!?"
+_RANDOM = re.compile(r"(?=(?:[^0-9]*[0-9]){4})(?=(?:[^A-Za-z]*[A-Za-z]){4})[A-Za-z0-9+/_=-]{20,}")
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -85,42 +90,49 @@ def _mentions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for key, text in zip(block.column("id").to_pylist(), block.column("text").to_pylist()):
             known = fixed_spans(text)
-            rows += [(key, kind, start, end, text[start:end], _context(text, start))
-                     for start, kind, end in known]
-            if not _DIGIT.search(text):
+            if not known and not _DIGIT.search(text):
                 continue
+            words = [word.span() for word in _WORD.finditer(text)]
+            starts = [start for start, _ in words]
+
+            def mention(kind: int, start: int, end: int, seed: bool) -> tuple:
+                at = bisect_left(starts, start)
+                before = [text[a:min(b, start)].lower() for a, b in words[max(at - 2, 0):at]]
+                return (key, kind, start, end, text[start:end],
+                        " ".join(before) if len(before) == 2 else None, seed)
+
+            rows += [mention(kind, start, end, True) for start, kind, end in known]
             at = 0
-            for word in _WORD.finditer(text):
-                start, end = word.span()
+            for start, end in words:
+                if not _DIGIT.search(text, start, end):
+                    continue
                 while at < len(known) and known[at][2] <= start:
                     at += 1
-                if (SHORTEST <= end - start <= LONGEST and _DIGIT.search(word[0])
-                        and not any(k[0] < end and start < k[2] for k in known[at:at + 4])):
-                    rows.append((key, len(KINDS), start, end, word[0], _context(text, start)))
+                if any(k[0] < end and start < k[2] for k in known[at:at + len(KINDS)]):
+                    continue
+                word = text[start:end]
+                start, word = end - len(word.lstrip(_AROUND)), word.strip(_AROUND)
+                rows.append(mention(len(KINDS), start, start + len(word),
+                                    _RANDOM.fullmatch(word) is not None))
         if rows:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(zip(*rows), (
-                    pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.string(), pa.string()))],
-                ["id", "kind", "start", "end", "instance", "pattern"])
-
-
-def _context(text: str, start: int) -> str | None:
-    words = text[max(0, start - 2 * LONGEST):start].lower().split()[-2:]
-    return " ".join(words) if len(words) == 2 else None
+                    pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.string(), pa.string(), pa.bool_()))],
+                ["id", "kind", "start", "end", "instance", "pattern", "seed"])
 
 
 def trusted_patterns(mentions: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     """``pattern`` of every context that mostly introduces trusted identifiers.
 
     Trust of a pattern is the mean trust of its distinct instances, one
-    unknown instance added; an instance of a fixed format is known, another
+    unknown instance added; a seed is known, another instance
     has the trust of its best pattern. A pattern counts from ``SUPPORT``
     distinct trusted instances on, whether known or found by other patterns.
     Its trust is settled ``rounds`` rounds later, as patterns would otherwise
     go on raising their own unknown instances. The search ends when all are.
     """
     edges = stored(mentions.where("pattern IS NOT NULL").groupBy("pattern", "instance").agg(
-        F.max(F.col("kind") < len(KINDS)).alias("known")), "pattern-graph")
+        F.max("seed").alias("known")), "pattern-graph")
     known = edges.groupBy("instance").agg(F.max("known").alias("known")).where("known")
     edges = stored(edges.drop("known").join(known, "instance", "left").select(
         "pattern", "instance", F.coalesce("known", F.lit(False)).alias("known")), "known-graph")
@@ -161,7 +173,8 @@ def personal_data(documents: DataFrame, id_column: str = "doc_id",
     texts = documents.select(F.col(id_column).cast("long").alias("id"),
                              F.col(text_column).alias("text"))
     mentions = stored(texts.where("id IS NOT NULL AND text IS NOT NULL").mapInArrow(
-        _mentions, "id long, kind int, start long, end long, instance string, pattern string"),
+        _mentions, "id long, kind int, start long, end long, instance string, "
+        "pattern string, seed boolean"),
         "mentions").drop_duplicates(["id", "kind", "start", "end"])
     known = mentions.where(F.col("kind") < len(KINDS))
     learned = mentions.where(F.col("kind") == len(KINDS)).join(

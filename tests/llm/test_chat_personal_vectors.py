@@ -55,6 +55,28 @@ def test_contexts_of_known_identifiers_find_new_ones(spark):
     assert all(not found[i]["spans"] and not found[i]["learned"] for i in (101, 102, 103, None))
 
 
+def test_random_strings_teach_the_words_before_secrets(spark):
+    # Made-up keys. A checksum elsewhere is a random string too, but in no context of its own.
+    keys = [hashlib.sha1(str(i).encode()).hexdigest() for i in range(40)]
+    rows = [f'set {"x" * 300} token = "{key * 3}" here' for key in keys]
+    rows += ['set the token = "k7" here', f"the file {keys[0][::-1]} is whole", "version 2.0 of it"]
+    found = personal_data(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string"))
+    learned = {r["doc_id"]: [rows[r["doc_id"]][s["start"]:s["end"]] for s in r["learned"]]
+               for r in found.collect()}
+    assert learned == {i: [key * 3] for i, key in enumerate(keys)} | {40: ["k7"], 41: [], 42: []}
+
+
+def test_identifiers_of_any_length_are_found_after_words_of_any_length(spark):
+    # Made-up numbers.
+    before = f"customer {'number' * 40}"
+    rows = [f"{before} user{i}@example.com today" for i in range(30)]
+    rows += [f"{before} 7 today", f"{before} {'9a' * 500} today"]
+    found = {r["doc_id"]: r["learned"] for r in personal_data(
+        spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).collect()}
+    assert [len(found[i]) for i in (0, 30, 31)] == [0, 1, 1]
+    assert found[31][0]["end"] - found[31][0]["start"] == 1000
+
+
 def test_found_identifiers_introduce_further_patterns(spark):
     # Made up: each context shares identifiers with the next one.
     contexts = ["write to", "customer number", "account reference", "policy holder"]
