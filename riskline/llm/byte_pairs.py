@@ -26,9 +26,11 @@ from tokenizers import Tokenizer
 from riskline.llm.words import blocks, ranges, text_array, text_buffer
 
 #: Characters of a text that are encoded as one part.
-PART = 1 << 14
+PART = 1 << 15
 #: Bytes of text whose distinct pieces are encoded once.
-BLOCK = 1 << 22
+BLOCK = 1 << 21
+#: Pieces that are encoded as one text at most.
+PIECES = 1024
 #: Tokens of each side in the first window around a join; more bytes than any special token has.
 WINDOW = 32
 
@@ -36,11 +38,16 @@ WINDOW = 32
 class BytePairs:
     """A byte-level tokenizer read from the text of its JSON file."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, spelled: tuple[bytes, bytes] | None = None):
         self.definition = definition
+        if spelled:
+            self.spelled, self.sizes = np.frombuffer(spelled[0], np.uint8), np.frombuffer(spelled[1], int)
+        else:
+            self.spelled, self.sizes = self._spelled()
+        self.starts = np.cumsum(self.sizes) - self.sizes
 
     def __reduce__(self):
-        return _loaded, (self.definition,)
+        return _loaded, (self.definition, (self.spelled.tobytes(), self.sizes.tobytes()))
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
@@ -53,29 +60,26 @@ class BytePairs:
         tokenizer.no_padding()
         return tokenizer
 
-    @cached_property
-    def token_bytes(self) -> dict[int, bytes]:
-        """What each token spells; special tokens spell their own text."""
+    def _spelled(self) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes of all tokens by number, and how many each has; special tokens spell their text."""
         shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
         hidden = [byte for byte in range(256) if byte not in shown]
         byte = dict(zip(map(chr, [*shown, *range(256, 256 + len(hidden))]), shown + hidden))
-        special = {token["id"]: token["content"].encode()
-                   for token in json.loads(self.definition)["added_tokens"]}
-        return {number: bytes(byte[c] for c in token)
-                for token, number in self.tokenizer.get_vocab(False).items()} | special
+        tokens = {number: bytes(byte[c] for c in token)
+                  for token, number in self.tokenizer.get_vocab(False).items()}
+        for token in json.loads(self.definition)["added_tokens"]:
+            tokens[token["id"]] = token["content"].encode()
+        parts = [tokens.get(number, b"") for number in range(max(tokens) + 1)]
+        return np.frombuffer(b"".join(parts), np.uint8), np.array([len(part) for part in parts])
+
+    def spell(self, ids: np.ndarray) -> np.ndarray:
+        """The bytes that tokens stand for."""
+        return self.spelled[ranges(self.starts[ids], self.sizes[ids])]
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         return [found.ids for found in
                 self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    @cached_property
-    def sizes(self) -> np.ndarray:
-        """Bytes that each token spells."""
-        sizes = np.zeros(max(self.token_bytes) + 1, np.int64)
-        for number, spelled in self.token_bytes.items():
-            sizes[number] = len(spelled)
-        return sizes
-
     def encode_column(self, texts: pa.Array) -> pa.Array:
         """Tokens of each text, with every distinct piece encoded once."""
         data, offsets = text_buffer(texts)
@@ -91,10 +95,14 @@ class BytePairs:
         begins, closes = distinct[ends[1:-1]], distinct[ends[1:-1] - 1]
         follows = (((begins == 32) | ((begins > 8) & (begins < 14)))
                    & (closes > 32) & (closes < 127))
-        strings = np.concatenate([ends[:1], ends[1:-1][~follows], ends[-1:]])
-        found = self.encode([distinct[start:end].tobytes().decode()
-                             for start, end in zip(strings[:-1], strings[1:])])
-        ids = np.concatenate([np.array(part, np.int32) for part in found] or [np.zeros(0, np.int32)])
+        follows[::PIECES] = False
+        strings = np.concatenate([ends[:1], ends[1:-1][~follows], ends[-1:]]).tolist()
+        found = [np.zeros(0, np.int32)]
+        for at in range(0, len(strings) - 1, 32):  # a few at a time, since results are bulky
+            some = strings[at:at + 33]
+            found += [np.array(ids, np.int32) for ids in self.encode(
+                [distinct[start:end].tobytes().decode() for start, end in zip(some, some[1:])])]
+        ids = np.concatenate(found)
         first = np.searchsorted(np.cumsum(self.sizes[ids]), ends, "right")
         of = pieces.indices.to_numpy()
         sizes = np.diff(first)[of]
@@ -102,6 +110,22 @@ class BytePairs:
         return pa.ListArray.from_arrays(pa.array(total[np.searchsorted(cuts, offsets)].astype(np.int32)),
                                         pa.array(ids[ranges(first[:-1][of], sizes)]))
 
+    def decode_column(self, ids: pa.ListArray) -> pa.Array:
+        """The text of each list of tokens; null gives null."""
+        numbers = ids.flatten().to_numpy()
+        lengths = np.diff(ids.offsets.to_numpy()) if len(ids) else np.zeros(0, int)
+        known = (numbers >= 0) & (numbers < len(self.sizes)) if not ids.flatten().null_count else False
+        if not ids.null_count and np.all(known):
+            ends = np.append(0, np.cumsum(self.sizes[numbers]))[np.append(0, np.cumsum(lengths))]
+            texts = text_array(self.spell(numbers), ends)
+            try:
+                texts.validate(full=True)
+                return texts
+            except pa.ArrowInvalid:  # tokens that spell no whole characters
+                pass
+        texts = self.tokenizer.decode_batch(ids.fill_null([]).to_pylist(), skip_special_tokens=False)
+        return pa.array(texts, pa.string(), mask=np.array(ids.is_null()))
+
     def join(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Tokens of two texts put together, from the tokens of each."""
         size = WINDOW
@@ -109,7 +133,7 @@ class BytePairs:
             start = self._edge(left, max(len(left) - size, 0), -1)
             end = self._edge(right, min(size, len(right)), 1)
             window = np.concatenate([left[start:], right[:end]])
-            text = b"".join(map(self.token_bytes.__getitem__, window.tolist())).decode()
+            text = self.spell(window).tobytes().decode()
             again = np.array(self.encode([text])[0], np.int32)
             # White space at the end is cut by what follows it, which the window does not hold.
             if ((not start or again[0] == left[start]) and (end == len(right) or (
@@ -119,7 +143,7 @@ class BytePairs:
 
     def _edge(self, ids: np.ndarray, at: int, step: int) -> int:
         """The next place from ``at`` on where a token begins with a whole character."""
-        while 0 < at < len(ids) and self.token_bytes[int(ids[at])][0] & 0xC0 == 0x80:
+        while 0 < at < len(ids) and self.spelled[self.starts[ids[at]]] & 0xC0 == 0x80:
             at += step
         return at
 
@@ -132,8 +156,8 @@ class BytePairs:
 
 
 @lru_cache(maxsize=4)
-def _loaded(definition: str) -> BytePairs:
-    return BytePairs(definition)
+def _loaded(definition: str, spelled: tuple[bytes, bytes]) -> BytePairs:
+    return BytePairs(definition, spelled)
 
 
 def read_byte_pairs(path: str) -> BytePairs:
@@ -218,10 +242,6 @@ def decode_texts(encoded: DataFrame, tokenizer: BytePairs) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                ids = part.column("ids")
-                texts = shared.value.tokenizer.decode_batch(
-                    ids.fill_null([]).to_pylist(), skip_special_tokens=False)
-                yield part.append_column("text", pa.array(texts, pa.string(), mask=np.array(
-                    ids.is_null())))
+                yield part.append_column("text", shared.value.decode_column(part.column("ids")))
 
     return encoded.mapInArrow(decoded, ", ".join([*fields, "text string"]))

@@ -146,3 +146,10 @@ def test_collocations_equal_counts_of_all_phrases(spark, partitions):
 
 def test_collocations_of_an_empty_table(spark):
     assert collocations(spark.createDataFrame([], "text string, lang string")).collect() == []
+
+
+def test_tokens_that_spell_no_characters_are_decoded_as_the_library_does(spark, tokenizer):
+    broken = tokenizer.encode(["漢"])[0][:1]
+    table = spark.createDataFrame([(1, broken), (2, None), (3, [])], "doc_id long, ids array<int>")
+    found = {r["doc_id"]: r["text"] for r in decode_texts(table, tokenizer).collect()}
+    assert found == {1: tokenizer.tokenizer.decode(broken), 2: None, 3: ""}
