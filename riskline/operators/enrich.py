@@ -20,12 +20,15 @@ Scale notes
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from riskline.functions import sql
+from riskline.functions.columns import ref
+from riskline.sources.tables import storage_root
 
 
 class ColumnConflictError(ValueError):
@@ -50,7 +53,7 @@ def enrich(facts: DataFrame, side: DataFrame, key: str = "transaction_id") -> Da
 
     Raises ``ColumnConflictError`` naming the non-key columns both inputs
     carry, before any job runs, and ``ValueError`` when either input lacks
-    the key. ``side`` may be the output of :func:`prepare_side`.
+    the key. ``side`` may be the output of :func:`bucketed_side`.
     """
     for name, df in (("facts", facts), ("side", side)):
         if key not in df.columns:
@@ -67,11 +70,20 @@ def enrich(facts: DataFrame, side: DataFrame, key: str = "transaction_id") -> Da
     return joined.union(without_key)
 
 
-def prepare_side(side: DataFrame, key: str = "transaction_id") -> DataFrame:
-    """A side table prepared once for repeated enrich joins, such as every micro-batch.
+@contextmanager
+def bucketed_side(side: DataFrame, key: str = "transaction_id", buckets: int = 64) -> Iterator[DataFrame]:
+    """A side table stored by hash of its key, for repeated enrich joins such as every micro-batch.
 
-    Rows with a key are persisted (memory, spilling to disk), so each join
-    reads them instead of scanning the side again. Pass the result to
-    :func:`enrich` in place of the side table.
+    A join with the result shuffles the other input only, into ``buckets`` partitions:
+    choose as many as suit the side table. Rows without a key are left out. Pass the result to
+    :func:`enrich` in place of the side table, within the ``with`` block; its name
+    leaves the session's catalog afterwards.
     """
-    return side.where(f"{sql.ident(key)} IS NOT NULL").persist(StorageLevel.MEMORY_AND_DISK)
+    spark, name = side.sparkSession, f"side_{uuid.uuid4().hex}"
+    (side.where(f"{sql.ident(key)} IS NOT NULL").repartition(buckets, ref(key))
+     .write.bucketBy(buckets, key).sortBy(key).option("path", storage_root(spark, "side"))
+     .saveAsTable(name))
+    try:
+        yield spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")

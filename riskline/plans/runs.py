@@ -15,6 +15,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from riskline.operators.categories import fit_categories, with_categories
 from riskline.operators.contracts import ID_COLUMN
 from riskline.operators.evaluation import feature_drift, ranking_quality
+from riskline.operators.explain import explain
 from riskline.operators.features import LABEL_COLUMN, FeatureSpec, training_table
 from riskline.operators.model import (
     boosted_trees, coefficients, feature_arrays, fit, fraud_probability, score)
@@ -23,6 +24,7 @@ from riskline.plans.layers import (
     RAW_TABLES,
     Layout,
     Options,
+    model_and_manifest,
     resume,
     run_layers,
     score_tables,
@@ -78,6 +80,15 @@ def score_with_saved_model(spark: SparkSession, folder: str) -> DataFrame:
     return score_with_stored_model(spark, scan_table(spark, layout.gold("score")), layout)
 
 
+def explain_fraud_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored model's score of each scoring row, split into what every feature adds to it."""
+    layout = new_layout(spark, "explained-scores")
+    run_layers(spark, raw_tables(spark, folder), layout, stop="scoring")
+    model, spec = model_and_manifest(spark, layout)
+    return explain(model, scan_table(spark, layout.gold("score")),
+                   scan_table(spark, layout.gold("train")), spec)
+
+
 def restart_after_stop(spark: SparkSession, folder: str, stop: str = "features") -> DataFrame:
     """A run stopped after ``stop`` and resumed from its stored layers; the published table."""
     layout = new_layout(spark, "restart")

@@ -1,9 +1,10 @@
 """Score transactions as they arrive, with a stored model and manifest.
 
 Arriving transaction files are read by Spark's file stream source. Each
-micro-batch is enriched against identity rows at rest (a stream-static left
-join against identity rows prepared and persisted once), zero-filled, aligned to the manifest's features and scored by the
-stored model, exactly as the batch layers do. Rows that pass the output
+micro-batch is enriched against identity rows at rest, zero-filled, aligned to
+the manifest's features and scored by the stored model, exactly as the batch
+layers do. Identity rows stored by hash of their key (``bucketed_side``) stay
+where they are while each batch is joined to them. Rows that pass the output
 contract are appended to the published table; rows that break it go to a
 quarantine table with the rule broken.
 
@@ -30,7 +31,7 @@ from riskline.operators.contracts import (
     valid_rows,
     violations,
 )
-from riskline.operators.enrich import prepare_side
+from riskline.operators.enrich import bucketed_side
 from riskline.operators.features import FeatureSpec, align
 from riskline.operators.model import score
 from riskline.plans.layers import (
@@ -89,13 +90,11 @@ def start_scoring_stream(
 ) -> StreamingQuery:
     """Start the scoring stream; with ``available_now`` it stops once caught up.
 
-    The identity rows are prepared and persisted once by
-    :func:`prepare_side` (unless ``side`` is already persisted), so
-    micro-batches do not scan them again.
+    With identity rows from :func:`bucketed_side`, a micro-batch shuffles its
+    own transactions only.
     """
-    prepared = side if side.is_cached else prepare_side(side)
     writer = (
-        scored_stream(arrivals, prepared, model, spec)
+        scored_stream(arrivals, side, model, spec)
         .writeStream.foreachBatch(checked_appender(published, quarantine))
         .option("checkpointLocation", checkpoint)
     )
@@ -109,7 +108,7 @@ def read_appended(spark: SparkSession, published: str) -> DataFrame:
 
 
 def stream_score_transactions(spark: SparkSession, folder: str,
-                              max_files_per_trigger: int = 1) -> DataFrame:
+                              max_files_per_trigger: int = 1000) -> DataFrame:
     """Fit and store a model from the folder's tables, then stream ``txn_score`` through it.
 
     The stored layers are built through the feature layer and the model is
@@ -131,14 +130,11 @@ def stream_score_transactions(spark: SparkSession, folder: str,
         .parquet(table_path(folder, "txn_score")[:-1] + "[t]")  # a pattern finds a file or a folder
     )
     published = f"{layout.root}/stream/scored_transactions"
-    side = prepare_side(tables["ident_score"])
-    try:
+    with bucketed_side(tables["ident_score"]) as side:
         query = start_scoring_stream(
             arrivals, side, model, spec, published,
             quarantine=f"{layout.root}/stream/quarantine",
             checkpoint=f"{layout.root}/stream/_checkpoint",
         )
         query.awaitTermination()
-    finally:
-        side.unpersist()
     return read_appended(spark, published)

@@ -17,7 +17,8 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from riskline.operators.enrich import ColumnConflictError, enrich, shared_columns
+from riskline.operators.enrich import (
+    ColumnConflictError, bucketed_side, enrich, shared_columns)
 from riskline.operators.features import (
     FeatureSpec,
     align,
@@ -159,3 +160,20 @@ def test_non_finite_values_lists_each_cell(spark):
     out = sorted(tuple(r) for r in non_finite_values(df, spec).collect())
     assert out == [(1, "a", "NaN"), (2, "a", "Infinity"), (2, "a", "Infinity"),
                    (2, "b", "-Infinity"), (2, "b", "-Infinity")]
+
+
+def test_a_bucketed_side_is_not_shuffled(spark, capsys):
+    facts = spark.range(3000).selectExpr("IF(id % 7 = 0, NULL, id) AS transaction_id", "id AS amount")
+    side = spark.createDataFrame([(1, 2.0), (1, 3.0), (5, 4.0), (None, 1.0), (9999, 1.0)],
+                                 "transaction_id bigint, device double")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        with bucketed_side(side, buckets=16) as stored:
+            joined = enrich(facts, stored)
+            joined.explain()
+            plan = capsys.readouterr().out
+            assert sorted(map(repr, joined.collect())) == sorted(map(repr, enrich(facts, side).collect()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" in plan and plan.count("Exchange") == 1

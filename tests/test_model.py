@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from riskline.operators.explain import explain
 from riskline.operators.features import FeatureSpec
-from riskline.operators.model import coefficients, feature_arrays, fit, score
+from riskline.operators.model import coefficients, feature_arrays, fit, regression_stage, score
 from riskline.sources.models import load_model, save_model
 
 from exact_fit import newton_fit
@@ -116,3 +117,24 @@ def test_wide_fits_ask_for_the_other_solver(spark):
     spec = FeatureSpec("id", "y", tuple(f"f{i}" for i in range(4097)))
     with pytest.raises(ValueError, match="solver='lbfgs'"):
         fit(spark.range(1), spec)
+
+
+def test_contributions_add_up_to_the_score(spark):
+    # Made-up features: one is constant in training, one has a name that needs quoting.
+    rng = np.random.default_rng(8)
+    rows = [(i, int(rng.random() < 1 / (1 + np.exp(1 - 2 * x))), x, float(y), 0.1)
+            for i, (x, y) in enumerate(zip(rng.normal(size=600).tolist(), rng.integers(0, 9, 600)))]
+    table = spark.createDataFrame(
+        rows, "transaction_id bigint, is_fraud int, `a.b` double, amount double, fixed double")
+    spec = FeatureSpec("transaction_id", "is_fraud", ("a.b", "amount", "fixed"))
+    model = fit(table, spec)
+    found = explain(model, table.orderBy("transaction_id"), table, spec).orderBy("transaction_id").collect()
+    parts = np.array([r["contributions"] for r in found])
+    scores = np.array([r["fraud_probability"] for r in found])
+    base = found[0]["base"]
+    assert {r["base"] for r in found} == {base}
+    assert np.allclose(scores, 1 / (1 + np.exp(-(base + parts.sum(1)))), atol=1e-9)
+    assert np.allclose(parts.mean(0), 0, atol=1e-9) and np.allclose(parts[:, 2], 0, atol=1e-9)
+    values = np.array([[row[2], row[3]] for row in rows])
+    weights = regression_stage(model).coefficients.toArray()[:2]
+    assert np.allclose(parts[:, :2], weights * (values - values.mean(0)))
