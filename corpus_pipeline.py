@@ -3,7 +3,8 @@
 Five stages turn the table ``documents`` into token pieces. Each works on all
 that the stage before kept, and is stored before the next one starts, so a
 failed run loses one stage at most. All stages but the last return the
-columns of their input; the source mix adds ``copy``, the number of each copy.
+columns of their input; the source mix adds ``mix_copy``, the number of each copy.
+``documents`` needs ``doc_id``, ``text``, ``lang`` and ``source``; other columns pass through.
 """
 
 from __future__ import annotations
@@ -21,14 +22,20 @@ from riskline.llm.storage import stored
 from riskline.sources.tables import read_folder_table
 
 
+#: Column that the source mix adds, in place of any earlier one of that name.
+COPY_COLUMN = "mix_copy"
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents in a language that the labelled ones teach; texts without letters go."""
     return language_id.identified(docs, language_id.fit(docs))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut lines that an earlier document holds; ``n_chars`` follows the text."""
+    """Cut lines that an earlier document holds; ``n_chars``, if there, follows the text."""
     kept = drop_lines(docs, keep_bitmaps(docs))
+    if "n_chars" not in docs.columns:
+        return kept
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
@@ -41,12 +48,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or skip documents until each source holds its share of the words."""
     sizes = source_sizes(docs)
-    return repeated(docs, copies(sizes, source_targets(cyclic_weights(sizes, SOURCE_WEIGHTS))))
+    plan = copies(sizes, source_targets(cyclic_weights(sizes, SOURCE_WEIGHTS)))
+    return repeated(docs.drop(COPY_COLUMN), plan, copy_column=COPY_COLUMN)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id`` and the ``pieces`` of its text under merge dropout, other ones for each copy."""
-    return encode(docs, load_vocabulary(), seed=1, copy_column="copy")
+    return encode(docs, load_vocabulary(), seed=1, copy_column=COPY_COLUMN)
 
 
 STAGES = [
