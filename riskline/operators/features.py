@@ -81,8 +81,11 @@ def feature_columns_table(spark: SparkSession, schema: StructType, spec: Feature
     return spark.createDataFrame(rows, out)
 
 
-def training_table(df: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """Id, label, then each feature as a non-null double. Id and label keep their types."""
+def training_table(df: DataFrame, spec: FeatureSpec, keep: Sequence[str] = ()) -> DataFrame:
+    """Id, label, then each feature as a non-null double. Id and label keep their types.
+
+    Columns in ``keep`` follow unchanged.
+    """
     if spec.label_column not in df.columns:
         raise ValueError(
             f"The training table must contain the label column '{spec.label_column}'.")
@@ -92,22 +95,23 @@ def training_table(df: DataFrame, spec: FeatureSpec) -> DataFrame:
         sql.ident(spec.label_column),
         *[f"{sql.numeric_feature(sql.ident(c), types[c])} AS {sql.ident(c)}"
           for c in spec.features],
+        *map(sql.ident, keep),
     )
 
 
-def align(df: DataFrame, spec: FeatureSpec) -> DataFrame:
+def align(df: DataFrame, spec: FeatureSpec, keep: Sequence[str] = ()) -> DataFrame:
     """Id, then exactly the training features in training order.
 
     A feature present under its exact name is cast leniently and null is
-    read as 0.0; an absent one is the constant 0.0. All other columns,
-    a label included, are dropped.
+    read as 0.0; an absent one is the constant 0.0. Columns in ``keep`` follow
+    unchanged. All others, a label included, are dropped.
     """
     types = {f.name: f.dataType for f in df.schema.fields}
     columns = [sql.ident(spec.id_column)]
     for name in spec.features:
         value = sql.numeric_feature(sql.ident(name), types[name]) if name in types else "0.0D"
         columns.append(f"{value} AS {sql.ident(name)}")
-    return df.selectExpr(*columns)
+    return df.selectExpr(*columns, *map(sql.ident, keep))
 
 
 def _normalised(name: str) -> str:

@@ -109,7 +109,8 @@ class Options:
     family: str = "auto"
 
 
-def _write_progress(spark: SparkSession, layout: Layout, done: list[str]) -> None:
+def write_progress(spark: SparkSession, layout: Layout, done: list[str]) -> None:
+    """Record the finished layers; :func:`resume` starts after them."""
     spark.createDataFrame([(layer,) for layer in done], "layer string").coalesce(1).write.mode(
         "overwrite").json(layout.progress)
 
@@ -200,7 +201,7 @@ def run_layers(
     recorded = completed_layers(spark, layout)
     done = [layer for layer in recorded if LAYERS.index(layer) < first]
     if done != recorded:
-        _write_progress(spark, layout, done)
+        write_progress(spark, layout, done)
     for layer in LAYERS[first:last + 1]:
         if layer == "ingest":
             if raw is None:
@@ -215,7 +216,7 @@ def run_layers(
         else:
             publish_layer(spark, layout, options)
         done.append(layer)
-        _write_progress(spark, layout, done)
+        write_progress(spark, layout, done)
 
 
 def resume(spark: SparkSession, raw: Mapping[str, DataFrame] | None, layout: Layout,
@@ -305,4 +306,5 @@ __all__ = [
     "scoring_layer",
     "shape_rows",
     "train_model",
+    "write_progress",
 ]

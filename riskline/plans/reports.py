@@ -24,6 +24,7 @@ from riskline.operators.features import (
 )
 from riskline.operators.fill import numeric_gap_counts
 from riskline.operators.history import card_history
+from riskline.operators.linked import card_groups, linked_history
 from riskline.operators.profiling import (
     duplicate_ids_after_join,
     fanout,
@@ -69,6 +70,58 @@ def card_history_features(spark: SparkSession, folder: str) -> DataFrame:
         "seconds_since_last")
 
 
+#: Identity columns that together tell one device from another.
+DEVICE_COLUMNS = ("device_info", "id_30", "id_31", "id_33")
+
+
+def linked_card_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Each transaction with the size and the earlier frauds of its group of linked cards.
+
+    Cards are linked by the devices they were used on, over both splits together.
+    """
+    payments, uses = [], []
+    for split, (facts, side) in SPLITS.items():
+        txn = raw(spark, folder, facts)
+        label = "is_fraud" if "is_fraud" in txn.columns else "CAST(NULL AS INT) AS is_fraud"
+        payments.append(txn.selectExpr(
+            f"'{split}' AS split", KEY, "card1", "transaction_dt", label))
+        uses.append(txn.select(KEY, "card1").dropna().join(
+            raw(spark, folder, side).select(KEY, *DEVICE_COLUMNS).dropna(), KEY))
+    groups = card_groups(uses[0].union(uses[1]), "card1", DEVICE_COLUMNS)
+    return linked_history(payments[0].union(payments[1]), groups).drop("is_fraud")
+
+
+LINKED_CARDS_SQL = """
+    WITH RECURSIVE payments AS (
+        SELECT 'train' AS split, transaction_id, card1, transaction_dt, is_fraud FROM txn_train
+        UNION ALL
+        SELECT 'score', transaction_id, card1, transaction_dt, NULL FROM txn_score),
+    devices AS (
+        SELECT 'train' AS split, transaction_id, device_info, id_30, id_31, id_33 FROM ident_train
+        UNION ALL
+        SELECT 'score', transaction_id, device_info, id_30, id_31, id_33 FROM ident_score),
+    uses AS (
+        SELECT DISTINCT card1, (device_info, id_30, id_31, id_33) AS device
+        FROM payments JOIN devices USING (split, transaction_id)
+        WHERE device_info IS NOT NULL AND id_30 IS NOT NULL AND id_31 IS NOT NULL
+          AND id_33 IS NOT NULL),
+    links AS (
+        SELECT DISTINCT a.card1 AS a, b.card1 AS b FROM uses a JOIN uses b USING (device)),
+    reached AS (
+        SELECT DISTINCT card1 AS card, card1 AS first FROM payments
+        UNION
+        SELECT links.b, reached.first FROM reached JOIN links ON links.a = reached.card
+        WHERE reached.first < links.b),
+    groups AS (SELECT card AS card1, min(first) AS group_id FROM reached GROUP BY card),
+    sizes AS (SELECT group_id, count(*) AS group_cards FROM groups GROUP BY group_id)
+    SELECT split, transaction_id, card1, transaction_dt, group_id, group_cards,
+           CAST(coalesce(sum(CASE WHEN is_fraud = 1 THEN 1 ELSE 0 END) OVER (
+               PARTITION BY group_id ORDER BY transaction_dt
+               RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS BIGINT) AS earlier_frauds
+    FROM payments JOIN groups USING (card1) JOIN sizes USING (group_id)
+"""
+
+
 CARD_HISTORY_SQL = """
     WITH payments AS (
         SELECT 'train' AS split, transaction_id, card1, transaction_dt, transaction_amt FROM txn_train

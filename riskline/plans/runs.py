@@ -12,14 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
+from riskline.operators.calibration import CALIBRATED_COLUMN, calibrate
 from riskline.operators.categories import fit_categories, with_categories
 from riskline.operators.contracts import ID_COLUMN
+from riskline.operators.enrich import enrich
 from riskline.operators.evaluation import feature_drift, ranking_quality
 from riskline.operators.explain import explain
-from riskline.operators.features import LABEL_COLUMN, FeatureSpec, training_table
+from riskline.operators.features import LABEL_COLUMN, FeatureSpec, align, training_table
+from riskline.operators.fill import fill_numeric
 from riskline.operators.model import (
     boosted_trees, coefficients, feature_arrays, fit, fraud_probability, score)
 from riskline.operators.publish import read_published
+from riskline.operators.renamed import renamed_features, with_features_renamed
+from riskline.operators.tuning import STEPS, tuned_penalties
 from riskline.plans.layers import (
     RAW_TABLES,
     Layout,
@@ -34,7 +39,7 @@ from riskline.plans.layers import (
 from riskline.plans.reports import enrich_and_fill_score, enrich_and_fill_train, raw
 from riskline.sources.manifest import load_manifest, save_manifest
 from riskline.sources.models import save_model
-from riskline.sources.tables import scan_table, storage_root, stored
+from riskline.sources.tables import replace_table, scan_table, storage_root, stored
 
 
 def raw_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -197,6 +202,65 @@ def evaluate_fraud_model(spark: SparkSession, folder: str) -> DataFrame:
     return ranking_quality(scored)
 
 
+def calibrate_fraud_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Fraud probabilities before and after calibration on transactions the model never saw.
+
+    The calibrated model is stored. Held-out training transactions and scoring
+    transactions are returned as two parts.
+    """
+    train, scoring, spec = feature_tables(spark, folder, "calibration")
+    is_held_out = F.col("transaction_dt") >= TEST_FROM
+    held_out = train.where(is_held_out)
+    model = fit(train.where(~is_held_out), spec)
+    calibrated = calibrate(model, held_out, spec)
+    save_model(calibrated, new_layout(spark, "calibration").model)
+
+    def part(name: str, rows: DataFrame, label: str) -> DataFrame:
+        return calibrated.transform(rows).select(
+            F.lit(name).alias("part"), ID_COLUMN, F.expr(label).alias(LABEL_COLUMN),
+            fraud_probability(model).alias("fraud_probability"), CALIBRATED_COLUMN)
+
+    return part("held_out", held_out, LABEL_COLUMN).union(
+        part("score", scoring, "CAST(NULL AS INT)"))
+
+
+#: Penalties to choose from, and the days at which the windows of later transactions start.
+PENALTIES = (0.0005, 0.005, 0.05, 0.5)
+WINDOW_DAYS = (90, 120, 150)
+
+
+def tune_fraud_model(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each penalty's models rank later frauds; the best one's final model is stored."""
+    train = stored(training_features(spark, folder), "tuned-features")
+    spec = FeatureSpec.infer(train)
+    starts = [day * 86_400 for day in WINDOW_DAYS]
+    found = tuned_penalties(train, spec, PENALTIES, list(zip(starts, [*starts[1:], None])),
+                            "transaction_dt")
+    chosen = next(row[0] for row in found if row[-1])
+    save_model(fit(train, spec, max_iter=STEPS, solver="lbfgs", penalty=chosen),
+               new_layout(spark, "tuned").model)
+    return spark.createDataFrame(
+        [(penalty, start // 86_400, *rest) for penalty, start, *rest in found],
+        "penalty double, first_day int, fit_rows bigint, test_rows bigint, pr_auc double, "
+        "chosen boolean")
+
+
+def repair_renamed_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of lost features and new scoring columns, and how far their values differ.
+
+    Scoring features with the matched columns in place are stored.
+    """
+    tables = raw_tables(spark, folder)
+    train = enrich(tables["txn_train"], tables["ident_train"])
+    scoring = enrich(tables["txn_score"], tables["ident_score"])
+    spec = FeatureSpec.infer(train)
+    pairs = renamed_features(train, scoring, spec)
+    replace_table(align(fill_numeric(with_features_renamed(scoring, pairs)), spec),
+                  new_layout(spark, "renamed-features").gold("score"))
+    return spark.createDataFrame(
+        pairs, "feature string, candidate string, distance double, matched boolean")
+
+
 #: Weight of the squared weights in fits on category values.
 CATEGORY_PENALTY = 0.05
 

@@ -29,6 +29,7 @@ CASES = {
     "non_finite_feature_rows": (reports.non_finite_feature_rows,
                                 reports.NON_FINITE_FEATURE_ROWS_SQL),
     "card_history_features": (reports.card_history_features, reports.CARD_HISTORY_SQL),
+    "linked_card_features": (reports.linked_card_features, reports.LINKED_CARDS_SQL),
     "resolve_repeated_transactions": (reports.resolve_repeated_transactions,
                                       reports.RESOLVED_TRANSACTIONS_SQL),
     "feature_manifest": (runs.feature_manifest, runs.FEATURE_MANIFEST_SQL),
