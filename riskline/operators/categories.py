@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from riskline.functions import sql
 from riskline.functions.columns import quoted
 from riskline.operators.features import FeatureSpec
-from riskline.operators.model import PROBABILITY_COLUMN, VECTOR_COLUMN
+from riskline.operators.model import PROBABILITY_COLUMN, VECTOR_COLUMN, without_summaries
 
 
 def with_categories(df: DataFrame, spec: FeatureSpec, categories: Sequence[str]) -> DataFrame:
@@ -49,10 +49,10 @@ def fit_categories(training: DataFrame, spec: FeatureSpec, categories: Sequence[
     # Unknown values get the last place, which the encoder leaves out.
     encode = [StringIndexer(inputCols=names, outputCols=places, handleInvalid="keep"),
               OneHotEncoder(inputCols=places, outputCols=flags, dropLast=True)] if names else []
-    return Pipeline(stages=[
+    return without_summaries(Pipeline(stages=[
         *encode,
         VectorAssembler(inputCols=[*map(quoted, spec.features), *flags], outputCol=VECTOR_COLUMN),
         LogisticRegression(featuresCol=VECTOR_COLUMN, labelCol=spec.label_column,
                            probabilityCol=PROBABILITY_COLUMN, regParam=2 * penalty,
                            maxIter=max_iter, tol=1e-9),
-    ]).fit(training)
+    ]).fit(training))

@@ -111,13 +111,26 @@ def fit(
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     try:
-        return PipelineModel(stages=[
+        return without_summaries(PipelineModel(stages=[
             packer,
-            _regression(rows, spec, max_iter, tol, solver, family, penalty).fit(rows)])
+            _regression(rows, spec, max_iter, tol, solver, family, penalty).fit(rows)]))
     finally:
         rows.unpersist()
 
 
+def without_summaries(model: PipelineModel) -> PipelineModel:
+    """``model``, its logistic regressions freed of what they remember of their fit.
+
+    That memory holds the session. Scoring sends the model to tasks, which
+    fails once the session has observed any write, as a publish does.
+    """
+    for stage in model.stages:
+        if isinstance(stage, LogisticRegressionModel):
+            none = SparkSession.active().sparkContext._jvm.scala.Option.empty()
+            stage._call_java("setSummary", none)
+    return model
+
+
 def _regression(rows: DataFrame, spec: FeatureSpec, max_iter: int, tol: float,
                 solver: str, family: str,
                 penalty: float) -> LogisticRegression | GeneralizedLinearRegression:

@@ -8,10 +8,12 @@ import numpy as np
 import pytest
 
 from riskline.operators.calibration import calibrate
+from riskline.operators.categories import fit_categories, with_categories
 from riskline.operators.components import components
 from riskline.operators.features import FeatureSpec
 from riskline.operators.linked import card_groups, linked_history
-from riskline.operators.model import fit, fraud_probability
+from riskline.operators.model import fit, fraud_probability, score
+from riskline.operators.publish import publish
 from riskline.operators.renamed import renamed_features, with_features_renamed
 from riskline.operators.tuning import tuned_penalties
 from riskline.sources.models import load_model, save_model
@@ -52,6 +54,15 @@ def test_calibration_is_the_closest_rising_function_of_the_score(spark, scratch,
         calibrate(model, held_out.where("false"), SPEC)
 
 
+def test_penalised_models_score_after_a_publish_in_the_same_session(spark, scratch):
+    rows = made_up(spark, 50, 7)
+    publish(rows.selectExpr("transaction_id", "x AS fraud_probability"), f"{scratch}/published")
+    numbers, shops = fit(rows, SPEC, solver="lbfgs", penalty=0.1), with_categories(rows, SPEC, ["x"])
+    assert score(numbers, rows, SPEC).where("fraud_probability > 0").count() == 50
+    categories = fit_categories(shops, SPEC, ["x"], penalty=0.1)
+    assert score(categories, shops, SPEC).where("fraud_probability > 0").count() == 50
+
+
 def test_the_penalty_is_chosen_on_later_rows_only(spark):
     rows = made_up(spark, 600, 3).selectExpr("*", "transaction_id AS at")
     # From row 500 on labels are turned round: a fit that saw them would rank them well.
