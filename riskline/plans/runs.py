@@ -17,7 +17,7 @@ from riskline.operators.categories import fit_categories, with_categories
 from riskline.operators.contracts import ID_COLUMN
 from riskline.operators.enrich import enrich
 from riskline.operators.evaluation import feature_drift, ranking_quality
-from riskline.operators.explain import explain
+from riskline.operators.explain import explain, explain_trees
 from riskline.operators.features import LABEL_COLUMN, FeatureSpec, align, training_table
 from riskline.operators.fill import fill_numeric
 from riskline.operators.model import (
@@ -287,6 +287,14 @@ def train_boosted_trees(spark: SparkSession, folder: str) -> DataFrame:
     return score(model, scoring, spec)
 
 
+def explain_boosted_tree_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The boosted trees' score of each scoring row, split into what every feature adds to it."""
+    train, scoring, spec = feature_tables(spark, folder, "explained-trees")
+    model, path = boosted_trees(train, spec), new_layout(spark, "explained-trees").model
+    save_model(model, path)
+    return explain_trees(model, path, scoring, spec)
+
+
 def training_features(spark: SparkSession, folder: str) -> DataFrame:
     train = enrich_and_fill_train(spark, folder)
     return training_table(train, FeatureSpec.infer(train))
