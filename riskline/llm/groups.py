@@ -1,4 +1,4 @@
-"""Helpers for work on groups of rows: blocks of large groups, streams of whole groups, components."""
+"""Helpers for work on groups of rows: blocks of large groups, streams of whole groups."""
 
 from __future__ import annotations
 
@@ -9,8 +9,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskline.llm.storage import stored
-
 
 def block_pairs(df: DataFrame, key: str, item: str, parts: Column, name: str = "group") -> DataFrame:
     """Rows dealt so that any two rows of a key meet in at least one group of bounded size.
@@ -82,32 +80,3 @@ def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> Non
             if (above == labels).all():
                 break
             labels[:] = above
-
-
-def components(edges: DataFrame) -> DataFrame:
-    """``node`` and ``component``, the smallest node it is linked to by a chain of edges.
-
-    ``edges`` has columns ``a`` and ``b``; nodes without an edge to another
-    node are left out. Each round hangs larger neighbours, then smaller ones,
-    on the smallest neighbour (star contraction), so rounds grow with the
-    logarithm of the longest chain. Minima are pre-aggregated and no task
-    holds a node's neighbours.
-    """
-    edges = stored(edges.where("a <> b").select(F.greatest("a", "b").alias("a"),
-                                                F.least("a", "b").alias("b")).distinct(), "edges")
-    state = None
-    while True:
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
-        state = now
-        for larger in (True, False):
-            low = edges.groupBy("a").agg(F.min("b").alias("low")).withColumnRenamed("a", "node")
-            if larger:
-                edges = edges.join(low, F.col("b") == F.col("node"), "left").select(
-                    "a", F.coalesce("low", "b").alias("b")).distinct()
-            else:
-                edges = (edges.join(low, F.col("a") == F.col("node")).where("b <> low")
-                         .select(F.col("b").alias("a"), F.col("low").alias("b"))
-                         .union(low.select("node", "low")).distinct())
-            edges = stored(edges, "edges")

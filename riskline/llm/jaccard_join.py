@@ -25,9 +25,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskline.llm.groups import block_pairs, components, in_groups, merge_labels, whole_groups
-from riskline.llm.storage import stored
+from riskline.llm.groups import block_pairs, in_groups, merge_labels, whole_groups
 from riskline.llm.words import blocks, mix, run_hashes, split_words
+from riskline.operators.components import components
+from riskline.sources.tables import stored
 
 N = 5
 SIMILARITY = 0.8
