@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from riskline.operators.calibration import CALIBRATED_COLUMN, calibrate
-from riskline.operators.categories import fit_categories, with_categories
+from riskline.operators.categories import fit_categories, score_categories, with_categories
 from riskline.operators.contracts import ID_COLUMN
 from riskline.operators.enrich import enrich
 from riskline.operators.evaluation import feature_drift, ranking_quality
@@ -271,12 +271,11 @@ def score_with_category_features(spark: SparkSession, folder: str) -> DataFrame:
     categories = ["card1", *[f.name for f in train.schema.fields
                              if isinstance(f.dataType, StringType)]]
     spec = FeatureSpec.infer(train, exclude=["card1"])
-    layout = new_layout(spark, "category-features")
-    model = fit_categories(stored(with_categories(train, spec, categories), "category-rows"),
-                           spec, categories, CATEGORY_PENALTY)
-    save_model(model, layout.model)
-    return score(model, with_categories(enrich_and_fill_score(spark, folder), spec, categories),
-                 spec)
+    path = new_layout(spark, "category-features").model
+    fit_categories(stored(with_categories(train, spec, categories), "category-rows"),
+                   spec, categories, CATEGORY_PENALTY, path)
+    scoring = with_categories(enrich_and_fill_score(spark, folder), spec, categories)
+    return score_categories(scoring, spec, path)
 
 
 def train_boosted_trees(spark: SparkSession, folder: str) -> DataFrame:

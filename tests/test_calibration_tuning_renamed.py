@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from riskline.operators.calibration import calibrate
-from riskline.operators.categories import fit_categories, with_categories
+from riskline.operators.categories import fit_categories, score_categories, with_categories
 from riskline.operators.components import components
 from riskline.operators.features import FeatureSpec
 from riskline.operators.linked import card_groups, linked_history
@@ -59,8 +59,9 @@ def test_penalised_models_score_after_a_publish_in_the_same_session(spark, scrat
     publish(rows.selectExpr("transaction_id", "x AS fraud_probability"), f"{scratch}/published")
     numbers, shops = fit(rows, SPEC, solver="lbfgs", penalty=0.1), with_categories(rows, SPEC, ["x"])
     assert score(numbers, rows, SPEC).where("fraud_probability > 0").count() == 50
-    categories = fit_categories(shops, SPEC, ["x"], penalty=0.1)
-    assert score(categories, shops, SPEC).where("fraud_probability > 0").count() == 50
+    fit_categories(shops, SPEC, ["x"], 0.1, f"{scratch}/model")
+    assert score_categories(shops, SPEC, f"{scratch}/model").where(
+        "fraud_probability > 0").count() == 50
 
 
 def test_the_penalty_is_chosen_on_later_rows_only(spark):
