@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskline.functions import sql
 from riskline.operators.features import FeatureSpec
 from riskline.operators.totals import running_totals
+from riskline.sources.tables import stored
 
 
 def ranking_quality(scored: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -34,30 +37,88 @@ def ranking_quality(scored: DataFrame, threshold: float = 0.5) -> DataFrame:
         "try_divide(caught, fraud_count) AS recall")
 
 
+#: A value's bin: bins rise with the value and are 1/64 of it wide; 0 and NaN have their own.
+VALUE_BIN = """CAST(CASE WHEN isnan(value) THEN 200000 WHEN value = 0 THEN 0
+    ELSE signum(value) * (floor(64 * least(ln(abs(value)), 1000D)) + 50000) END AS BIGINT)"""
+
+
 def feature_drift(training: DataFrame, scoring: DataFrame, spec: FeatureSpec) -> DataFrame:
     """Per feature the share of zeros in both tables and the distance of their distributions.
 
     ``distance`` is the largest difference between the shares of rows at or
     below any one number (Kolmogorov-Smirnov): 0 for equal distributions, 1
     for disjoint ones. NaN is greater than every number. Shares of an empty table are null.
+
+    A first pass counts values in narrow bins, which gives the difference at the end of
+    each bin. Exact values are moved only from bins that may hold a larger one inside.
+    """
+    bins = stored(gaps(binned(feature_values(training, scoring, spec))), "drift-bins")
+    inside = open_bins(bins)
+    # At most one row a feature; columns without open bins are not read again.
+    positions = {r.position for r in inside.select("position").distinct().collect()}
+    exact = gaps_inside(feature_values(training, scoring, spec, positions), inside)
+    names = F.array(*[F.lit(name) for name in spec.features]).cast("array<string>")
+    return bins.selectExpr("position", "IF(bin = 0, train, 0) AS train_zeros",
+                           "IF(bin = 0, score, 0) AS score_zeros", "train_rows", "score_rows",
+                           "gap").unionByName(exact, allowMissingColumns=True).groupBy(
+        "position").agg(
+        F.get(names, F.col("position")).alias("feature"),
+        F.expr("try_divide(sum(train_zeros), max(train_rows))").alias("train_zero_share"),
+        F.expr("try_divide(sum(score_zeros), max(score_rows))").alias("score_zero_share"),
+        F.max("gap").alias("distance"))
+
+
+def feature_values(training: DataFrame, scoring: DataFrame, spec: FeatureSpec,
+                   positions: Collection[int] | None = None) -> DataFrame:
+    """``train`` and ``score`` (1 or 0), ``position``, ``value`` and ``bin`` of every value.
+
+    With ``positions``, of the features there only.
     """
     cells = ", ".join(f"struct({i} AS position, {sql.ident(name)} AS value)"
-                      for i, name in enumerate(spec.features))
+                      for i, name in enumerate(spec.features)
+                      if positions is None or i in positions)
     if not cells:
         cells = "struct(CAST(NULL AS INT) AS position, CAST(NULL AS DOUBLE) AS value)"
-    both = training.selectExpr("1L AS train", "0L AS score", f"inline(array({cells}))").unionAll(
+    return training.selectExpr("1L AS train", "0L AS score", f"inline(array({cells}))").unionAll(
         scoring.selectExpr("0L AS train", "1L AS score", f"inline(array({cells}))")
-    ).where("position IS NOT NULL")
-    values = running_totals(
-        both.groupBy("position", "value").agg(F.sum("train").alias("train"),
-                                              F.sum("score").alias("score")),
-        "position", "value", ["train", "score"])
-    rows = values.groupBy("position").agg(F.sum("train").alias("train_rows"),
-                                          F.sum("score").alias("score_rows"))
-    names = F.array(*[F.lit(name) for name in spec.features]).cast("array<string>")
-    return values.join(rows, "position").groupBy("position").agg(
-        F.get(names, F.col("position")).alias("feature"),
-        F.expr("try_divide(sum(IF(value = 0, train, 0)), max(train_rows))").alias("train_zero_share"),
-        F.expr("try_divide(sum(IF(value = 0, score, 0)), max(score_rows))").alias("score_zero_share"),
-        F.expr("max(abs(try_divide(running_train, train_rows)"
-               " - try_divide(running_score, score_rows)))").alias("distance"))
+    ).where("position IS NOT NULL").withColumn("bin", F.expr(VALUE_BIN))
+
+
+def binned(both: DataFrame) -> DataFrame:
+    """Rows of both tables in each bin, and whether its values differ."""
+    return both.groupBy("position", "bin").agg(
+        F.sum("train").alias("train"), F.sum("score").alias("score"),
+        (F.min("value") < F.max("value")).alias("differ"))
+
+
+def gaps(bins: DataFrame) -> DataFrame:
+    """``bins`` with running counts, the rows of each table and the ``gap`` after each bin."""
+    running = running_totals(bins, "position", "bin", ["train", "score"])
+    rows = bins.groupBy("position").agg(F.sum("train").alias("train_rows"),
+                                        F.sum("score").alias("score_rows"))
+    return running.join(rows, "position").withColumn("gap", F.expr(
+        "abs(try_divide(running_train, train_rows) - try_divide(running_score, score_rows))"))
+
+
+def open_bins(bins: DataFrame) -> DataFrame:
+    """Bins of the output of :func:`gaps` that may hold a greater gap than any bin's end.
+
+    Inside a bin the gap is greatest if all rows of one table come before those of the other.
+    """
+    greatest = bins.groupBy("position").agg(F.max("gap").alias("known"))
+    return bins.join(greatest, "position").where("""differ AND known < greatest(
+        try_divide(running_train, train_rows) - try_divide(running_score - score, score_rows),
+        try_divide(running_score, score_rows) - try_divide(running_train - train, train_rows))""").selectExpr(
+        "position", "bin", "train_rows", "score_rows",
+        "running_train - train AS train_before", "running_score - score AS score_before")
+
+
+def gaps_inside(both: DataFrame, bins: DataFrame) -> DataFrame:
+    """``position`` and ``gap`` at each distinct value in ``bins``."""
+    values = both.join(bins.select("position", "bin"), ["position", "bin"]).groupBy(
+        (F.col("position") * 1_000_000 + F.col("bin")).alias("place"), "value").agg(
+        F.sum("train").alias("train"), F.sum("score").alias("score"))
+    return running_totals(values, "place", "value", ["train", "score"]).join(
+        bins.withColumn("place", F.col("position") * 1_000_000 + F.col("bin")), "place"
+    ).selectExpr("position", """abs((train_before + running_train) / train_rows
+                                    - (score_before + running_score) / score_rows) AS gap""")

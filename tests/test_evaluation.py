@@ -5,8 +5,9 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from riskline.operators.categories import fit_categories, with_categories
-from riskline.operators.evaluation import feature_drift, ranking_quality
+from riskline.operators.categories import fit_categories, score_categories, with_categories
+from riskline.operators.evaluation import (
+    binned, feature_drift, feature_values, gaps, open_bins, ranking_quality)
 from riskline.operators.features import FeatureSpec
 from riskline.operators.model import boosted_trees, class_probabilities, fit, score
 
@@ -43,6 +44,27 @@ def test_drift_is_the_largest_gap_of_the_distributions(spark):
     assert (got["apart"].train_zero_share, got["apart"].score_zero_share) == (1.0, 0.0)
 
 
+def test_drift_inside_a_bin_is_found_and_other_bins_stay_out(spark):
+    draw = np.random.default_rng(5)
+    # The last two features differ only within one narrow bin: around 1000, and around -1000.
+    a = np.column_stack([draw.lognormal(0, 3, 500) * draw.choice([-1, 1], 500),
+                         1000 + np.arange(500) / 100, -1000 - np.arange(500) / 100])
+    b = np.column_stack([draw.lognormal(0.4, 3, 300) * draw.choice([-1, 1], 300),
+                         1002 + np.arange(300) / 1000, -1002 - np.arange(300) / 1000])
+    a[:3, 0], b[:2, 0] = (np.inf, -np.inf, -0.0), (np.inf, 5e-324)
+    spec = FeatureSpec("id", "y", ("wide", "up", "down"))
+    old, new = (spark.createDataFrame(x.tolist(), "wide double, up double, down double")
+                for x in (a, b))
+    got = {r.position: r.distance for r in feature_drift(old, new, spec).collect()}
+    for i in range(3):
+        both = np.concatenate([a[:, i], b[:, i]])
+        gap = max(abs((a[:, i] <= x).mean() - (b[:, i] <= x).mean()) for x in both)
+        assert got[i] == pytest.approx(gap)
+    bins = gaps(binned(feature_values(old, new, spec, [0])))
+    assert open_bins(bins).count() < bins.count() / 4
+    assert {r.distance for r in feature_drift(old, new.limit(0), spec).collect()} == {None}
+
+
 def penalised(x: np.ndarray, y: np.ndarray, penalty: float, classes: int) -> np.ndarray:
     """Class probabilities at the minimum of the penalised log-loss, by gradient descent."""
     sd = x.std(0, ddof=1)
@@ -64,22 +86,22 @@ def made_up_rows(count: int = 300):
     return x, shop, y
 
 
-def test_category_fit_reaches_the_exact_minimum(spark):
+def test_category_fit_reaches_the_exact_minimum(spark, scratch):
     x, shop, y = made_up_rows()
     names = np.array(["", "a", "A ", None])
     df = spark.createDataFrame([(i, int(y[i]), float(x[i]), names[shop[i]]) for i in range(len(x))],
                                "transaction_id bigint, is_fraud int, x double, shop string")
     spec = FeatureSpec("transaction_id", "is_fraud", ("x",))
-    rows = with_categories(df, spec, ["shop"])
-    model = fit_categories(rows, spec, ["shop"], penalty=0.05)
-    got = [r[1] for r in sorted(score(model, rows, spec).collect())]
+    rows = with_categories(df, spec, ["shop", "absent"])
+    fit_categories(rows, spec, ["shop", "absent"], penalty=0.05, path=scratch)
+    got = [r[1] for r in sorted(score_categories(rows, spec, scratch).collect())]
     # A two-class fit has one weight a feature, half on each side here, so half the penalty twice.
     want = penalised(np.column_stack([x, *[shop == k for k in range(3)]]), y, 0.1, 2)[:, 1]
     assert np.allclose(got, want, atol=2e-3)
     unknown = with_categories(spark.createDataFrame(
         [(1, 0.5, "new"), (2, 0.5, None)], "transaction_id bigint, x double, shop string"),
-        spec, ["shop"])
-    first, second = score(model, unknown, spec).collect()
+        spec, ["shop", "absent"])
+    first, second = score_categories(unknown, spec, scratch).collect()
     assert first.fraud_probability == second.fraud_probability
 
 
