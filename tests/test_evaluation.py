@@ -105,6 +105,21 @@ def test_category_fit_reaches_the_exact_minimum(spark, scratch):
     assert first.fraud_probability == second.fraud_probability
 
 
+@pytest.mark.parametrize("features, categories, label, low, high", [
+    (("x",), [], "is_fraud", 0.2, 0.5), ((), ["shop"], "is_fraud", 0.33, 0.34), (("x",), ["shop"], "1", 1, 1)])
+def test_category_fits_need_no_numbers_no_categories_and_one_label(
+        spark, scratch, features, categories, label, low, high):
+    df = spark.range(60).selectExpr(
+        "id AS transaction_id", "INT(id % 3 = 0) AS is_fraud", "DOUBLE(id) AS x",
+        "IF(id % 2 = 0, 'a', 'b') AS shop").selectExpr(
+        "transaction_id", f"{label} AS is_fraud", "x", "shop")
+    spec = FeatureSpec("transaction_id", "is_fraud", features)
+    rows = with_categories(df, spec, categories)
+    fit_categories(rows, spec, categories, 0.1, scratch)
+    got = [r.fraud_probability for r in score_categories(rows, spec, scratch).collect()]
+    assert len(got) == 60 and low <= min(got) <= max(got) <= high
+
+
 def test_three_class_fit_reaches_the_exact_minimum_and_two_classes_are_refused(spark):
     x, shop, y = made_up_rows()
     severity = y * (1 + (shop > 1))
