@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskline.sources.tables import stored
+from riskline.sources.tables import shuffled, stored
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -28,10 +28,10 @@ def components(edges: DataFrame) -> DataFrame:
         for larger in (True, False):
             low = edges.groupBy("a").agg(F.min("b").alias("low")).withColumnRenamed("a", "node")
             if larger:
-                edges = edges.join(low, F.col("b") == F.col("node"), "left").select(
+                edges = edges.join(shuffled(low), F.col("b") == F.col("node"), "left").select(
                     "a", F.coalesce("low", "b").alias("b")).distinct()
             else:
-                edges = (edges.join(low, F.col("a") == F.col("node")).where("b <> low")
+                edges = (edges.join(shuffled(low), F.col("a") == F.col("node")).where("b <> low")
                          .select(F.col("b").alias("a"), F.col("low").alias("b"))
                          .union(low.select("node", "low")).distinct())
             edges = stored(edges, "edges")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from riskline.functions.columns import ref
 from riskline.operators.components import components
 from riskline.operators.totals import running_totals
-from riskline.sources.tables import stored
+from riskline.sources.tables import shuffled, stored
 
 
 def card_groups(uses: DataFrame, card: str, device: Sequence[str]) -> DataFrame:
@@ -31,7 +31,7 @@ def card_groups(uses: DataFrame, card: str, device: Sequence[str]) -> DataFrame:
         F.sha2(F.to_json(F.struct(*map(ref, device))), 256).alias("device"))
     pairs = stored(known.distinct(), "card-devices")
     first = pairs.groupBy("device").agg(F.min("card").alias("b"))
-    links = pairs.join(first, "device").select(F.col("card").alias("a"), "b")
+    links = pairs.join(shuffled(first), "device").select(F.col("card").alias("a"), "b")
     return components(links).select(F.col("node").alias(card), F.col("component").alias("group_id"))
 
 
@@ -44,16 +44,16 @@ def linked_history(payments: DataFrame, groups: DataFrame, card: str = "card1",
     ``earlier_frauds`` counts the group's rows with ``fraud`` 1 and a smaller
     ``at``; repeated rows count. Rows without a card or a time have null features.
     """
-    cards = payments.select(ref(card)).dropna().distinct().join(groups, card, "left").select(
+    cards = payments.select(ref(card)).dropna().distinct().join(shuffled(groups), card, "left").select(
         ref(card), F.coalesce("group_id", ref(card)).alias("group_id"))
     cards = stored(cards, "card-groups")
     sizes = cards.groupBy("group_id").agg(F.count("*").alias("group_cards"))
     seconds = payments.dropna(subset=[card, at]).groupBy(ref(card), ref(at)).agg(
         F.count_if(ref(fraud) == 1).alias("frauds"))
-    moments = seconds.join(cards, card).groupBy("group_id", ref(at)).agg(
+    moments = seconds.join(shuffled(cards), card).groupBy("group_id", ref(at)).agg(
         F.sum("frauds").alias("frauds"))
     earlier = running_totals(moments, "group_id", at, ["frauds"]).select(
         "group_id", ref(at), (F.col("running_frauds") - F.col("frauds")).alias("earlier_frauds"))
-    return (payments.join(cards.join(sizes, "group_id"), card, "left")
-            .join(earlier, ["group_id", at], "left")
+    return (payments.join(shuffled(cards.join(shuffled(sizes), "group_id")), card, "left")
+            .join(shuffled(earlier), ["group_id", at], "left")
             .select(*map(ref, payments.columns), "group_id", "group_cards", "earlier_frauds"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskline.functions.columns import ref
-from riskline.sources.tables import stored
+from riskline.sources.tables import shuffled, stored
 
 
 def running_totals(rows: DataFrame, group: str, order: str, values: Sequence[str]) -> DataFrame:
@@ -29,6 +29,6 @@ def running_totals(rows: DataFrame, group: str, order: str, values: Sequence[str
                                 for v in values])
     so_far = Window.partitionBy("__part", group).orderBy(order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    return placed.join(carried, ["__part", group]).select(
+    return placed.join(shuffled(carried), ["__part", group]).select(
         *[ref(c) for c in rows.columns],
         *[(F.sum(ref(v)).over(so_far) + F.col(f"__{v}")).alias(f"running_{v}") for v in values])

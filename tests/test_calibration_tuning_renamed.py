@@ -138,3 +138,12 @@ def test_linked_cards_share_their_frauds_and_odd_rows_have_their_own(spark):
         (9, 10, 1, 3, 3, 0), (9, 10, 1, 3, 3, 0), (3, 10, 0, 3, 3, 0), (5, 20, None, 3, 3, 2),
         (4, 20, 1, 4, 1, 0), (6, 30, 0, 6, 1, 0), (None, 5, 1, None, None, None),
         (4, None, 1, 4, 1, None)]))
+
+
+def test_linked_cards_gather_no_side_of_a_join_on_the_driver(spark, capsys):
+    uses = spark.createDataFrame([(3, "p"), (5, "p"), (5, "q"), (9, "q")], "card1 int, d1 string")
+    payments = spark.createDataFrame([(9, 10, 1), (3, 20, 0)],
+                                     "card1 int, transaction_dt bigint, is_fraud int")
+    linked_history(payments, card_groups(uses, "card1", ["d1"])).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
