@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +39,8 @@ def ranking_quality(scored: DataFrame, threshold: float = 0.5) -> DataFrame:
         "try_divide(caught, fraud_count) AS recall")
 
 
+#: Rows whose values are counted at once.
+COUNTED_ROWS = 65_536
 #: A value's bin: bins rise with the value and are 1/64 of it wide; 0 and NaN have their own.
 VALUE_BIN = """CAST(CASE WHEN isnan(value) THEN 200000 WHEN value = 0 THEN 0
     ELSE signum(value) * (floor(64 * least(ln(abs(value)), 1000D)) + 50000) END AS BIGINT)"""
@@ -70,18 +74,43 @@ def feature_drift(training: DataFrame, scoring: DataFrame, spec: FeatureSpec) ->
 
 def feature_values(training: DataFrame, scoring: DataFrame, spec: FeatureSpec,
                    positions: Collection[int] | None = None) -> DataFrame:
-    """``train`` and ``score`` (1 or 0), ``position``, ``value`` and ``bin`` of every value.
+    """``position``, ``value`` and ``bin``, and how many rows of ``train`` and ``score`` hold it.
 
-    With ``positions``, of the features there only.
+    With ``positions``, of the features there only. Values are counted where the rows
+    lie, ``COUNTED_ROWS`` at a time, so a value can come several times.
     """
-    cells = ", ".join(f"struct({i} AS position, {sql.ident(name)} AS value)"
-                      for i, name in enumerate(spec.features)
-                      if positions is None or i in positions)
-    if not cells:
-        cells = "struct(CAST(NULL AS INT) AS position, CAST(NULL AS DOUBLE) AS value)"
-    return training.selectExpr("1L AS train", "0L AS score", f"inline(array({cells}))").unionAll(
-        scoring.selectExpr("0L AS train", "1L AS score", f"inline(array({cells}))")
-    ).where("position IS NOT NULL").withColumn("bin", F.expr(VALUE_BIN))
+    chosen = [i for i in range(len(spec.features)) if positions is None or i in positions]
+
+    def counted(table: DataFrame) -> DataFrame:
+        columns = [f"CAST({sql.ident(spec.features[i])} AS DOUBLE) AS value_{i}" for i in chosen]
+        return table.selectExpr(*columns or ["0D AS nothing"]).mapInArrow(
+            lambda batches: _value_counts(batches, chosen), "position int, value double, rows long")
+
+    return counted(training).selectExpr("rows AS train", "0L AS score", "position", "value").unionAll(
+        counted(scoring).selectExpr("0L", "rows", "position", "value")
+    ).withColumn("bin", F.expr(VALUE_BIN))
+
+
+def _value_counts(batches: Iterable[pa.RecordBatch],
+                  positions: Sequence[int]) -> Iterator[pa.RecordBatch]:
+    """Each feature's distinct values and their rows; column i holds feature ``positions[i]``."""
+    def counts(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for column, position in enumerate(positions):
+            values, rows = np.unique(np.concatenate(
+                [batch.column(column).to_numpy(zero_copy_only=False) for batch in held]),
+                return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(values), position, np.int32)), pa.array(values),
+                 pa.array(rows.astype(np.int64))], ["position", "value", "rows"])
+
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= COUNTED_ROWS:
+            yield from counts(held)
+            held = []
+    if held:
+        yield from counts(held)
 
 
 def binned(both: DataFrame) -> DataFrame:
