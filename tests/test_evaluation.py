@@ -9,7 +9,8 @@ from riskline.operators.categories import fit_categories, score_categories, with
 from riskline.operators.evaluation import (
     binned, feature_drift, feature_values, gaps, open_bins, ranking_quality)
 from riskline.operators.features import FeatureSpec
-from riskline.operators.model import boosted_trees, class_probabilities, fit, score
+from riskline.operators import model as models
+from riskline.operators.model import boosted_trees, class_probabilities, fit, score, spread
 
 
 def test_ranking_measures_equal_their_definitions(spark):
@@ -65,6 +66,16 @@ def test_drift_inside_a_bin_is_found_and_other_bins_stay_out(spark):
     assert {r.distance for r in feature_drift(old, new.limit(0), spec).collect()} == {None}
 
 
+def test_equal_values_leave_a_task_as_one_row(spark):
+    spec = FeatureSpec("id", "y", ("x", "z"))
+    table = spark.createDataFrame([(float(i % 3), 5.0) for i in range(900)], "x double, z double")
+    one = table.coalesce(1)
+    got = feature_values(one, one.limit(300), spec).collect()
+    assert sorted((r.position, r.value, r.train, r.score) for r in got) == sorted(
+        [(0, v, n, 0) for v, n in ((0.0, 300), (1.0, 300), (2.0, 300))] + [(1, 5.0, 900, 0)]
+        + [(0, v, 0, 100) for v in (0.0, 1.0, 2.0)] + [(1, 5.0, 0, 300)])
+
+
 def penalised(x: np.ndarray, y: np.ndarray, penalty: float, classes: int) -> np.ndarray:
     """Class probabilities at the minimum of the penalised log-loss, by gradient descent."""
     sd = x.std(0, ddof=1)
@@ -142,3 +153,11 @@ def test_boosted_trees_find_what_a_line_misses(spark):
     spec = FeatureSpec("transaction_id", "is_fraud", ("x",))
     got = np.array([r[1] for r in sorted(score(boosted_trees(df, spec, trees=5), df, spec).collect())])
     assert ((got > 0.5) == (abs(x) < 0.5)).mean() > 0.95
+
+
+def test_fits_hold_rows_in_parts_of_bounded_size(spark, monkeypatch):
+    rows = spark.range(1000).coalesce(1)
+    assert spread(rows, 10).rdd.getNumPartitions() == 1
+    monkeypatch.setattr(models, "PART_NUMBERS", 2000)
+    parts = spread(rows, 10).rdd.glom().map(len).collect()
+    assert len(parts) == 5 and sum(parts) == 1000 and max(parts) <= 220
