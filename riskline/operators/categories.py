@@ -26,7 +26,8 @@ from pyspark.sql.types import StructField, StructType
 from riskline.functions import sql
 from riskline.functions.columns import ref
 from riskline.operators.features import FeatureSpec
-from riskline.operators.model import COEFFICIENT_SCHEMA, VECTOR_COLUMN, without_summaries
+from riskline.operators.model import (
+    COEFFICIENT_SCHEMA, VECTOR_COLUMN, spread, without_summaries)
 from riskline.operators.totals import running_totals
 from riskline.sources.tables import replace_table, scan_table, storage_root
 
@@ -121,7 +122,9 @@ def fit_categories(training: DataFrame, spec: FeatureSpec, categories: Sequence[
                "concat(numbers, array_repeat(1D, size(flags)))")), f"{root}/rows")
     fitted = without_summaries(Pipeline(stages=[LogisticRegression(
         featuresCol=VECTOR_COLUMN, labelCol=spec.label_column, regParam=2 * penalty,
-        maxIter=max_iter, tol=1e-9)]).fit(vectors))
+        maxIter=max_iter, tol=1e-9)]).fit(
+            # A place and a number for each feature and category.
+            spread(vectors, 2 * (width + len(categories)))))
     intercept = float(fitted.stages[0].intercept)
 
     def weighted(terms: DataFrame, name: str) -> DataFrame:
