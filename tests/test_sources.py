@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from riskline.operators.features import FeatureSpec
 from riskline.sources.manifest import load_manifest, save_manifest
@@ -37,3 +38,18 @@ def test_storage_root_is_fresh_under_the_checkpoint_folder(spark):
     base = spark.conf.get("spark.checkpoint.dir")
     first, second = storage_root(spark, "job"), storage_root(spark, "job")
     assert first != second and first.startswith(base.rstrip("/"))
+
+
+def test_wide_tables_are_written_by_compiled_steps(spark, scratch, monkeypatch):
+    setting, seen = "spark.sql.codegen.hugeMethodLimit", []
+    before = spark.conf.get(setting, None)
+    write = DataFrameWriter.parquet
+
+    def watched(writer, path):
+        seen.append(int(spark.conf.get(setting)))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    replace_table(spark.range(3), f"{scratch}/wide")
+    assert seen == [8000]
+    assert spark.conf.get(setting, None) == before
