@@ -23,7 +23,7 @@ from riskline.operators.features import FeatureSpec, align, training_table
 from riskline.plans.layers import (
     LAYERS, RAW_TABLES, SPLITS, Layout, Options, cleaned_split, write_progress)
 from riskline.sources.manifest import save_manifest
-from riskline.sources.tables import replace_table, scan_table
+from riskline.sources.tables import replace_table, scan_table, wide_rows
 
 #: Folders that the stored tables are split into.
 RANGE_COLUMN = "stored_id_range"
@@ -63,7 +63,8 @@ def add_delivery(spark: SparkSession, arrivals: Mapping[str, DataFrame], layout:
     for split, build in (("train", training_table), ("score", align)):
         if rebuilt[split]:
             rows = _ranges(scan_table(spark, layout.silver(split)), rebuilt[split])
-            _replace_ranges(build(rows, spec, keep=[RANGE_COLUMN]), layout.gold(split))
+            # Each stored file holds one range, so rows need not move between tasks.
+            _write_ranges(build(rows, spec, keep=[RANGE_COLUMN]), layout.gold(split))
     save_manifest(spark, spec, layout.manifest)
     write_progress(spark, layout, list(LAYERS[:LAYERS.index("features") + 1]))
     return sorted({part for parts in rebuilt.values() for part in parts})
@@ -117,5 +118,11 @@ def _ranges(df: DataFrame, names: list[str]) -> DataFrame:
 
 def _replace_ranges(df: DataFrame, path: str, *above: str) -> None:
     """Write each range that ``df`` has rows of in place of the stored one."""
-    (df.hint("rebalance", *above, RANGE_COLUMN).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*above, RANGE_COLUMN).parquet(path))
+    _write_ranges(df.hint("rebalance", *above, RANGE_COLUMN), path, *above)
+
+
+def _write_ranges(df: DataFrame, path: str, *above: str) -> None:
+    """As :func:`_replace_ranges`, for rows that lie together by range already."""
+    with wide_rows(df.sparkSession):
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .option("compression", "zstd").partitionBy(*above, RANGE_COLUMN).parquet(path))

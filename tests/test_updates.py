@@ -6,6 +6,7 @@ import glob
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from riskline.operators.features import FeatureSpec, align, training_table
 from riskline.plans.layers import Layout, cleaned_split, completed_layers, resume
@@ -100,3 +101,18 @@ def test_other_columns_are_refused_before_anything_is_stored(spark, scratch):
     with pytest.raises(ValueError, match="txn_train differ from the stored ones in: shop, store"):
         add_delivery(spark, {"txn_train": changed}, layout, "2", width=10)
     assert_equals_full_rebuild(spark, layout, first)
+
+
+def test_features_are_written_where_their_cleaned_rows_lie(spark, scratch, monkeypatch):
+    layout, moved = Layout(scratch), {}
+    write = DataFrameWriter.parquet
+
+    def watched(writer, path):
+        moved[path] = "RebalancePartitions" in writer._df._jdf.queryExecution().toString()
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    first = tables(spark, **FIRST)
+    add_delivery(spark, first, layout, "1", width=10)
+    assert moved[layout.silver("train")] and not moved[layout.gold("train")]
+    assert_equals_full_rebuild(spark, layout, first)
