@@ -53,3 +53,9 @@ def test_wide_tables_are_written_by_compiled_steps(spark, scratch, monkeypatch):
     replace_table(spark.range(3), f"{scratch}/wide")
     assert seen == [8000]
     assert spark.conf.get(setting, None) == before
+
+
+def test_replaced_tables_are_stored_with_zstd(spark, scratch):
+    replace_table(spark.range(3), f"{scratch}/small")
+    assert all(path.endswith(".zstd.parquet") for path in spark.read.parquet(
+        f"{scratch}/small").inputFiles())
