@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from riskline.functions.columns import ref
 from riskline.operators.evaluation import ranking_quality
 from riskline.operators.features import FeatureSpec
-from riskline.operators.model import fit, fraud_probability
+from riskline.operators.model import fit_each, fraud_probability
+from riskline.sources.tables import wide_rows
 
 #: Enough steps for the fit to reach its minimum.
 STEPS = 300
@@ -34,12 +35,14 @@ def tuned_penalties(features: DataFrame, spec: FeatureSpec, penalties: Sequence[
         window = features.where(ref(at) >= start)
         if end is not None:
             window = window.where(ref(at) < end)
-        for penalty in penalties:
-            model = fit(past, spec, max_iter=STEPS, solver="lbfgs", penalty=penalty)
+        models = fit_each(past, spec, penalties, max_iter=STEPS, solver="lbfgs")
+        for penalty, model in zip(penalties, models):
             scored.append(model.transform(window).select(
                 F.lit(f"{penalty!r} {place}").alias("part"), ref(spec.label_column).alias("label"),
                 fraud_probability(model).alias("probability")))
-    quality = {row.part: row for row in ranking_quality(reduce(DataFrame.union, scored)).collect()}
+    with wide_rows(features.sparkSession):
+        quality = {row.part: row
+                   for row in ranking_quality(reduce(DataFrame.union, scored)).collect()}
     fitted = features.agg(*[F.count_if(ref(at) < start) for start, _ in windows]).first()
 
     def on(penalty: float, place: int):

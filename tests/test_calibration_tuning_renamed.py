@@ -6,13 +6,14 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from riskline.operators.calibration import calibrate
 from riskline.operators.categories import fit_categories, score_categories, with_categories
 from riskline.operators.components import components
 from riskline.operators.features import FeatureSpec
 from riskline.operators.linked import card_groups, linked_history
-from riskline.operators.model import fit, fraud_probability, score
+from riskline.operators.model import fit, fit_each, fraud_probability, score
 from riskline.operators.publish import publish
 from riskline.operators.renamed import renamed_features, with_features_renamed
 from riskline.operators.tuning import tuned_penalties
@@ -64,6 +65,21 @@ def test_penalised_models_score_after_a_publish_in_the_same_session(spark, scrat
         "fraud_probability > 0").count() == 50
 
 
+def test_models_of_several_penalties_read_their_rows_once(spark):
+    rows, read = made_up(spark, 200, 5), spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(x):
+        read.add(1)
+        return x
+
+    models = fit_each(rows.withColumn("x", counted("x")), SPEC, [0.01, 0.1], solver="lbfgs")
+    assert read.value == 200
+    for penalty, model in zip([0.01, 0.1], models):
+        alone = fit(rows, SPEC, solver="lbfgs", penalty=penalty)
+        assert model.stages[-1].coefficients == alone.stages[-1].coefficients
+
+
 def test_the_penalty_is_chosen_on_later_rows_only(spark):
     rows = made_up(spark, 600, 3).selectExpr("*", "transaction_id AS at")
     # From row 500 on labels are turned round: a fit that saw them would rank them well.
