@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from riskline.operators.features import FeatureSpec
 from riskline.sources.manifest import load_manifest, save_manifest
+from riskline.sources import tables
 from riskline.sources.tables import replace_table, scan_table, storage_root
 
 
@@ -59,3 +60,14 @@ def test_replaced_tables_are_stored_with_zstd(spark, scratch):
     replace_table(spark.range(3), f"{scratch}/small")
     assert all(path.endswith(".zstd.parquet") for path in spark.read.parquet(
         f"{scratch}/small").inputFiles())
+
+
+def test_stored_tables_are_read_in_small_parts(spark, scratch, monkeypatch):
+    monkeypatch.setattr(tables, "PART_BYTES", 100_000)
+    replace_table(spark.range(100_000).selectExpr("id", "rand(1) AS x").coalesce(1), f"{scratch}/parts")
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting, None)
+    with tables.even_parts(spark):
+        parts = spark.read.parquet(f"{scratch}/parts").rdd.glom().map(len).collect()
+    assert sum(parts) == 100_000 and max(parts) <= 25_000
+    assert spark.conf.get(setting, None) == before
