@@ -6,9 +6,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from riskline.operators import model as models
 from riskline.operators.explain import explain
 from riskline.operators.features import FeatureSpec
 from riskline.operators.model import coefficients, feature_arrays, fit, regression_stage, score
+from riskline.sources import tables
 from riskline.sources.models import load_model, save_model
 
 from exact_fit import newton_fit
@@ -138,3 +140,18 @@ def test_contributions_add_up_to_the_score(spark):
     values = np.array([[row[2], row[3]] for row in rows])
     weights = regression_stage(model).coefficients.toArray()[:2]
     assert np.allclose(parts[:, :2], weights * (values - values.mean(0)))
+
+
+def test_a_fit_holds_its_rows_in_small_parts(spark, scratch, monkeypatch):
+    monkeypatch.setattr(tables, "PART_BYTES", 100_000)
+    path, parts, regression = f"{scratch}/fitted", [], models._regression
+    tables.replace_table(spark.range(60_000).selectExpr(
+        "id AS transaction_id", "CAST(rand(1) < 0.3 AS INT) AS is_fraud", "rand(2) AS x").coalesce(1), path)
+
+    def watched(rows, *rest):
+        parts.extend(rows.rdd.glom().map(len).collect())
+        return regression(rows, *rest)
+
+    monkeypatch.setattr(models, "_regression", watched)
+    fit(spark.read.parquet(path), FeatureSpec("transaction_id", "is_fraud", ("x",)))
+    assert sum(parts) == 60_000 and max(parts) <= 20_000
