@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskline.operators import model as models
+from riskline.operators import newton
 from riskline.operators.explain import explain
 from riskline.operators.features import FeatureSpec
 from riskline.operators.model import coefficients, feature_arrays, fit, regression_stage, score
@@ -41,6 +42,38 @@ def test_fit_matches_exact_maximum_likelihood(spark, made_up):
     assert np.abs(probs - exact).max() < 1e-9
 
 
+def test_a_fit_keeps_its_rows_packed(spark, made_up):
+    df, _, _, spec = made_up
+    kept, summed = [], newton.newton_weights
+
+    def watched(blocks, *rest):
+        kept.extend(blocks.collect())
+        return summed(blocks, *rest)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(newton, "newton_weights", watched)
+        fit(df, spec)
+    # Whole blocks, not a row for each transaction, and smaller than plain numbers.
+    assert sum(r["row_count"] for r in kept) == 3000 and len(kept) < 100
+    assert sum(len(r["block"]) for r in kept) < 3000 * 4 * 8
+
+
+def test_repeated_and_infinite_features(spark):
+    # Made-up rows: one feature is the double of another, as the fit must bear.
+    rng = np.random.default_rng(9)
+    x = rng.normal(size=500)
+    y = (rng.random(500) < 1 / (1 + np.exp(-x))).astype(int)
+    df = spark.createDataFrame([(i, int(y[i]), float(x[i]), float(2 * x[i])) for i in range(500)],
+                               "id bigint, y int, a double, b double")
+    spec = FeatureSpec("id", "y", ("a", "b"))
+    want = newton_fit(x[:, None], y)
+    found = regression_stage(fit(df, spec))
+    weights = found.coefficients.toArray()
+    assert np.allclose([found.intercept, weights[0] + 2 * weights[1]], want, rtol=1e-6)
+    with pytest.raises(Exception, match="infinite"):
+        fit(df.selectExpr("id", "y", "a", "IF(id = 3, double('Infinity'), b) AS b"), spec)
+
+
 def test_saved_model_scores_the_same(spark, made_up, scratch):
     df, _, _, spec = made_up
     model = fit(df, spec)
